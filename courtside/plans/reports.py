@@ -389,3 +389,216 @@ def load_changes(stats: DataFrame) -> DataFrame:
 def strip_flag(injuries: DataFrame) -> DataFrame:
     """Injury rows with the injury type trimmed of white space."""
     return injuries.withColumn("flag", strip_ws("flag"))
+
+
+# -- crawl health ---------------------------------------------------------------------
+
+
+def crawl_fetch_summary(crawl: DataFrame) -> DataFrame:
+    """Per site and UTC day: fetches, usable fetches, failures, distinct URLs, bytes, truncations."""
+    from courtside.operators.pages import complete, usable
+
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).cast("int"))
+    rows = crawl.select(
+        "site", day.alias("day"), "url",
+        usable().alias("ok"),
+        F.octet_length("html").alias("bytes"),
+        (usable() & ~complete()).alias("cut"),
+    )
+    return rows.groupBy("site", "day").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.sum(F.col("ok").cast("bigint")).alias("ok"),
+        F.sum((~F.col("ok")).cast("bigint")).alias("failed"),
+        F.countDistinct("url").alias("urls"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("html_bytes"),
+        F.sum(F.col("cut").cast("bigint")).alias("truncated"),
+    )
+
+
+# -- SQL statements of the same reports, for DuckDB or Spark SQL over the stored tables --
+
+_STATS_COLS = ("rk, name, pos, gp, minutes, pts, fgm, fga, fg_pct, fg3m, fg3a, fg3_pct, ftm, "
+               "fta, ft_pct, reb, ast, stl, blk, tov, dd2, td3, per, flag, loaded_at")
+
+# Current stat lines: per (name, flag) the rows of the latest load, identical rows once.
+CURRENT_STATS_SQL = f"""
+SELECT DISTINCT {_STATS_COLS} FROM (
+  SELECT *, max(loaded_at) OVER (PARTITION BY name, flag) AS latest_load FROM player_stats
+) t WHERE loaded_at = latest_load
+"""
+
+# Current salary rows: per (Player, flag) the rows of the latest load, identical rows once.
+CURRENT_SALARIES_SQL = """
+SELECT DISTINCT Rank, Player, salary, current_salary_inflation, flag, loaded_at FROM (
+  SELECT *, max(loaded_at) OVER (PARTITION BY Player, flag) AS latest_load FROM player_salaries
+) t WHERE loaded_at = latest_load
+"""
+
+# White space as Python's str.strip() sees it, in RE2 syntax.
+_WS_CLASS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_STRIP = "regexp_replace({c}, '^" + _WS_CLASS + "+|" + _WS_CLASS + "+$', '', 'g')"
+
+# The money rule: strip white space, drop one leading '$', remove commas, 1-18 digits.
+_DIGITS = "replace(regexp_replace(" + _STRIP + ", '^\\$', ''), ',', '')"
+_MONEY = ("CASE WHEN regexp_full_match(" + _DIGITS + ", '[0-9]{1,18}') "
+          "THEN CAST(" + _DIGITS + " AS BIGINT) END")
+
+
+def money_sql(column: str) -> str:
+    """SQL expression of the money rule over ``column``."""
+    return _MONEY.replace("{c}", column)
+
+
+SALARY_TREND_SQL = f"""
+SELECT flag, avg(CAST(amount AS DOUBLE)) AS salary_mean, count(amount) AS salaries
+FROM (SELECT flag, {money_sql('salary')} AS amount FROM player_salaries
+      WHERE flag IS NOT NULL) t
+GROUP BY flag ORDER BY flag
+"""
+
+INJURY_COUNTS_SQL = """
+SELECT right(injured_on, 3) AS year_of_inj, count(player) AS player, count(team) AS team,
+       count(injured_on) AS injured_on, count(returned) AS returned,
+       count(days_missed) AS days_missed, count(flag) AS flag
+FROM player_injuries WHERE injured_on IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+THREE_POINT_TREND_BY_POSITION_SQL = """
+SELECT flag, CASE WHEN pos IN ('PG','SG','SF','PF','C','G','F') THEN pos ELSE 'other' END AS pos,
+       count(*) AS rows,
+       avg(CASE WHEN isnan(fg3_pct) THEN NULL ELSE CAST(fg3_pct AS DOUBLE) END) AS three_pt_mean
+FROM player_stats WHERE starts_with(flag, 'Season')
+GROUP BY 1, 2
+"""
+
+SEASON_LEADERS_SQL = f"""
+SELECT flag, CAST(rank AS INTEGER) AS rank, name, pts, gp FROM (
+  SELECT flag, name, pts, gp,
+         rank() OVER (PARTITION BY flag ORDER BY pts DESC, name ASC NULLS LAST) AS rank
+  FROM ({CURRENT_STATS_SQL}) c WHERE pts IS NOT NULL AND NOT isnan(pts)
+) t WHERE rank <= 10
+"""
+
+TEAM_SEASON_SUMMARY_SQL = f"""
+SELECT string_split(name, ' ')[-1] AS team, flag, count(*) AS players,
+       avg(CASE WHEN isnan(pts) THEN NULL ELSE CAST(pts AS DOUBLE) END) AS avg_pts,
+       avg(CASE WHEN isnan(per) THEN NULL ELSE CAST(per AS DOUBLE) END) AS avg_per
+FROM ({CURRENT_STATS_SQL}) c WHERE name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+POSITION_MIX_PER_SEASON_SQL = f"""
+SELECT flag, pos, players, players / sum(players) OVER (PARTITION BY flag) AS share FROM (
+  SELECT flag, CASE WHEN pos IN ('PG','SG','SF','PF','C','G','F') THEN pos ELSE 'other' END AS pos,
+         count(*) AS players
+  FROM ({CURRENT_STATS_SQL}) c WHERE starts_with(flag, 'Season') GROUP BY 1, 2
+) t
+"""
+
+SEASON_PERCENTILE_RANK_SQL = f"""
+SELECT flag, name, pts,
+       CASE WHEN count(*) OVER (PARTITION BY flag) = 1 THEN 0.0
+            ELSE percent_rank() OVER (PARTITION BY flag ORDER BY pts) END AS pct_rank
+FROM ({CURRENT_STATS_SQL}) c WHERE pts IS NOT NULL AND NOT isnan(pts)
+"""
+
+_PLAYER = "array_to_string(string_split(name, ' ')[1:-2], ' ')"
+
+PLAYER_CAREER_TOTALS_SQL = f"""
+SELECT player, count(DISTINCT flag) AS seasons, CAST(coalesce(sum(gp), 0) AS BIGINT) AS games,
+       sum(CASE WHEN gp IS NOT NULL AND p IS NOT NULL THEN gp * p END) AS points,
+       CASE WHEN sum(CASE WHEN gp IS NOT NULL AND p IS NOT NULL THEN gp END) <> 0 THEN
+         sum(CASE WHEN gp IS NOT NULL AND p IS NOT NULL THEN gp * p END)
+         / sum(CASE WHEN gp IS NOT NULL AND p IS NOT NULL THEN gp END) END AS ppg
+FROM (SELECT {_PLAYER} AS player, flag, gp,
+             CASE WHEN isnan(pts) THEN NULL ELSE CAST(pts AS DOUBLE) END AS p
+      FROM ({CURRENT_STATS_SQL}) c
+      WHERE starts_with(flag, 'Season') AND name IS NOT NULL) t
+GROUP BY player
+"""
+
+_SEASON_POINTS = f"""
+SELECT {_PLAYER} AS player, flag,
+       avg(CASE WHEN isnan(pts) THEN NULL ELSE CAST(pts AS DOUBLE) END) AS pts
+FROM ({CURRENT_STATS_SQL}) c WHERE starts_with(flag, 'Season') AND name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PLAYER_SEASON_CHANGE_SQL = f"""
+SELECT player, flag, pts, lag(flag) OVER w AS prev_flag, pts - lag(pts) OVER w AS pts_change
+FROM ({_SEASON_POINTS}) s WINDOW w AS (PARTITION BY player ORDER BY flag)
+"""
+
+ROLLING_PLAYER_FORM_SQL = f"""
+SELECT player, flag, avg(pts) OVER w AS pts_3, CAST(count(pts) OVER w AS INTEGER) AS seasons_used
+FROM ({_SEASON_POINTS}) s
+WINDOW w AS (PARTITION BY player ORDER BY flag ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+TOP_SALARIES_PER_SEASON_SQL = f"""
+SELECT flag, CAST(rank AS INTEGER) AS rank, Player, salary FROM (
+  SELECT flag, Player, amount AS salary,
+         rank() OVER (PARTITION BY flag ORDER BY amount DESC, Player ASC) AS rank
+  FROM (SELECT flag, Player, {money_sql('salary')} AS amount
+        FROM ({CURRENT_SALARIES_SQL}) c WHERE flag IS NOT NULL) a
+  WHERE amount IS NOT NULL
+) t WHERE rank <= 10
+"""
+
+CRAWL_FETCH_SUMMARY_SQL = """
+SELECT site, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS fetches,
+       sum(CASE WHEN status = 200 AND html IS NOT NULL THEN 1 ELSE 0 END) AS ok,
+       count(*) - sum(CASE WHEN status = 200 AND html IS NOT NULL THEN 1 ELSE 0 END) AS failed,
+       count(DISTINCT url) AS urls,
+       CAST(coalesce(sum(octet_length(encode(html))), 0) AS BIGINT) AS html_bytes,
+       sum(CASE WHEN status = 200 AND html IS NOT NULL
+                 AND NOT contains(lower(html), '</html>') THEN 1 ELSE 0 END) AS truncated
+FROM crawl_pages GROUP BY 1, 2
+"""
+
+STATS_QUALITY_REPORT_SQL = """
+WITH r AS (
+  SELECT flag,
+    (gp IS NULL OR minutes IS NULL OR isnan(minutes) OR pts IS NULL OR isnan(pts)
+     OR fgm IS NULL OR isnan(fgm) OR fga IS NULL OR isnan(fga) OR fg3m IS NULL OR isnan(fg3m)
+     OR fg3a IS NULL OR isnan(fg3a) OR ftm IS NULL OR isnan(ftm) OR fta IS NULL OR isnan(fta)
+     OR reb IS NULL OR isnan(reb) OR ast IS NULL OR isnan(ast) OR stl IS NULL OR isnan(stl)
+     OR blk IS NULL OR isnan(blk) OR dd2 IS NULL OR td3 IS NULL) AS missing,
+    coalesce(NOT isnan(minutes) AND (minutes < 0 OR minutes > 48), FALSE)
+     OR coalesce(gp < 0 OR gp > 82, FALSE)
+     OR coalesce(NOT isnan(fg_pct) AND (fg_pct < 0 OR fg_pct > 100), FALSE)
+     OR coalesce(NOT isnan(fg3_pct) AND (fg3_pct < 0 OR fg3_pct > 100), FALSE)
+     OR coalesce(NOT isnan(ft_pct) AND (ft_pct < 0 OR ft_pct > 100), FALSE)
+     OR coalesce(NOT isnan(pts) AND pts < 0, FALSE) OR coalesce(NOT isnan(fgm) AND fgm < 0, FALSE)
+     OR coalesce(NOT isnan(fga) AND fga < 0, FALSE) OR coalesce(NOT isnan(fg3m) AND fg3m < 0, FALSE)
+     OR coalesce(NOT isnan(fg3a) AND fg3a < 0, FALSE) OR coalesce(NOT isnan(ftm) AND ftm < 0, FALSE)
+     OR coalesce(NOT isnan(fta) AND fta < 0, FALSE) OR coalesce(NOT isnan(reb) AND reb < 0, FALSE)
+     OR coalesce(NOT isnan(ast) AND ast < 0, FALSE) OR coalesce(NOT isnan(stl) AND stl < 0, FALSE)
+     OR coalesce(NOT isnan(blk) AND blk < 0, FALSE) OR coalesce(NOT isnan(tov) AND tov < 0, FALSE)
+     OR coalesce(dd2 < 0, FALSE) OR coalesce(td3 < 0, FALSE)
+     OR coalesce(NOT isnan(per) AND per < 0, FALSE) AS out_of_range,
+    coalesce(NOT isnan(fgm) AND NOT isnan(fga) AND fgm > fga, FALSE)
+     OR coalesce(NOT isnan(fg3m) AND NOT isnan(fg3a) AND fg3m > fg3a, FALSE)
+     OR coalesce(NOT isnan(ftm) AND NOT isnan(fta) AND ftm > fta, FALSE) AS made_over_attempts
+  FROM player_stats
+)
+SELECT flag, count(*) AS rows, sum(CAST(missing AS BIGINT)) AS missing,
+       sum(CAST(out_of_range AS BIGINT)) AS out_of_range,
+       sum(CAST(made_over_attempts AS BIGINT)) AS made_over_attempts,
+       sum(CAST(missing OR out_of_range OR made_over_attempts AS BIGINT)) AS bad_rows
+FROM r GROUP BY flag
+"""
+
+
+def _portable_nan_tests(sql: str) -> str:
+    """Rewrite isnan(x) as a text test: DuckDB's isnan misses NaNs stored with a
+    non-canonical bit pattern, while their text form is always 'nan'."""
+    import re
+
+    return re.sub(r"isnan\((\w+)\)", r"(lower(CAST(\1 AS VARCHAR)) LIKE '%nan')", sql)
+
+
+for _name in [n for n in list(globals()) if n.endswith("_SQL")]:
+    globals()[_name] = _portable_nan_tests(globals()[_name])
