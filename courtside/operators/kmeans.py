@@ -1,29 +1,43 @@
-"""k-means on the player scores: fitting, assignment, the elbow curve.
-
-Fitting uses MLlib's KMeans (k-means|| seeding, Lloyd iterations as Spark
-jobs). Several seeds are fitted and the lowest cost wins, because a single
-seeded run can land in a poor local optimum. After the fit a few exact Lloyd
-steps run as DataFrame aggregates until no point changes its cluster, so every
-point is nearest its own centre and every centre is the mean of its points.
-
-Assignment to given centres is column arithmetic: one squared distance per
-centre and ``least`` over (distance, cluster) structs, which also breaks ties
-towards the lower cluster id. Only the k centres ever reach the driver.
+"""k-means on the player scores: many models fitted together, assignment, the elbow curve.
+
+A sweep fits many k-means models at once (every k of an elbow curve, every
+restart of a fit) over the same rows, so each step reads the data once for
+all of them:
+
+* seeding is k-means|| (scalable k-means++): a first row drawn uniformly, then
+  a few rounds that each keep every row independently with probability
+  ``l * d2 / cost`` (``l`` = 2k), then one pass that weighs every candidate by
+  the rows nearest to it. The driver runs weighted k-means++ and Lloyd steps
+  over those few candidates (a bounded set: rounds x 2k per model) to get the
+  starting centres. Random numbers come from a hash of the row key, the seed
+  and the round, so draws do not depend on how the rows are partitioned.
+* Lloyd steps: every task assigns its rows to the nearest centre of every
+  active model and emits per (model, cluster) the count, the coordinate sums
+  and the squared distances; a Spark aggregate adds these partial sums and
+  the driver divides them into new centres. A model stops when no centre moves.
+
+Only centres (models x k x dimensions numbers) travel between the driver
+and the tasks; rows never leave their partition. Tasks use numpy on Arrow
+batches. Assignment to given centres, in contrast, is plain column arithmetic:
+one squared distance per centre and ``least`` over (distance, cluster)
+structs, which breaks ties towards the lower cluster id.
 """
 
 from __future__ import annotations
 
-import math
+import sys
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SCORE_COLUMNS = [f"PCA{i}" for i in range(1, 8)]
 
 
@@ -43,11 +57,10 @@ class Centres:
 
     @staticmethod
     def from_frame(df: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -> "Centres":
-        """Read a small centre table (Cluster, PCA1..) given by the caller."""
+        """Read a small centre table (Cluster 0..k-1, coordinates) given by the caller."""
         rows = df.select("Cluster", *columns).orderBy("Cluster").collect()
         ids = [r[0] for r in rows]
         if ids != list(range(len(ids))):
-            # Keep the caller's ids: pad missing ids with no centre.
             raise ValueError("centre ids must be 0..k-1")
         return Centres(tuple(columns), tuple(tuple(r[1:]) for r in rows))
 
@@ -61,10 +74,7 @@ def squared_distance(columns: Sequence[str], centre: Sequence[float]):
 
 
 def nearest(columns: Sequence[str], centres: Sequence[Sequence[float]]):
-    """Struct (d2, Cluster) of the nearest centre; ties go to the lower id.
-
-    NULL when any score is NULL.
-    """
+    """Struct (d2, Cluster) of the nearest centre; ties go to the lower id; NULL if a score is NULL."""
     any_null = None
     for c in columns:
         cond = F.col(c).isNull()
@@ -87,30 +97,126 @@ def assign(df: DataFrame, centres: Centres, key: str = "name") -> DataFrame:
     )
 
 
-def _lloyd_polish(df: DataFrame, columns: Sequence[str], centres: list[list[float]],
-                  max_steps: int = 50) -> tuple[list[list[float]], float, list[int]]:
-    """Exact Lloyd steps until the assignment is stable; returns centres, cost and sizes."""
-    k = len(centres)
-    cost, sizes = 0.0, [0] * k
-    for _ in range(max_steps):
-        best = nearest(columns, centres)
-        labelled = df.select(best["Cluster"].alias("c"), best["d2"].alias("d2"), *columns)
-        rows = labelled.groupBy("c").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("d2").alias("cost"),
-            *[F.avg(c).alias(c) for c in columns],
-        ).collect()
-        cost = float(sum(r["cost"] for r in rows))
-        sizes = [0] * k
-        new = [list(c) for c in centres]
-        for r in rows:
-            sizes[r["c"]] = int(r["n"])
-            new[r["c"]] = [float(r[c]) for c in columns]
-        moved = max(abs(a - b) for p, q in zip(new, centres) for a, b in zip(p, q))
-        centres = new
-        if moved <= 1e-12:
-            break
-    return centres, cost, sizes
+# -- executor side ------------------------------------------------------------------
+
+_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """splitmix64 finaliser over uint64 arrays."""
+    with np.errstate(over="ignore"):
+        x = (x + np.uint64(0x9E3779B97F4A7C15)) & _MASK
+        x = ((x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _MASK
+        x = ((x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _MASK
+        return x ^ (x >> np.uint64(31))
+
+
+def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """Uniform (0, 1) numbers from row ids, a seed and a step; same row, same number."""
+    with np.errstate(over="ignore"):
+        salt = np.uint64((seed * 1_000_003 + step * 7919 + 1) & 0xFFFFFFFFFFFFFFFF)
+        bits = _mix(ids.astype(np.uint64) ^ _mix(np.array([salt], dtype=np.uint64))[0])
+    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _rows(batches, columns):
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
+                             for c in columns])
+        ids = batch.column("__rid").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        yield x, ids
+
+
+def _d2(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances of every row to every centre, (n, k), via one matrix product."""
+    d2 = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(axis=1)[None, :]
+    return np.maximum(d2, 0.0)
+
+
+def _first_task(batches, columns, models):
+    """Per model: the row with the largest u in this task (a uniform draw)."""
+    best = {}
+    for x, ids in _rows(batches, columns):
+        for m, seed in models.items():
+            u = _uniform(ids, seed, 0)
+            i = int(np.argmax(u))
+            if m not in best or u[i] > best[m][0]:
+                best[m] = (float(u[i]), x[i].tolist())
+    yield _sample_batch([(m, 0, k, p) for m, (k, p) in best.items()])
+
+
+def _round_task(batches, columns, models, step):
+    """Per model: cost to the current candidates and rows kept with prob l * d2 / cost."""
+    out = []
+    costs = {m: 0.0 for m in models}
+    for x, ids in _rows(batches, columns):
+        for m, (seed, cands, rate) in models.items():
+            d2 = _d2(x, cands).min(axis=1)
+            costs[m] += float(d2.sum())
+            if rate is None:
+                continue
+            u = _uniform(ids, seed, step)
+            for i in np.nonzero(u < np.minimum(1.0, rate * d2))[0]:
+                out.append((m, 1, 0.0, x[i].tolist()))
+    out += [(m, 2, c, []) for m, c in costs.items()]
+    yield _sample_batch(out)
+
+
+def _weight_task(batches, columns, models):
+    """Per model and candidate: the number of rows nearest to it in this task."""
+    acc = {m: np.zeros(len(c)) for m, c in models.items()}
+    for x, _ in _rows(batches, columns):
+        for m, cands in models.items():
+            acc[m] += np.bincount(_d2(x, cands).argmin(axis=1), minlength=len(cands))
+    yield _sample_batch([(m, 3, 0.0, w.tolist()) for m, w in acc.items()])
+
+
+def _sample_batch(rows) -> pa.RecordBatch:
+    cols = list(zip(*rows)) if rows else [[], [], [], []]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(cols[0], pa.int32()), pa.array(cols[1], pa.int32()),
+         pa.array(cols[2], pa.float64()), pa.array(cols[3], pa.list_(pa.float64()))],
+        schema=_SAMPLE_SCHEMA)
+
+
+def _lloyd_task(batches, columns, models):
+    """Per (model, cluster): rows, squared distances and coordinate sums in this task."""
+    acc = {m: (np.zeros(len(c)), np.zeros(len(c)), np.zeros((len(c), len(columns))))
+           for m, c in models.items()}
+    for x, _ in _rows(batches, columns):
+        for m, centres in models.items():
+            d2 = _d2(x, centres)
+            lab = np.argmin(d2, axis=1)
+            n, cost, sums = acc[m]
+            k = len(centres)
+            n += np.bincount(lab, minlength=k)
+            own = centres[lab]
+            exact = ((x - own) ** 2).sum(axis=1)
+            cost += np.bincount(lab, weights=exact, minlength=k)
+            onehot = np.zeros((len(lab), k))
+            onehot[np.arange(len(lab)), lab] = 1.0
+            sums += onehot.T @ x
+    out = {"model": [], "cluster": [], "n": [], "cost": [], "sums": []}
+    for m, (n, cost, sums) in acc.items():
+        for c in range(len(n)):
+            if n[c] > 0:
+                out["model"].append(m)
+                out["cluster"].append(c)
+                out["n"].append(int(n[c]))
+                out["cost"].append(float(cost[c]))
+                out["sums"].append(sums[c].tolist())
+    yield pa.RecordBatch.from_pydict(out, schema=_LLOYD_SCHEMA)
+
+
+_SAMPLE_SCHEMA = pa.schema([("model", pa.int32()), ("kind", pa.int32()),
+                            ("value", pa.float64()), ("point", pa.list_(pa.float64()))])
+_LLOYD_SCHEMA = pa.schema([("model", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()),
+                           ("cost", pa.float64()), ("sums", pa.list_(pa.float64()))])
+
+
+# -- driver side --------------------------------------------------------------------
 
 
 @dataclass(frozen=True)
@@ -120,36 +226,222 @@ class KMeansFit:
     sizes: tuple[int, ...]
 
 
-def fit_kmeans(df: DataFrame, k: int, columns: Sequence[str] = SCORE_COLUMNS,
-               seeds: Sequence[int] = (11, 23, 37, 42, 59), max_iter: int = 300,
-               tol: float = 1e-9, parallel: int = 4) -> KMeansFit:
-    """Best of several seeded MLlib fits, polished to a stable assignment.
+def prepare(df: DataFrame, columns: Sequence[str], key: str | None = "name") -> DataFrame:
+    """Rows with every column present, as doubles, with a stable 64-bit row id."""
+    rid = F.xxhash64(key) if key is not None and key in df.columns else F.monotonically_increasing_id()
+    cond = None
+    for c in columns:
+        ok = F.col(c).isNotNull()
+        cond = ok if cond is None else cond & ok
+    return df.where(cond).select(rid.alias("__rid"), *[F.col(c).cast("double").alias(c)
+                                                      for c in columns])
+
+
+def _collect_samples(points: DataFrame, task) -> list:
+    schema = T.StructType([T.StructField("model", T.IntegerType()),
+                           T.StructField("kind", T.IntegerType()),
+                           T.StructField("value", T.DoubleType()),
+                           T.StructField("point", T.ArrayType(T.DoubleType()))])
+    return points.mapInArrow(task, schema).collect()
+
+
+def _local_kmeans(cands: np.ndarray, weights: np.ndarray, k: int, seed: int,
+                  iters: int = 100) -> np.ndarray:
+    """Weighted k-means++ and Lloyd steps over a small candidate set, on the driver."""
+    rng = np.random.default_rng(seed)
+    w = np.maximum(weights, 0.0)
+    if w.sum() <= 0:
+        w = np.ones(len(cands))
+    centres = [cands[rng.choice(len(cands), p=w / w.sum())]]
+    for _ in range(1, k):
+        d2 = _d2(cands, np.array(centres)).min(axis=1) * w
+        if d2.sum() <= 0:
+            break
+        centres.append(cands[rng.choice(len(cands), p=d2 / d2.sum())])
+    c = np.array(centres)
+    for _ in range(iters):
+        lab = _d2(cands, c).argmin(axis=1)
+        new = c.copy()
+        for j in range(len(c)):
+            mask = (lab == j) & (w > 0)
+            if mask.any():
+                new[j] = np.average(cands[mask], axis=0, weights=w[mask])
+        if np.allclose(new, c, rtol=0, atol=1e-12):
+            break
+        c = new
+    return c
+
+
+def _seed(points: DataFrame, columns: list[str], specs: dict[int, tuple[int, int]],
+          rounds: int = 4) -> dict:
+    """k-means|| starting centres for every model spec {model: (k, seed)}."""
+    first = {}
+    for r in _collect_samples(points, lambda b: _first_task(b, columns,
+                                                            {m: s for m, (_, s) in specs.items()})):
+        first[r["model"]] = np.array([r["point"]], dtype=np.float64)
+    cands = dict(first)
+    rates: dict[int, float | None] = {m: None for m in cands}
+    for step in range(1, rounds + 2):
+        state = {m: (specs[m][1], cands[m], rates[m]) for m in cands}
+
+        def run(batches, state=state, step=step):
+            yield from _round_task(batches, columns, state, step)
+
+        rows = _collect_samples(points, run)
+        costs = {m: 0.0 for m in cands}
+        new = {m: [] for m in cands}
+        for r in rows:
+            if r["kind"] == 2:
+                costs[r["model"]] += r["value"]
+            elif r["kind"] == 1:
+                new[r["model"]].append(r["point"])
+        for m in cands:
+            if new[m]:
+                cands[m] = np.vstack([cands[m], np.array(new[m], dtype=np.float64)])
+            oversample = 2.0 * specs[m][0]
+            rates[m] = oversample / costs[m] if costs[m] > 0 else None
+        if step == rounds + 1:
+            break
 
-    ``df`` should be cached or checkpointed by the caller: every Lloyd step
-    reads it once. Clusters are renumbered by ascending first, then second
-    coordinate of their centre, so the ids do not depend on the seed.
+    def weigh(batches, cands=dict(cands)):
+        yield from _weight_task(batches, columns, cands)
+
+    weights = {m: np.zeros(len(c)) for m, c in cands.items()}
+    for r in _collect_samples(points, weigh):
+        weights[r["model"]] += np.array(r["point"])
+    out = {}
+    for m, (k, seed) in specs.items():
+        if m not in cands:
+            continue
+        c = cands[m]
+        uniq, idx = np.unique(c, axis=0, return_index=True)
+        w = weights[m][idx] if len(uniq) < len(c) else weights[m]
+        if len(uniq) < len(c):
+            # Merge weights of identical candidates.
+            w = np.zeros(len(uniq))
+            inverse = np.unique(c, axis=0, return_inverse=True)[1].reshape(-1)
+            np.add.at(w, inverse, weights[m])
+        out[m] = _local_kmeans(uniq, w, min(k, len(uniq)), seed)
+    return out
+
+
+def _lloyd(points: DataFrame, columns: list[str], centres: dict[int, np.ndarray],
+           groups: dict[int, int], max_iter: int = 300, tol: float = 1e-12,
+           prune_after: int = 5, prune_ratio: float = 1.03,
+           direct_rows: int = 200_000):
+    """Lloyd steps for all models until no centre moves; returns centres, costs and sizes.
+
+    Models of the same group (the same k) compete: after ``prune_after``
+    steps a model whose cost is above ``prune_ratio`` times the group's best
+    is dropped, as Lloyd steps never raise a cost and only the best of a group
+    is reported. Partial sums are added by a Spark aggregate, or on the driver
+    when tasks x clusters is at most ``direct_rows`` rows.
+    """
+    schema = T.StructType([T.StructField("model", T.IntegerType()),
+                           T.StructField("cluster", T.IntegerType()),
+                           T.StructField("n", T.LongType()),
+                           T.StructField("cost", T.DoubleType()),
+                           T.StructField("sums", T.ArrayType(T.DoubleType()))])
+    d = len(columns)
+    tasks = points.rdd.getNumPartitions()
+    active = set(centres)
+    dropped: set[int] = set()
+    costs: dict[int, float] = {}
+    sizes: dict[int, np.ndarray] = {}
+    for step in range(max_iter + 1):
+        if not active:
+            break
+        current = {m: centres[m] for m in active}
+
+        def run(batches, current=current):
+            yield from _lloyd_task(batches, columns, current)
+
+        partials = points.mapInArrow(run, schema)
+        per_model: dict[int, list] = {}
+        if tasks * sum(len(c) for c in current.values()) <= direct_rows:
+            for r in partials.collect():
+                per_model.setdefault(r["model"], []).append(
+                    (r["cluster"], r["n"], r["cost"], r["sums"]))
+        else:
+            summed = (partials
+                      .select("model", "cluster", "n", "cost",
+                              *[F.col("sums")[j].alias(f"s{j}") for j in range(d)])
+                      .groupBy("model", "cluster")
+                      .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+                           *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
+                      .collect())
+            for r in summed:
+                per_model.setdefault(r["model"], []).append(
+                    (r["cluster"], r["n"], r["cost"], [r[f"s{j}"] for j in range(d)]))
+        still = set()
+        for m in active:
+            old = centres[m]
+            total = np.zeros_like(old)
+            n = np.zeros(len(old))
+            cost = 0.0
+            for c, cn, ccost, csums in per_model.get(m, []):
+                n[c] += cn
+                cost += ccost
+                total[c] += np.asarray(csums, dtype=np.float64)
+            new = old.copy()
+            filled = n > 0
+            new[filled] = total[filled] / n[filled][:, None]
+            costs[m] = cost
+            sizes[m] = n
+            if np.max(np.abs(new - old)) > tol:
+                still.add(m)
+            centres[m] = new
+        if step >= prune_after:
+            best: dict[int, float] = {}
+            for m in costs:
+                if m not in dropped:
+                    g = groups[m]
+                    best[g] = min(best.get(g, float("inf")), costs[m])
+            for m in list(still):
+                if costs[m] > prune_ratio * best[groups[m]]:
+                    still.discard(m)
+                    dropped.add(m)
+        active = still
+    for m in dropped:
+        centres.pop(m, None)
+    return centres, costs, sizes
+
+
+def sweep(df: DataFrame, specs: dict[int, tuple[int, int]],
+          columns: Sequence[str] = SCORE_COLUMNS, key: str | None = "name",
+          max_iter: int = 300) -> dict[int, KMeansFit]:
+    """Fit every model {id: (k, seed)} on the rows of ``df``; returns a fit per model.
+
+    ``df`` should be saved (checkpointed or cached) by the caller: every step
+    reads it once. Clusters are numbered by ascending first, then second
+    coordinate of their centre, so ids do not depend on the seed. The final
+    costs come from the last assignment pass, against the final centres.
     """
     columns = list(columns)
-    vec = VectorAssembler(inputCols=columns, outputCol="__features").transform(
-        df.select(*columns)
-    )
+    points = prepare(df, columns, key)
+    specs = dict(specs)
+    seeded = _seed(points, columns, specs)
+    groups = {m: specs[m][0] for m in seeded}
+    centres, costs, sizes = _lloyd(points, columns, dict(seeded), groups, max_iter)
+    fits = {}
+    for m, c in centres.items():
+        keep = [i for i in range(len(c)) if sizes[m][i] > 0]
+        order = sorted(keep, key=lambda i: (c[i][0], c[i][1] if len(c[i]) > 1 else 0.0, i))
+        fits[m] = KMeansFit(
+            Centres(tuple(columns), tuple(tuple(map(float, c[i])) for i in order)),
+            float(costs[m]),
+            tuple(int(sizes[m][i]) for i in order),
+        )
+    return fits
 
-    def one(seed: int):
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
-                       featuresCol="__features", initMode="k-means||").fit(vec)
-        return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(seeds)))) as pool:
-        fits = list(pool.map(one, seeds))
-    _, best = min(fits, key=lambda t: t[0])
-    centres, cost, sizes = _lloyd_polish(df, columns, best)
-    keep = [i for i, s in enumerate(sizes) if s > 0]
-    order = sorted(keep, key=lambda i: tuple(centres[i][:2]) + (i,))
-    return KMeansFit(
-        Centres(tuple(columns), tuple(tuple(centres[i]) for i in order)),
-        cost,
-        tuple(sizes[i] for i in order),
-    )
+
+def fit_kmeans(df: DataFrame, k: int, columns: Sequence[str] = SCORE_COLUMNS,
+               seeds: Sequence[int] = tuple(range(10)), key: str | None = "name") -> KMeansFit:
+    """The lowest-cost of one k-means++ restart per seed, without empty clusters when possible."""
+    fits = sweep(df, {i: (k, s) for i, s in enumerate(seeds)}, columns, key)
+    full = [f for f in fits.values() if len(f.sizes) == k]
+    pool = full or list(fits.values())
+    return min(pool, key=lambda f: f.cost)
 
 
 def total_sum_of_squares(df: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -> float:
@@ -162,24 +454,32 @@ def total_sum_of_squares(df: DataFrame, columns: Sequence[str] = SCORE_COLUMNS)
 
 
 def elbow(spark: SparkSession, df: DataFrame, ks: Sequence[int] = tuple(range(1, 30)),
-          columns: Sequence[str] = SCORE_COLUMNS, seeds: Sequence[int] = (11, 23, 37),
-          parallel: int = 8) -> DataFrame:
-    """Within-cluster sum of squares per k; k = 1 is the exact total sum of squares."""
+          columns: Sequence[str] = SCORE_COLUMNS, seeds: Sequence[int] = tuple(range(10)),
+          key: str | None = "name") -> DataFrame:
+    """Within-cluster sum of squares per k, best over the seeds; k = 1 is exact."""
     columns = list(columns)
     distinct_points = df.select(*columns).distinct().count()
-
-    def one(k: int) -> tuple[int, float]:
+    specs = {}
+    for k in ks:
+        if 1 < k < distinct_points:
+            for s in seeds:
+                specs[len(specs)] = (k, s)
+    fits = sweep(df, specs, columns, key) if specs else {}
+    best: dict[int, float] = {}
+    for m, (k, _) in specs.items():
+        if m in fits:
+            best[k] = min(best.get(k, float("inf")), fits[m].cost)
+    rows = []
+    for k in ks:
         if k <= 1:
-            return k, total_sum_of_squares(df, columns)
-        if k >= distinct_points:
-            return k, 0.0
-        return k, fit_kmeans(df, k, columns, seeds=seeds, parallel=1).cost
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = list(pool.map(one, ks))
+            rows.append((int(k), total_sum_of_squares(df, columns)))
+        elif k >= distinct_points:
+            rows.append((int(k), 0.0))
+        else:
+            rows.append((int(k), float(best[k])))
     schema = T.StructType([T.StructField("k", T.IntegerType()),
                            T.StructField("wss", T.DoubleType())])
-    return spark.createDataFrame([(int(k), float(w)) for k, w in results], schema)
+    return spark.createDataFrame(rows, schema)
 
 
 def centres_table(spark: SparkSession, fit: KMeansFit) -> DataFrame:
@@ -192,7 +492,3 @@ def centres_table(spark: SparkSession, fit: KMeansFit) -> DataFrame:
         + [T.StructField("size", T.LongType())]
     )
     return spark.createDataFrame(rows, schema)
-
-
-def is_finite(x: float) -> bool:
-    return x is not None and math.isfinite(x)

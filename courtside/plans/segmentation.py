@@ -65,7 +65,7 @@ def model_inputs(stats: DataFrame) -> tuple[DataFrame, MinMaxModel, DataFrame]:
 
 
 def segment_players(stats: DataFrame, components: int = 7, clusters: int = 6,
-                    seeds: Sequence[int] = (11, 23, 37, 42, 59, 71, 83, 97)) -> Segmentation:
+                    seeds: Sequence[int] = tuple(range(10))) -> Segmentation:
     """Fit the whole segmentation once and return its parts."""
     profiles, scaler, scaled = model_inputs(stats)
     pca = fit_pca(scaled)
