@@ -1,11 +1,10 @@
 """Principal components of the scaled features.
 
-Fitting takes two global aggregates: the feature means, then the centred
-cross-product sums of all feature pairs (136 sums for 16 features). Both run
-with partial aggregation, so the data is read twice and never shuffled. The
-16 x 16 covariance matrix is the only thing that reaches the driver, where its
-eigen-decomposition is a fixed-size computation. Projection is a dot product
-written as column arithmetic, so scoring stays in generated code.
+Fitting reads the rows twice and never shuffles them: one aggregate for the
+feature means and variances, and MLlib's PCA, which sums the covariance
+matrix in one tree aggregate and decomposes the 16 x 16 result on the
+driver. Projection is a dot product written as column arithmetic (centred,
+not whitened), so scoring stays in generated code.
 """
 
 from __future__ import annotations
@@ -60,31 +59,37 @@ def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
 
 
 def fit_pca(df: DataFrame, features: Sequence[str] = FEATURES) -> PcaModel:
-    """Eigen-decomposition of the sample covariance of ``features`` over complete rows."""
+    """Principal axes of ``features`` over complete rows, with means and eigenvalues.
+
+    One aggregate gives the means and the sample variances (whose sum is the
+    total variance); MLlib's PCA gives the axes and the share of variance of
+    each, from a covariance matrix it builds in one tree aggregate. Each axis
+    is signed so that its largest-magnitude loading is positive.
+    """
+    from pyspark.ml.feature import PCA as MLlibPCA
+    from pyspark.ml.feature import VectorAssembler
+
     features = tuple(features)
     d = len(features)
     data = complete_rows(df, features).select(*[F.col(c).cast("double").alias(c) for c in features])
-    first = data.agg(F.count(F.lit(1)), *[F.avg(c) for c in features]).first()
-    n = int(first[0])
+    stats = data.agg(F.count(F.lit(1)), *[F.avg(c) for c in features],
+                     *[F.var_samp(c) for c in features]).first()
+    n = int(stats[0])
     if n == 0:
         raise ValueError("PCA needs at least one row with every feature present")
-    means = np.array([float(first[i + 1]) for i in range(d)])
-    centred = [F.col(c) - F.lit(float(m)) for c, m in zip(features, means)]
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    sums = data.agg(*[F.sum(centred[i] * centred[j]) for i, j in pairs]).first()
-    cov = np.zeros((d, d))
-    denom = max(n - 1, 1)
-    for (i, j), s in zip(pairs, sums):
-        cov[i, j] = cov[j, i] = float(s) / denom
-    values, vectors = np.linalg.eigh(cov)
-    order = np.argsort(values)[::-1]
-    values = np.clip(values[order], 0.0, None)
-    axes = vectors[:, order].T.copy()
+    means = np.array([float(stats[1 + i]) for i in range(d)])
+    total = float(sum(float(stats[1 + d + i] or 0.0) for i in range(d)))
+    if n < 2 or total <= 0:
+        return PcaModel(features, means, np.zeros(d), np.eye(d), n)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="__v").transform(data)
+    model = MLlibPCA(k=d, inputCol="__v", outputCol="__pc").fit(vectors)
+    ratios = np.clip(np.array(model.explainedVariance.toArray(), dtype=np.float64), 0.0, None)
+    axes = model.pc.toArray().T.copy()
     for j in range(d):
         lead = int(np.argmax(np.abs(axes[j])))
         if axes[j, lead] < 0:
             axes[j] = -axes[j]
-    return PcaModel(features, means, values, axes, n)
+    return PcaModel(features, means, ratios * total, axes, n)
 
 
 def variance_table(spark: SparkSession, model: PcaModel) -> DataFrame:
