@@ -133,45 +133,57 @@ def type_stats_columns(named: Column) -> list[Column]:
     return cols
 
 
-def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest:
-    """Stats season pages -> typed player stat lines tagged with their season label."""
-    candidates = L.stats_season_candidates(crawl, template)
-    links = L.kept(candidates)
-    linked, bodies = _link_pages(crawl, links, ["url"])
-    elements = _parsed(bodies, PT.ROW_TAGS)
+def stats_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rows of parsed stats season pages.
+
+    Returns (accepted: page_id, row_idx, cells, header; rejects: page_id,
+    row_idx, reason, cells). A page with an odd row count or a repeated header
+    name is rejected whole; a row is rejected for a span without a link or a
+    cell count that differs from the header's.
+    """
     headers = PT.table_headers(elements).withColumn(
         "dup", F.size(F.array_distinct("header")) != F.size("header")
     )
     raw_rows = PT.stats_rows(elements)
     stitched, odd = PT.stitch_split_table(raw_rows)
-    pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
-        "page_id", "url", "flag")
-    page_state = (pages.join(headers, "page_id", "left")
-                  .join(odd.select("page_id", F.lit(True).alias("odd")), "page_id", "left"))
+    page_state = headers.join(odd.select("page_id", F.lit(True).alias("odd")), "page_id", "left")
     page_reason = (F.when(F.col("odd").isNotNull(), F.lit("odd_rows"))
                    .when(F.col("dup"), F.lit("duplicate_header")))
-    page_state = page_state.withColumn("page_reason", page_reason)
-    good_pages = page_state.where(F.col("page_reason").isNull())
-
-    row_bad = raw_rows.where(F.col("reason").isNotNull()).join(
-        good_pages.select("page_id", "url", "flag"), "page_id")
-    rows = stitched.join(good_pages.select("page_id", "url", "flag", "header"), "page_id")
+    page_state = page_state.withColumn("reason", page_reason)
+    good = page_state.where(F.col("reason").isNull()).select("page_id", "header")
+    row_bad = raw_rows.where(F.col("reason").isNotNull()).join(good.select("page_id"), "page_id")
+    rows = stitched.join(good, "page_id")
     width_ok = F.size("cells") == F.size("header")
-    named = F.map_from_arrays(F.transform("header", stored_stats_name), F.col("cells"))
-    accepted = rows.where(width_ok).select(
-        "url", "row_idx", *type_stats_columns(named), "flag"
+    accepted = rows.where(width_ok)
+    rejects = (
+        page_state.where(F.col("reason").isNotNull()).select(
+            "page_id", F.lit(None).cast("int").alias("row_idx"), "reason",
+            F.array().cast("array<string>").alias("cells"))
+        .unionByName(row_bad.select("page_id", "row_idx", "reason", "cells"))
+        .unionByName(rows.where(~width_ok).select(
+            "page_id", "row_idx", F.lit("width_mismatch").alias("reason"), "cells"))
     )
+    return accepted, rejects
+
+
+def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest:
+    """Stats season pages -> typed player stat lines tagged with their season label."""
+    candidates = L.stats_season_candidates(crawl, template)
+    links = L.kept(candidates)
+    linked, bodies = _link_pages(crawl, links, ["url"])
+    accepted, page_rejects = stats_page_rows(_parsed(bodies, PT.ROW_TAGS))
+    pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
+        "page_id", "url", "flag")
+    named = F.map_from_arrays(F.transform("header", stored_stats_name), F.col("cells"))
+    rows = accepted.join(pages, "page_id").select(
+        "url", "row_idx", *type_stats_columns(named), "flag")
     rejects = (
         _page_rejects(linked)
-        .unionByName(_rejects(page_state.where(F.col("page_reason").isNotNull()),
-                              F.col("page_reason")))
-        .unionByName(_rejects(L.rejected(candidates).select("url", "flag"), "bad_link",
-                              cells=None))
-        .unionByName(_rejects(row_bad, F.col("reason"), F.col("cells"), F.col("row_idx")))
-        .unionByName(_rejects(rows.where(~width_ok), "width_mismatch", F.col("cells"),
-                              F.col("row_idx")))
+        .unionByName(_rejects(L.rejected(candidates).select("url", "flag"), "bad_link"))
+        .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
+                              F.col("cells"), F.col("row_idx")))
     )
-    return Ingest("stats", accepted, rejects, linked.select("url", "flag", "page_id"))
+    return Ingest("stats", rows, rejects, linked.select("url", "flag", "page_id"))
 
 
 # -- salaries -----------------------------------------------------------------------
@@ -198,24 +210,33 @@ def salary_width_checked(elements: DataFrame) -> DataFrame:
     return rows.withColumn("width_ok", F.size("cells") == F.size("header"))
 
 
+def salary_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted: page_id, row_idx, cells; rejects: page_id, row_idx, reason, cells)."""
+    checked = salary_width_checked(elements)
+    accepted = checked.where("width_ok").select("page_id", "row_idx", "cells")
+    rejects = checked.where(~F.col("width_ok")).select(
+        "page_id", "row_idx", F.lit("width_mismatch").alias("reason"), "cells")
+    return accepted, rejects
+
+
 def ingest_salaries(crawl: DataFrame, min_year: int = 2000) -> Ingest:
     """Salary season pages -> salary rows per player and season, values kept as text."""
     candidates = L.salary_season_candidates(crawl, min_year)
     links = L.kept(candidates)
     linked, bodies = _link_pages(crawl, links, ["url"])
-    elements = _parsed(bodies, ["tr", "td", "th"])
-    rows = salary_width_checked(elements).join(
-        linked.where(F.col("page_id").isNotNull()).select("page_id", "url", "flag"), "page_id")
-    accepted = normalize_salary_columns(
-        rows.where("width_ok").select("url", "row_idx", "cells", "flag")
+    accepted, page_rejects = salary_page_rows(_parsed(bodies, ["tr", "td", "th"]))
+    pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
+        "page_id", "url", "flag")
+    rows = normalize_salary_columns(
+        accepted.join(pages, "page_id").select("url", "row_idx", "cells", "flag")
     ).select("url", "row_idx", *SALARY_OUT)
     rejects = (
         _page_rejects(linked)
         .unionByName(_rejects(L.rejected(candidates).select("url", "flag"), "bad_link"))
-        .unionByName(_rejects(rows.where(~F.col("width_ok")), "width_mismatch",
+        .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
                               F.col("cells"), F.col("row_idx")))
     )
-    return Ingest("salaries", accepted, rejects, linked.select("url", "flag", "page_id"))
+    return Ingest("salaries", rows, rejects, linked.select("url", "flag", "page_id"))
 
 
 def append_if_nonempty_plan(ingest: Ingest, links: DataFrame) -> DataFrame:
@@ -234,31 +255,62 @@ def injury_column_name(header: Column) -> Column:
     return F.regexp_replace(F.lower(header), " ", "_")
 
 
-def ingest_injuries(crawl: DataFrame) -> Ingest:
-    """Injury type pages -> injury records; repeated header rows are dropped."""
-    links = L.injury_links(crawl)
-    linked, bodies = _link_pages(crawl, links, ["url", "flag"])
-    elements = _parsed(bodies, ["tr", "td", "th", "span"])
+def injury_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted injury rows (page_id, row_idx and the named columns) and rejects.
+
+    Rows with a span cell but no ``visible-xs`` span, or a cell count other
+    than the header's, are rejected; repeated header rows (player exactly
+    'PLAYER') and rows without a player are dropped.
+    """
     headers = PT.table_headers(elements)
-    raw = PT.injury_rows(elements).join(headers, "page_id")
-    rows = raw.join(linked.where(F.col("page_id").isNotNull() & F.col("complete"))
-                    .select("page_id", "url", "flag"), "page_id")
+    rows = PT.injury_rows(elements).join(headers, "page_id")
     width_ok = F.size("cells") == F.size("header")
     named = F.map_from_arrays(F.transform("header", injury_column_name), F.col("cells"))
     typed = rows.where(F.col("reason").isNull() & width_ok).select(
-        "url", "row_idx",
+        "page_id", "row_idx",
         *[F.try_element_at(named, F.lit(c)).alias(c) for c in INJURY_OUT if c != "flag"],
-        "flag",
     )
     accepted = typed.where(F.col("player").isNotNull() & (F.col("player") != "PLAYER"))
+    rejects = (
+        rows.where(F.col("reason").isNotNull()).select("page_id", "row_idx", "reason", "cells")
+        .unionByName(rows.where(F.col("reason").isNull() & ~width_ok).select(
+            "page_id", "row_idx", F.lit("width_mismatch").alias("reason"), "cells"))
+    )
+    return accepted, rejects
+
+
+def ingest_injuries(crawl: DataFrame) -> Ingest:
+    """Injury type pages -> injury records; repeated header rows are dropped."""
+    links = L.injury_links(crawl)
+    linked, bodies = _link_pages(crawl, links, ["url", "flag"])
+    accepted, page_rejects = injury_page_rows(_parsed(bodies, ["tr", "td", "th", "span"]))
+    pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
+        "page_id", "url", "flag")
+    rows = accepted.join(pages, "page_id").select("url", "row_idx", *INJURY_OUT)
     rejects = (
         _page_rejects(linked)
-        .unionByName(_rejects(rows.where(F.col("reason").isNotNull()), F.col("reason"),
+        .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
                               F.col("cells"), F.col("row_idx")))
-        .unionByName(_rejects(rows.where(F.col("reason").isNull() & ~width_ok),
-                              "width_mismatch", F.col("cells"), F.col("row_idx")))
     )
-    return Ingest("injuries", accepted, rejects, linked.select("url", "flag", "page_id"))
+    return Ingest("injuries", rows, rejects, linked.select("url", "flag", "page_id"))
+
+
+def accepted_rows_per_page(pages: DataFrame) -> DataFrame:
+    """page_id, rows: how many rows the ingest of the page's site accepts from it.
+
+    ``pages`` holds page_id, site, url and html of complete data pages.
+    """
+    parts = [
+        (P.stats_season_page(), PT.ROW_TAGS, stats_page_rows),
+        (P.salary_season_page(), ["tr", "td", "th"], salary_page_rows),
+        (P.injury_type_page(), ["tr", "td", "th", "span"], injury_page_rows),
+    ]
+    out = None
+    for which, tags, rows_fn in parts:
+        accepted, _ = rows_fn(scan_elements(pages.where(which), tags))
+        counts = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("rows"))
+        out = counts if out is None else out.unionByName(counts)
+    return out
 
 
 # -- reports over the ingests ----------------------------------------------------------

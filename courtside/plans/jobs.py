@@ -395,6 +395,27 @@ def segment_salary_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return S.segment_salary_summary(seg.assignment, TB.player_salaries(spark, base))
 
 
+# -- streaming --------------------------------------------------------------------------------
+
+
+def stream_page_ingest_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    from courtside.streaming.incremental import stream_page_ingest
+
+    return stream_page_ingest(spark, base, root or scratch_path(spark, "page-stream"))
+
+
+def stream_injury_counts_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    from courtside.streaming.incremental import stream_injury_counts
+
+    return stream_injury_counts(spark, base, root or scratch_path(spark, "injury-stream"))
+
+
+def stream_salary_trend_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    from courtside.streaming.incremental import stream_salary_trend
+
+    return stream_salary_trend(spark, base, root or scratch_path(spark, "salary-stream"))
+
+
 # -- reports -----------------------------------------------------------------------------------
 
 
