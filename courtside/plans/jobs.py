@@ -348,6 +348,10 @@ def kmeans_assign_job(spark: SparkSession, base: str) -> DataFrame:
     return K.assign(scores, fit.centres)
 
 
+def similar_players_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return S.similar_players(_scaled(spark, base), k)
+
+
 def segment_players_job(spark: SparkSession, base: str) -> DataFrame:
     return S.segment_players(TB.player_stats(spark, base)).assignment
 

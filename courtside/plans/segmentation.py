@@ -30,13 +30,7 @@ from courtside.operators.kmeans import (
 from courtside.operators.pca import PcaModel, complete_rows, fit_pca
 from courtside.operators.profiles import filter_seasons, kept_profiles, select_features
 from courtside.operators.scaling import MinMaxModel, fit_minmax
-from courtside.session import ensure_checkpoint_dir
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small, reused table: write it to the checkpoint folder and cache it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True).cache()
+from courtside.session import saved
 
 
 @dataclass
@@ -211,3 +205,11 @@ def segment_salary_summary(assignment: DataFrame, salaries: DataFrame,
 def kmeans_assign(scores: DataFrame, centres: DataFrame, key: str = "name") -> DataFrame:
     """Nearest given centre (ties to the lower id) and its distance, per player."""
     return assign(scores, Centres.from_frame(centres), key)
+
+
+def similar_players(scaled: DataFrame, k: int = 5,
+                    features: Sequence[str] = FEATURES) -> DataFrame:
+    """For every kept player, the k most similar others by distance between scaled profiles."""
+    from courtside.operators.neighbours import nearest_neighbours
+
+    return nearest_neighbours(scaled, features, k)

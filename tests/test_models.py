@@ -94,3 +94,20 @@ def test_assign_ties_go_to_lower_cluster(spark):
     centres = K.Centres(("x",), ((0.0,), (2.0,)))
     got = {r.name: (r.Cluster, r.distance) for r in K.assign(df, centres).collect()}
     assert got == {"m": (0, 1.0), "n": (None, None)}
+
+
+def test_nearest_neighbours_match_brute_force(spark, planted):
+    from courtside.operators.neighbours import nearest_neighbours
+
+    got = {}
+    for r in nearest_neighbours(planted, FEATS, k=3).collect():
+        got.setdefault(r.name, []).append((r.rank, r.neighbor, r.distance))
+    rows = planted.collect()
+    names = [r.name for r in rows]
+    x = np.array([[r[f] for f in FEATS] for r in rows])
+    for i, name in enumerate(names):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        order = sorted((d[j], names[j]) for j in range(len(names)) if j != i)[:3]
+        mine = sorted(got[name])
+        assert [m[1] for m in mine] == [o[1] for o in order]
+        assert np.allclose([m[2] for m in mine], [o[0] for o in order])
