@@ -399,6 +399,13 @@ def segment_salary_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return S.segment_salary_summary(seg.assignment, TB.player_salaries(spark, base))
 
 
+def player_name_resolution_job(spark: SparkSession, base: str) -> DataFrame:
+    from courtside.plans.identity import player_name_resolution
+
+    return player_name_resolution(TB.player_stats(spark, base), TB.player_salaries(spark, base),
+                                  TB.player_injuries(spark, base))
+
+
 # -- streaming --------------------------------------------------------------------------------
 
 
