@@ -59,47 +59,45 @@ def data_page() -> Column:
 def latest_page_fetch(crawl: DataFrame) -> DataFrame:
     """Per URL: the latest usable fetch (ties: larger page_id), fetch and failure counts.
 
-    ``complete`` tells whether the chosen body is whole; NULL when nothing was chosen.
+    ``complete`` tells whether the chosen body is whole; NULL when nothing was
+    chosen. Only the chosen bodies are read for it.
     """
-    rows = crawl.select(
-        "url", "site", "page_id", "fetched_at",
-        usable().alias("ok"),
-        F.when(usable(), complete()).alias("complete"),
-    )
-    choice = F.struct("page_id", "fetched_at", "complete")
+    rows = crawl.select("url", "site", "page_id", "fetched_at", usable().alias("ok"))
+    choice = F.struct("page_id", "fetched_at")
     order = F.when(F.col("ok"), F.struct("fetched_at", "page_id"))
     out = rows.groupBy("url").agg(
         F.min("site").alias("site"),
         F.max_by(choice, order).alias("c"),
         F.count(F.lit(1)).alias("fetches"),
         F.sum((~F.col("ok")).cast("bigint")).alias("failed"),
-    )
-    return out.select(
-        "url", "site",
-        F.col("c.page_id").alias("page_id"),
-        F.col("c.fetched_at").alias("fetched_at"),
-        "fetches", "failed",
-        F.col("c.complete").alias("complete"),
-    )
+    ).select("url", "site", F.col("c.page_id").alias("page_id"),
+             F.col("c.fetched_at").alias("fetched_at"), "fetches", "failed")
+    whole = bodies_of(crawl, out.where(F.col("page_id").isNotNull())).select("page_id", "complete")
+    return out.join(whole, "page_id", "left").select(
+        "url", "site", "page_id", "fetched_at", "fetches", "failed", "complete")
 
 
 def latest_usable(crawl: DataFrame, which: Column | None = None) -> DataFrame:
     """Metadata of the chosen fetch of every URL that has a usable one.
 
-    Columns: url, site, page_id, fetched_at, complete. No page body.
+    Columns: url, site, page_id, fetched_at. Only narrow columns are read and
+    shuffled; the body is tested for NULL but never copied.
     """
     rows = crawl if which is None else crawl.where(which)
-    rows = rows.where(usable()).select("url", "site", "page_id", "fetched_at",
-                                       complete().alias("complete"))
-    pick = F.max_by(F.struct("site", "page_id", "fetched_at", "complete"),
-                    F.struct("fetched_at", "page_id"))
+    rows = rows.where(usable()).select("url", "site", "page_id", "fetched_at")
+    pick = F.max_by(F.struct("site", "page_id", "fetched_at"), F.struct("fetched_at", "page_id"))
     return rows.groupBy("url").agg(pick.alias("c")).select("url", "c.*")
 
 
+def bodies_of(crawl: DataFrame, chosen: DataFrame) -> DataFrame:
+    """page_id, html and complete of the chosen page ids (a semi-join on page_id)."""
+    ids = chosen.select("page_id").distinct()
+    return (crawl.where(F.col("html").isNotNull()).select("page_id", "html")
+            .join(ids, "page_id", "left_semi")
+            .withColumn("complete", complete()))
+
+
 def latest_pages(crawl: DataFrame, which: Column | None = None) -> DataFrame:
-    """The chosen fetches with their bodies: page_id, url, site, fetched_at, complete, html."""
+    """The chosen fetches with their bodies: page_id, url, site, fetched_at, html, complete."""
     meta = latest_usable(crawl, which)
-    bodies = crawl.select("page_id", "html")
-    if which is not None:
-        bodies = crawl.where(which & usable()).select("page_id", "html")
-    return meta.join(bodies, "page_id", "inner")
+    return meta.join(bodies_of(crawl, meta), "page_id", "inner")

@@ -74,19 +74,21 @@ def _empty_rejects(spark) -> DataFrame:
 def _link_pages(crawl: DataFrame, links: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
     """Attach to every distinct link its URL's latest usable fetch.
 
-    Returns (links with page_id, fetched_at and complete; the chosen page bodies).
-    The chosen ids come from an aggregate over narrow columns, and the bodies
-    from a semi-join on those ids, so no body is shuffled to choose it.
+    Returns (links with page_id, fetched_at and complete; the complete chosen
+    page bodies). The choice is an aggregate over narrow columns and the
+    bodies come from a semi-join on the chosen ids, so no body is shuffled to
+    choose it, and only chosen bodies are tested for completeness.
     """
     distinct = links.select(*key).distinct() if key != ["url"] else (
         links.groupBy("url").agg(
             F.min_by("flag", F.struct("index_url", "link_idx")).alias("flag"))
     )
-    chosen = P.latest_usable(crawl).select("url", "page_id", "fetched_at", "complete")
+    chosen = P.latest_usable(crawl).select("url", "page_id", "fetched_at")
     linked = distinct.join(chosen, "url", "left")
-    wanted = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select("page_id").distinct()
-    bodies = crawl.select("page_id", "html").join(wanted, "page_id", "left_semi")
-    return linked, bodies
+    bodies = P.bodies_of(crawl, linked.where(F.col("page_id").isNotNull())).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    linked = linked.join(bodies.select("page_id", "complete"), "page_id", "left")
+    return linked, bodies.where("complete").select("page_id", "html")
 
 
 def _parsed(bodies: DataFrame, tags: list[str]) -> DataFrame:
@@ -168,7 +170,7 @@ def stats_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest:
     """Stats season pages -> typed player stat lines tagged with their season label."""
-    candidates = L.stats_season_candidates(crawl, template)
+    candidates = L.stats_season_candidates(crawl, template).persist(StorageLevel.MEMORY_AND_DISK)
     links = L.kept(candidates)
     linked, bodies = _link_pages(crawl, links, ["url"])
     accepted, page_rejects = stats_page_rows(_parsed(bodies, PT.ROW_TAGS))
@@ -221,7 +223,8 @@ def salary_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_salaries(crawl: DataFrame, min_year: int = 2000) -> Ingest:
     """Salary season pages -> salary rows per player and season, values kept as text."""
-    candidates = L.salary_season_candidates(crawl, min_year)
+    candidates = L.salary_season_candidates(crawl, min_year).persist(
+        StorageLevel.MEMORY_AND_DISK)
     links = L.kept(candidates)
     linked, bodies = _link_pages(crawl, links, ["url"])
     accepted, page_rejects = salary_page_rows(_parsed(bodies, ["tr", "td", "th"]))
@@ -281,7 +284,7 @@ def injury_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_injuries(crawl: DataFrame) -> Ingest:
     """Injury type pages -> injury records; repeated header rows are dropped."""
-    links = L.injury_links(crawl)
+    links = L.injury_links(crawl).persist(StorageLevel.MEMORY_AND_DISK)
     linked, bodies = _link_pages(crawl, links, ["url", "flag"])
     accepted, page_rejects = injury_page_rows(_parsed(bodies, ["tr", "td", "th", "span"]))
     pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
