@@ -4,12 +4,14 @@
 tasks (``mapInArrow``, Arrow batches in and out) and turns every page into
 rows, one per element of interest:
 
-    page_id, idx, tag, cls, attrs, parent, anc, text
+    page_id, idx, tag, cls, attrs, parent, anc, within, text
 
 ``idx`` numbers start tags in document order, ``parent`` is the idx of the
 enclosing element, ``anc`` lists every enclosing element (outermost first) as
-(idx, tag, cls), and ``text`` is the element's full text content with entities
-decoded. Each page also yields one row with tag ``#page`` and idx -1, so pages
+(idx, tag, cls), ``within`` maps each enclosing tag name to the idx of the
+nearest enclosing element with that tag (a plain map lookup for the common
+"which row, which cell" questions), and ``text`` is the element's full text
+content with entities decoded. Each page also yields one row with tag ``#page`` and idx -1, so pages
 without any matching element still appear.
 
 All selection rules (which rows, which cells, which links) are column
@@ -58,6 +60,7 @@ ELEMENT_SCHEMA = T.StructType(
         T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
         T.StructField("parent", T.IntegerType()),
         T.StructField("anc", T.ArrayType(ANCESTOR)),
+        T.StructField("within", T.MapType(T.StringType(), T.IntegerType())),
         T.StructField("text", T.StringType()),
     ]
 )
@@ -75,6 +78,7 @@ _ARROW_SCHEMA = pa.schema(
             pa.list_(pa.struct([pa.field("idx", pa.int32()), pa.field("tag", pa.string()),
                                 pa.field("cls", pa.list_(pa.string()))])),
         ),
+        pa.field("within", pa.map_(pa.string(), pa.int32())),
         pa.field("text", pa.string()),
     ]
 )
@@ -106,15 +110,16 @@ class _Collector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.wanted = wanted
         self.pieces: list[str] = []
-        self.stack: list[list] = []   # [idx, tag, cls, attrs, parent, anc, first_piece]
+        # [idx, tag, cls, attrs, parent, anc, first_piece, within]
+        self.stack: list[list] = []
         self.next_idx = 0
         self.out: list[tuple] = []
 
     # -- tree bookkeeping -----------------------------------------------------
     def _close_top(self) -> None:
-        idx, tag, cls, attrs, parent, anc, start = self.stack.pop()
+        idx, tag, cls, attrs, parent, anc, start, within = self.stack.pop()
         if self.wanted is None or tag in self.wanted:
-            self.out.append((idx, tag, cls, attrs, parent, anc,
+            self.out.append((idx, tag, cls, attrs, parent, anc, within,
                              "".join(self.pieces[start:])))
 
     def _close_through(self, pos: int) -> None:
@@ -145,7 +150,13 @@ class _Collector(HTMLParser):
         self.next_idx += 1
         parent = self.stack[-1][0] if self.stack else -1
         anc = [(e[0], e[1], e[2]) for e in self.stack]
-        entry = [idx, tag, cls, attr_map, parent, anc, len(self.pieces)]
+        if self.stack:
+            top = self.stack[-1]
+            within = dict(top[7])
+            within[top[1]] = top[0]
+        else:
+            within = {}
+        entry = [idx, tag, cls, attr_map, parent, anc, len(self.pieces), within]
         if tag in VOID_TAGS:
             self.stack.append(entry)
             self._close_top()
@@ -173,7 +184,7 @@ class _Collector(HTMLParser):
 
 
 def page_elements(html: str | None, wanted: frozenset[str] | None) -> list[tuple]:
-    """Elements of one page as (idx, tag, cls, attrs, parent, anc, text) tuples."""
+    """Elements of one page as (idx, tag, cls, attrs, parent, anc, within, text) tuples."""
     if html is None:
         return []
     parser = _Collector(wanted)
@@ -191,7 +202,7 @@ def _string_lists(lists: list[list[str]]) -> pa.ListArray:
 
 
 def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
-    cols = list(zip(*rows)) if rows else [[] for _ in range(8)]
+    cols = list(zip(*rows)) if rows else [[] for _ in range(9)]
     # Ancestors as one flat struct array plus list offsets: much cheaper than
     # converting a Python dict per ancestor.
     anc_offsets = [0]
@@ -216,6 +227,14 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
             keys.append(k)
             values.append(v)
         map_offsets.append(len(keys))
+    within_offsets = [0]
+    within_keys: list[str] = []
+    within_values: list[int] = []
+    for m in cols[7]:
+        for k, v in m.items():
+            within_keys.append(k)
+            within_values.append(v)
+        within_offsets.append(len(within_keys))
     arrays = [
         pa.array(cols[0], pa.int64()),
         pa.array(cols[1], pa.int32()),
@@ -225,7 +244,10 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
                                 pa.array(keys, pa.string()), pa.array(values, pa.string())),
         pa.array(cols[5], pa.int32()),
         pa.ListArray.from_arrays(pa.array(anc_offsets, pa.int32()), anc_struct),
-        pa.array(cols[7], pa.string()),
+        pa.MapArray.from_arrays(pa.array(within_offsets, pa.int32()),
+                                pa.array(within_keys, pa.string()),
+                                pa.array(within_values, pa.int32())),
+        pa.array(cols[8], pa.string()),
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
 
@@ -237,7 +259,7 @@ def _scan(batches: Iterable[pa.RecordBatch], wanted: frozenset[str] | None,
         ids = batch.column("page_id").to_pylist()
         htmls = batch.column("html").to_pylist()
         for page_id, html in zip(ids, htmls):
-            rows.append((page_id, -1, PAGE_TAG, [], {}, -1, [], None))
+            rows.append((page_id, -1, PAGE_TAG, [], {}, -1, [], {}, None))
             for e in page_elements(html, wanted):
                 rows.append((page_id, *e))
             if len(rows) >= flush_rows:
@@ -288,3 +310,8 @@ def nearest(tag: str):
 
 def attr(name: str):
     return F.col("attrs").getItem(name)
+
+
+def within(tag: str):
+    """idx of the nearest enclosing element with the tag, or NULL."""
+    return F.try_element_at(F.col("within"), F.lit(tag))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.text import strip_ws
 from courtside.operators import pages as P
-from courtside.operators.html import PAGE_TAG, has_class, inside, nearest, scan_elements
+from courtside.operators.html import PAGE_TAG, has_class, scan_elements, within
 
 ROW_TAGS = ["tr", "td", "th", "a", "span"]
 
@@ -44,7 +44,7 @@ def salary_headers(elements: DataFrame) -> DataFrame:
     """page_id, header: stripped text of every ``td`` inside a ``thead``; blanks become 'Rank'."""
     name = strip_ws("text")
     value = F.when(name == "", F.lit("Rank")).otherwise(name)
-    return _texts_in_order(elements, (F.col("tag") == "td") & inside("thead"), value)
+    return _texts_in_order(elements, (F.col("tag") == "td") & within("thead").isNotNull(), value)
 
 
 def _number_rows(rows: DataFrame) -> DataFrame:
@@ -59,54 +59,54 @@ def _cell_rows(elements: DataFrame, row_ok, mode: str, empty_rows: bool) -> Data
     text, and a span without a link rejects the row (``span_without_link``).
     mode 'visible': a cell holding a span gives the text of its first
     ``visible-xs`` span; none rejects the row (``no_visible_span``).
+    ``row_ok`` judges a row from the tr's class list; with ``empty_rows`` a
+    qualifying row without cells is kept, otherwise a row needs a cell.
     """
     e = elements.where(F.col("tag").isin("td", "a", "span"))
-    tr = nearest("tr")
-    td = F.when(F.col("tag") == "td", F.col("idx")).otherwise(nearest("td")["idx"])
-    parts = e.select(
-        "page_id", tr["idx"].alias("tr"), td.alias("td"), "tag", "idx", "text", "cls",
-        row_ok(tr).alias("ok"),
-    ).where(F.col("ok") & F.col("td").isNotNull())
+    is_td = F.col("tag") == "td"
+    td = F.when(is_td, F.col("idx")).otherwise(within("td"))
+    parts = e.select("page_id", within("tr").alias("tr"), td.alias("td"), "tag", "idx",
+                     "text", "cls").where(F.col("tr").isNotNull() & F.col("td").isNotNull())
+    span = F.col("tag") == "span"
+    visible = span & has_class("visible-xs")
     cells = parts.groupBy("page_id", "tr", "td").agg(
-        F.max(F.when(F.col("tag") == "td", F.col("text"))).alias("td_text"),
-        F.max((F.col("tag") == "td").cast("int")).alias("is_cell"),
-        F.max((F.col("tag") == "span").cast("int")).alias("has_span"),
+        F.max(F.when(is_td, F.col("text"))).alias("td_text"),
+        F.max(is_td.cast("int")).alias("is_cell"),
+        F.max(span.cast("int")).alias("has_span"),
         F.max((F.col("tag") == "a").cast("int")).alias("has_a"),
         F.min_by("text", F.when(F.col("tag") == "a", F.col("idx"))).alias("first_a"),
-        F.min_by("text", F.when(F.col("tag") == "span", F.col("idx"))).alias("first_span"),
-        F.min_by("text", F.when((F.col("tag") == "span") & has_class("visible-xs"),
-                                F.col("idx"))).alias("first_vis"),
-        F.max(F.when((F.col("tag") == "span") & has_class("visible-xs"), 1)).alias("has_vis"),
+        F.min_by("text", F.when(span, F.col("idx"))).alias("first_span"),
+        F.min_by("text", F.when(visible, F.col("idx"))).alias("first_vis"),
+        F.max(visible.cast("int")).alias("has_vis"),
     ).where(F.col("is_cell") == 1)
-    span = F.col("has_span") == 1
+    has_span = F.col("has_span") == 1
     if mode == "link":
-        value = F.when(span & (F.col("has_a") == 1),
+        value = F.when(has_span & (F.col("has_a") == 1),
                        F.concat(F.col("first_a"), F.lit(" "), F.col("first_span"))) \
                  .otherwise(F.col("td_text"))
-        bad = F.when(span & (F.col("has_a") == 0), F.lit("span_without_link"))
+        bad = F.when(has_span & (F.col("has_a") == 0), F.lit("span_without_link"))
     else:
-        value = F.when(span & F.col("has_vis").isNotNull(), F.col("first_vis")) \
+        value = F.when(has_span & (F.col("has_vis") == 1), F.col("first_vis")) \
                  .otherwise(F.col("td_text"))
-        bad = F.when(span & F.col("has_vis").isNull(), F.lit("no_visible_span"))
+        bad = F.when(has_span & (F.col("has_vis") == 0), F.lit("no_visible_span"))
     cells = cells.select("page_id", "tr",
                          F.struct(F.col("td").alias("pos"), value.alias("v")).alias("cell"),
-                         bad.alias("bad"))
-    if empty_rows:
-        trs = elements.where((F.col("tag") == "tr")).select(
-            "page_id", F.col("idx").alias("tr"),
-            row_ok(F.struct(F.col("idx"), F.col("tag"), F.col("cls"))).alias("ok"),
-        ).where("ok").select("page_id", "tr", F.lit(None).alias("cell"),
-                             F.lit(None).cast("string").alias("bad"))
-        cells = cells.unionByName(trs)
-    rows = cells.groupBy("page_id", "tr").agg(
+                         bad.alias("bad"), F.lit(None).cast("boolean").alias("ok"))
+    trs = elements.where(F.col("tag") == "tr").select(
+        "page_id", F.col("idx").alias("tr"), F.lit(None).alias("cell"),
+        F.lit(None).cast("string").alias("bad"), row_ok(F.col("cls")).alias("ok"))
+    rows = cells.unionByName(trs).groupBy("page_id", "tr").agg(
         F.transform(F.array_sort(F.collect_list("cell")), lambda x: x["v"]).alias("cells"),
         F.min("bad").alias("reason"),
-    )
+        F.max("ok").alias("ok"),
+    ).where(F.col("ok"))
+    if not empty_rows:
+        rows = rows.where(F.size("cells") > 0)
     return _number_rows(rows).select("page_id", "row_idx", "cells", "reason")
 
 
-def _stats_row(tr) -> Column:
-    return F.array_contains(tr["cls"], "Table__TR") & F.array_contains(tr["cls"], "Table__TR--sm")
+def _stats_row(cls) -> Column:
+    return F.array_contains(cls, "Table__TR") & F.array_contains(cls, "Table__TR--sm")
 
 
 def stats_rows(elements: DataFrame) -> DataFrame:
@@ -122,17 +122,17 @@ def injury_rows(elements: DataFrame) -> DataFrame:
 
     Columns: page_id, row_idx, cells, reason (NULL or ``no_visible_span``).
     """
-    return _cell_rows(elements, lambda tr: tr.isNotNull(), "visible", empty_rows=False)
+    return _cell_rows(elements, lambda cls: F.lit(True), "visible", empty_rows=False)
 
 
 def salary_rows(elements: DataFrame) -> DataFrame:
     """Rows inside a tbody: stripped, non-empty texts of the row's child cells, in order."""
-    tr = nearest("tr")
+    tr = within("tr")
     cells = elements.where(
-        F.col("tag").isin("td", "th") & inside("tbody") & (F.col("parent") == tr["idx"])
-    ).select("page_id", tr["idx"].alias("tr"),
+        F.col("tag").isin("td", "th") & within("tbody").isNotNull() & (F.col("parent") == tr)
+    ).select("page_id", tr.alias("tr"),
              F.struct(F.col("idx").alias("pos"), strip_ws("text").alias("v")).alias("cell"))
-    trs = elements.where((F.col("tag") == "tr") & inside("tbody")).select(
+    trs = elements.where((F.col("tag") == "tr") & within("tbody").isNotNull()).select(
         "page_id", F.col("idx").alias("tr"), F.lit(None).alias("cell"))
     rows = cells.unionByName(trs).groupBy("page_id", "tr").agg(
         F.array_sort(F.collect_list("cell")).alias("items")

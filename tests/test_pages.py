@@ -63,7 +63,7 @@ def crawl(spark, pages):
 
 def test_scan_repairs_unclosed_cells():
     els = page_elements("<table><tr><td>a<td>b<tr><td>c</table>", frozenset(["tr", "td"]))
-    cells = sorted((e[0], e[1], e[6]) for e in els if e[1] == "td")
+    cells = sorted((e[0], e[1], e[7]) for e in els if e[1] == "td")
     assert [c[2] for c in cells] == ["a", "b", "c"]
     trs = [e for e in els if e[1] == "tr"]
     assert len(trs) == 2
