@@ -592,6 +592,41 @@ FROM r GROUP BY flag
 """
 
 
+THREE_POINT_TREND_SQL = """
+SELECT flag, right(flag, 7) AS season,
+       avg(CASE WHEN isnan(fg3_pct) THEN NULL ELSE CAST(fg3_pct AS DOUBLE) END) AS fg3_pct_mean
+FROM player_stats WHERE starts_with(flag, 'Season') GROUP BY flag ORDER BY flag
+"""
+
+_INJURY_DATE = ("coalesce(try_strptime(injured_on, '%b %d, %Y'), "
+                "try_strptime(injured_on, '%b %d %Y'), try_strptime(injured_on, '%Y-%m-%d'))")
+
+INJURY_COUNTS_BY_TYPE_SQL = f"""
+SELECT lower(injury_type) AS injury, CAST(year({_INJURY_DATE}) AS INTEGER) AS year,
+       count(*) AS injuries
+FROM (SELECT DISTINCT player, team, injured_on, {_STRIP.replace("{c}", "flag")} AS injury_type
+      FROM player_injuries) r
+GROUP BY 1, 2
+"""
+
+_NORMALISED = ("lower(regexp_replace(" + _STRIP + ", '" + _WS_CLASS + "+', ' ', 'g'))")
+
+STATS_SALARY_JOIN_SQL = f"""
+SELECT s.flag, s.player, s.pts, p.salary,
+       CASE WHEN s.pts IS NULL OR isnan(s.pts) OR p.salary = 0 THEN NULL
+            ELSE CAST(s.pts AS DOUBLE) / (p.salary / 1000000.0) END AS pts_per_million
+FROM (SELECT flag, {_PLAYER} AS player, pts,
+             substr(flag, 16, 4) || '/' || substr(flag, 21, 2) AS sflag
+      FROM ({CURRENT_STATS_SQL}) c
+      WHERE regexp_full_match(flag, 'Season_Regular_[0-9]{{4}}_[0-9]{{2}}') AND name IS NOT NULL) s
+JOIN (SELECT flag AS sflag, Player, {money_sql('salary')} AS salary
+      FROM ({CURRENT_SALARIES_SQL}) c WHERE flag IS NOT NULL) p
+  ON s.sflag = p.sflag
+ AND {_NORMALISED.replace("{c}", "s.player")} = {_NORMALISED.replace("{c}", "p.Player")}
+WHERE p.salary IS NOT NULL
+"""
+
+
 def _portable_nan_tests(sql: str) -> str:
     """Rewrite isnan(x) as a text test: DuckDB's isnan misses NaNs stored with a
     non-canonical bit pattern, while their text form is always 'nan'."""
