@@ -246,30 +246,41 @@ def _collect_samples(points: DataFrame, task) -> list:
 
 
 def _local_kmeans(cands: np.ndarray, weights: np.ndarray, k: int, seed: int,
-                  iters: int = 100) -> np.ndarray:
-    """Weighted k-means++ and Lloyd steps over a small candidate set, on the driver."""
+                  iters: int = 100, restarts: int = 4) -> np.ndarray:
+    """Weighted k-means++ and Lloyd steps over a small candidate set, on the driver.
+
+    The best of a few restarts (by weighted cost) is kept; the candidate set
+    is bounded by rounds x 2k rows, so this costs nothing next to a pass.
+    """
     rng = np.random.default_rng(seed)
     w = np.maximum(weights, 0.0)
     if w.sum() <= 0:
         w = np.ones(len(cands))
-    centres = [cands[rng.choice(len(cands), p=w / w.sum())]]
-    for _ in range(1, k):
-        d2 = _d2(cands, np.array(centres)).min(axis=1) * w
-        if d2.sum() <= 0:
-            break
-        centres.append(cands[rng.choice(len(cands), p=d2 / d2.sum())])
-    c = np.array(centres)
-    for _ in range(iters):
-        lab = _d2(cands, c).argmin(axis=1)
-        new = c.copy()
-        for j in range(len(c)):
-            mask = (lab == j) & (w > 0)
-            if mask.any():
-                new[j] = np.average(cands[mask], axis=0, weights=w[mask])
-        if np.allclose(new, c, rtol=0, atol=1e-12):
-            break
-        c = new
-    return c
+    best, best_cost = None, np.inf
+    for _ in range(restarts):
+        centres = [cands[rng.choice(len(cands), p=w / w.sum())]]
+        for _ in range(1, k):
+            d2 = _d2(cands, np.array(centres)).min(axis=1) * w
+            if d2.sum() <= 0:
+                break
+            centres.append(cands[rng.choice(len(cands), p=d2 / d2.sum())])
+        c = np.array(centres)
+        for _ in range(iters):
+            lab = _d2(cands, c).argmin(axis=1)
+            mass = np.bincount(lab, weights=w, minlength=len(c))
+            onehot = np.zeros((len(lab), len(c)))
+            onehot[np.arange(len(lab)), lab] = w
+            sums = onehot.T @ cands
+            new = c.copy()
+            filled = mass > 0
+            new[filled] = sums[filled] / mass[filled][:, None]
+            if np.allclose(new, c, rtol=0, atol=1e-12):
+                break
+            c = new
+        cost = float((_d2(cands, c).min(axis=1) * w).sum())
+        if cost < best_cost:
+            best, best_cost = c, cost
+    return best
 
 
 def _seed(points: DataFrame, columns: list[str], specs: dict[int, tuple[int, int]],
