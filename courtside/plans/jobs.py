@@ -348,6 +348,11 @@ def kmeans_assign_job(spark: SparkSession, base: str) -> DataFrame:
     return K.assign(scores, fit.centres)
 
 
+def segment_points_job(spark: SparkSession, base: str) -> DataFrame:
+    """The three-component segmentation's scatter-plot rows."""
+    return S.segment_points(S.segment_players(TB.player_stats(spark, base), components=3))
+
+
 def similar_players_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     return S.similar_players(_scaled(spark, base), k)
 

@@ -213,3 +213,31 @@ def similar_players(scaled: DataFrame, k: int = 5,
     from courtside.operators.neighbours import nearest_neighbours
 
     return nearest_neighbours(scaled, features, k)
+
+
+def label_segments(assignment: DataFrame, labels: dict[int, str],
+                   column: str = "Segment K-means PCA") -> DataFrame:
+    """Add the caller's name for every cluster; a cluster without a name gets NULL.
+
+    Cluster numbers of a fit carry no meaning of their own, so the names must
+    come from whoever looked at that fit's segment reports.
+    """
+    if not labels:
+        return assignment.withColumn(column, F.lit(None).cast("string"))
+    pairs = []
+    for cluster, name in sorted(labels.items()):
+        pairs += [F.lit(int(cluster)), F.lit(str(name))]
+    return assignment.withColumn(column, F.try_element_at(F.create_map(*pairs), F.col("Cluster")))
+
+
+def segment_points(seg: Segmentation, labels: dict[int, str] | None = None) -> DataFrame:
+    """The rows behind the segment scatter plots: name, PCA1..PCA3, Cluster and segment name.
+
+    Without names, each segment is called after its cluster number.
+    """
+    axes = [f"PCA{i}" for i in range(1, min(3, seg.components) + 1)]
+    points = seg.assignment.select("name", *axes, "Cluster")
+    if labels is None:
+        return points.withColumn("Segment K-means PCA",
+                                 F.concat(F.lit("cluster "), F.col("Cluster").cast("string")))
+    return label_segments(points, labels)

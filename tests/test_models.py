@@ -111,3 +111,12 @@ def test_nearest_neighbours_match_brute_force(spark, planted):
         mine = sorted(got[name])
         assert [m[1] for m in mine] == [o[1] for o in order]
         assert np.allclose([m[2] for m in mine], [o[0] for o in order])
+
+
+def test_label_segments_uses_the_callers_map(spark):
+    from courtside.plans.segmentation import label_segments
+
+    df = spark.createDataFrame([("a", 0), ("b", 4), ("c", None)], "name string, Cluster int")
+    got = {r.name: r["Segment K-means PCA"] for r in
+           label_segments(df, {4: "superhero", 0: "robin player"}).collect()}
+    assert got == {"a": "robin player", "b": "superhero", "c": None}
