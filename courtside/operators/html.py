@@ -106,9 +106,10 @@ _IMPLIED_END = {
 class _Collector(HTMLParser):
     """Tracks open elements and records those whose tag is wanted."""
 
-    def __init__(self, wanted: frozenset[str] | None):
+    def __init__(self, wanted: frozenset[str] | None, ancestors: bool = True):
         super().__init__(convert_charrefs=True)
         self.wanted = wanted
+        self.ancestors = ancestors
         self.pieces: list[str] = []
         # [idx, tag, cls, attrs, parent, anc, first_piece, within]
         self.stack: list[list] = []
@@ -149,7 +150,7 @@ class _Collector(HTMLParser):
         idx = self.next_idx
         self.next_idx += 1
         parent = self.stack[-1][0] if self.stack else -1
-        anc = [(e[0], e[1], e[2]) for e in self.stack]
+        anc = [(e[0], e[1], e[2]) for e in self.stack] if self.ancestors else []
         if self.stack:
             top = self.stack[-1]
             within = dict(top[7])
@@ -183,11 +184,12 @@ class _Collector(HTMLParser):
         return self.out
 
 
-def page_elements(html: str | None, wanted: frozenset[str] | None) -> list[tuple]:
+def page_elements(html: str | None, wanted: frozenset[str] | None,
+                  ancestors: bool = True) -> list[tuple]:
     """Elements of one page as (idx, tag, cls, attrs, parent, anc, within, text) tuples."""
     if html is None:
         return []
-    parser = _Collector(wanted)
+    parser = _Collector(wanted, ancestors)
     parser.feed(html)
     return parser.finish()
 
@@ -253,14 +255,14 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _scan(batches: Iterable[pa.RecordBatch], wanted: frozenset[str] | None,
-          flush_rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+          ancestors: bool = True, flush_rows: int = 50_000) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     for batch in batches:
         ids = batch.column("page_id").to_pylist()
         htmls = batch.column("html").to_pylist()
         for page_id, html in zip(ids, htmls):
             rows.append((page_id, -1, PAGE_TAG, [], {}, -1, [], {}, None))
-            for e in page_elements(html, wanted):
+            for e in page_elements(html, wanted, ancestors):
                 rows.append((page_id, *e))
             if len(rows) >= flush_rows:
                 yield _to_batch(rows)
@@ -270,21 +272,23 @@ def _scan(batches: Iterable[pa.RecordBatch], wanted: frozenset[str] | None,
 
 
 def scan_elements(pages: DataFrame, tags: Iterable[str] | None = None,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, ancestors: bool = True) -> DataFrame:
     """One row per element of the given tags (all tags when None) of every page.
 
     ``pages`` needs ``page_id`` and ``html``; only those two columns are read.
     The pages are first spread by page_id over ``partitions`` tasks (default:
-    the session's shuffle partitions), so parsing runs on every core whatever
-    the layout of the input files; a page is never split.
+    twice the session's shuffle partitions, for balance), so parsing runs on
+    every core whatever the layout of the input files; a page is never split.
+    Without ``ancestors`` the ``anc`` lists stay empty (``within`` is always
+    filled), which keeps row extraction light.
     """
     wanted = frozenset(t.lower() for t in tags) if tags is not None else None
 
     def run(batches):
-        yield from _scan(batches, wanted)
+        yield from _scan(batches, wanted, ancestors)
 
     spark = pages.sparkSession
-    slices = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = partitions or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     bodies = pages.select(F.col("page_id").cast("long"), F.col("html"))
     return bodies.repartition(slices, "page_id").mapInArrow(run, ELEMENT_SCHEMA)
 

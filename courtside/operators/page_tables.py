@@ -178,4 +178,4 @@ def page_elements(crawl: DataFrame, which: Column, tags=ROW_TAGS) -> tuple[DataF
     """(chosen pages without bodies, their elements) for the pages matching ``which``."""
     pages = P.latest_pages(crawl, which)
     meta = pages.drop("html")
-    return meta, scan_elements(pages, tags)
+    return meta, scan_elements(pages, tags, ancestors=False)

@@ -97,7 +97,7 @@ def _parsed(bodies: DataFrame, tags: list[str]) -> DataFrame:
     Both passes read it, so it is persisted (memory, spilling to disk) rather
     than parsed twice; a lost block is rebuilt from its lineage.
     """
-    return scan_elements(bodies, tags).persist(StorageLevel.MEMORY_AND_DISK)
+    return scan_elements(bodies, tags, ancestors=False).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _page_rejects(linked: DataFrame) -> DataFrame:
@@ -310,7 +310,7 @@ def accepted_rows_per_page(pages: DataFrame) -> DataFrame:
     ]
     out = None
     for which, tags, rows_fn in parts:
-        accepted, _ = rows_fn(scan_elements(pages.where(which), tags))
+        accepted, _ = rows_fn(scan_elements(pages.where(which), tags, ancestors=False))
         counts = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("rows"))
         out = counts if out is None else out.unionByName(counts)
     return out
