@@ -301,12 +301,14 @@ def ingest_injuries(crawl: DataFrame) -> Ingest:
 def accepted_rows_per_page(pages: DataFrame) -> DataFrame:
     """page_id, rows: how many rows the ingest of the page's site accepts from it.
 
-    ``pages`` holds page_id, site, url and html of complete data pages.
+    ``pages`` holds page_id, site, url and html of complete pages; each page
+    is read by the parser of its site, and index pages are skipped.
     """
+    site = F.col("site")
     parts = [
-        (P.stats_season_page(), PT.ROW_TAGS, stats_page_rows),
-        (P.salary_season_page(), ["tr", "td", "th"], salary_page_rows),
-        (P.injury_type_page(), ["tr", "td", "th", "span"], injury_page_rows),
+        ((site == "stats") & ~P.stats_index(), PT.ROW_TAGS, stats_page_rows),
+        ((site == "salaries") & ~P.salary_index(), ["tr", "td", "th"], salary_page_rows),
+        ((site == "injuries") & ~P.injury_index(), ["tr", "td", "th", "span"], injury_page_rows),
     ]
     out = None
     for which, tags, rows_fn in parts:

@@ -132,7 +132,7 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root:
            > F.struct(F.col("a_at").alias("fetched_at"), F.col("a_page").alias("page_id"))))
     pages = usable.select("page_id", "html").join(
         newer.select("page_id", "url", "site", "complete"), "page_id")
-    counts = accepted_rows_per_page(pages.where(F.col("complete") & P.data_page()))
+    counts = accepted_rows_per_page(pages.where(F.col("complete")))
     index = P.stats_index() | P.salary_index() | P.injury_index()
     entries = pages.join(counts, "page_id", "left").join(
         newer.select("page_id", "fetched_at"), "page_id").select(
