@@ -36,6 +36,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.session import saved
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORE_COLUMNS = [f"PCA{i}" for i in range(1, 8)]
@@ -284,7 +286,7 @@ def _local_kmeans(cands: np.ndarray, weights: np.ndarray, k: int, seed: int,
 
 
 def _seed(points: DataFrame, columns: list[str], specs: dict[int, tuple[int, int]],
-          rounds: int = 4) -> dict:
+          rounds: int = 5) -> dict:
     """k-means|| starting centres for every model spec {model: (k, seed)}."""
     first = {}
     for r in _collect_samples(points, lambda b: _first_task(b, columns,
@@ -309,7 +311,7 @@ def _seed(points: DataFrame, columns: list[str], specs: dict[int, tuple[int, int
         for m in cands:
             if new[m]:
                 cands[m] = np.vstack([cands[m], np.array(new[m], dtype=np.float64)])
-            oversample = 2.0 * specs[m][0]
+            oversample = 3.0 * specs[m][0]
             rates[m] = oversample / costs[m] if costs[m] > 0 else None
         if step == rounds + 1:
             break
@@ -430,6 +432,11 @@ def sweep(df: DataFrame, specs: dict[int, tuple[int, int]],
     """
     columns = list(columns)
     points = prepare(df, columns, key)
+    spark = df.sparkSession
+    slices = max(points.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    # Every pass reads the points once for all models; spread them over the
+    # cores and keep them, so passes neither recompute nor serialise on one task.
+    points = saved(points.repartition(slices))
     specs = dict(specs)
     seeded = _seed(points, columns, specs)
     groups = {m: specs[m][0] for m in seeded}
