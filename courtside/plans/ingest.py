@@ -17,7 +17,7 @@ duplicate_header, bad_link, span_without_link, no_visible_span, width_mismatch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -50,11 +50,19 @@ class Ingest:
     rows: DataFrame
     rejects: DataFrame
     links: DataFrame       # url, flag, page_id (NULL when no usable fetch)
+    kept: dict = field(default_factory=dict)   # persisted intermediate tables
 
     def table_rows(self) -> DataFrame:
         """The accepted rows without url and row_idx, as stored."""
         return self.rows.drop("url", "row_idx")
 
+    def release(self) -> None:
+        """Drop the tables this ingest kept in memory or on local disk."""
+        for name in ("elements", "links"):
+            df = self.kept.get(name)
+            if df is not None:
+                df.unpersist()
+
 
 def _rejects(df: DataFrame, reason: Column | str, cells: Column | None = None,
              row_idx: Column | None = None) -> DataFrame:
@@ -85,8 +93,7 @@ def _link_pages(crawl: DataFrame, links: DataFrame, key: list[str]) -> tuple[Dat
     )
     chosen = P.latest_usable(crawl).select("url", "page_id", "fetched_at")
     linked = distinct.join(chosen, "url", "left")
-    bodies = P.bodies_of(crawl, linked.where(F.col("page_id").isNotNull())).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    bodies = P.bodies_of(crawl, linked.where(F.col("page_id").isNotNull()))
     linked = linked.join(bodies.select("page_id", "complete"), "page_id", "left")
     return linked, bodies.where("complete").select("page_id", "html")
 
@@ -173,7 +180,8 @@ def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest
     candidates = L.stats_season_candidates(crawl, template).persist(StorageLevel.MEMORY_AND_DISK)
     links = L.kept(candidates)
     linked, bodies = _link_pages(crawl, links, ["url"])
-    accepted, page_rejects = stats_page_rows(_parsed(bodies, PT.ROW_TAGS))
+    elements = _parsed(bodies, PT.ROW_TAGS)
+    accepted, page_rejects = stats_page_rows(elements)
     pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
         "page_id", "url", "flag")
     named = F.map_from_arrays(F.transform("header", stored_stats_name), F.col("cells"))
@@ -185,7 +193,8 @@ def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest
         .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
                               F.col("cells"), F.col("row_idx")))
     )
-    return Ingest("stats", rows, rejects, linked.select("url", "flag", "page_id"))
+    return Ingest("stats", rows, rejects, linked.select("url", "flag", "page_id"),
+                  {"elements": elements, "links": candidates})
 
 
 # -- salaries -----------------------------------------------------------------------
@@ -227,7 +236,8 @@ def ingest_salaries(crawl: DataFrame, min_year: int = 2000) -> Ingest:
         StorageLevel.MEMORY_AND_DISK)
     links = L.kept(candidates)
     linked, bodies = _link_pages(crawl, links, ["url"])
-    accepted, page_rejects = salary_page_rows(_parsed(bodies, ["tr", "td", "th"]))
+    elements = _parsed(bodies, ["tr", "td", "th"])
+    accepted, page_rejects = salary_page_rows(elements)
     pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
         "page_id", "url", "flag")
     rows = normalize_salary_columns(
@@ -239,7 +249,8 @@ def ingest_salaries(crawl: DataFrame, min_year: int = 2000) -> Ingest:
         .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
                               F.col("cells"), F.col("row_idx")))
     )
-    return Ingest("salaries", rows, rejects, linked.select("url", "flag", "page_id"))
+    return Ingest("salaries", rows, rejects, linked.select("url", "flag", "page_id"),
+                  {"elements": elements, "links": candidates})
 
 
 def append_if_nonempty_plan(ingest: Ingest, links: DataFrame) -> DataFrame:
@@ -286,7 +297,8 @@ def ingest_injuries(crawl: DataFrame) -> Ingest:
     """Injury type pages -> injury records; repeated header rows are dropped."""
     links = L.injury_links(crawl).persist(StorageLevel.MEMORY_AND_DISK)
     linked, bodies = _link_pages(crawl, links, ["url", "flag"])
-    accepted, page_rejects = injury_page_rows(_parsed(bodies, ["tr", "td", "th", "span"]))
+    elements = _parsed(bodies, ["tr", "td", "th", "span"])
+    accepted, page_rejects = injury_page_rows(elements)
     pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
         "page_id", "url", "flag")
     rows = accepted.join(pages, "page_id").select("url", "row_idx", *INJURY_OUT)
@@ -295,7 +307,8 @@ def ingest_injuries(crawl: DataFrame) -> Ingest:
         .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
                               F.col("cells"), F.col("row_idx")))
     )
-    return Ingest("injuries", rows, rejects, linked.select("url", "flag", "page_id"))
+    return Ingest("injuries", rows, rejects, linked.select("url", "flag", "page_id"),
+                  {"elements": elements, "links": links})
 
 
 def accepted_rows_per_page(pages: DataFrame) -> DataFrame:

@@ -175,14 +175,14 @@ def load_all_sources(spark: SparkSession, crawl: DataFrame, store, run_time: dt.
         ingest = ingest_fn(crawl)
         rows = ingest.table_rows().withColumn("loaded_at", F.lit(run_time).cast("timestamp"))
         rows = ST.align_to(rows, schema)
-        saved = rows.checkpoint(eager=True)
-        n = saved.count()
-        rejects = ingest.rejects.count()
         if not store.committed(run_id, table):
-            if n > 0 or site != "salaries":
-                store.append(table, saved, run_id, schema)
+            if site != "salaries" or not rows.isEmpty():
+                store.append(table, rows, run_id, schema)
             store.mark_committed(run_id, table)
-        summary.append((table, site, int(n), int(rejects), "ok"))
+        appended = store.run_rows(table, run_id)
+        rejects = ingest.rejects.count()
+        ingest.release()
+        summary.append((table, site, int(appended), int(rejects), "ok"))
     out_schema = T.StructType([
         T.StructField("table", T.StringType()), T.StructField("site", T.StringType()),
         T.StructField("rows_appended", T.LongType()), T.StructField("rejects", T.LongType()),

@@ -89,6 +89,13 @@ class ParquetStore:
          .partitionBy(RUN_COLUMN)
          .parquet(self.path(table)))
 
+    def run_rows(self, table: str, run_id: str) -> int:
+        """Rows a run wrote to a table (0 when it wrote none); read from file footers."""
+        path = os.path.join(self.path(table), f"{RUN_COLUMN}={run_id}")
+        if not self._exists(path):
+            return 0
+        return self.spark.read.parquet(path).count()
+
     def overwrite(self, table: str, df: DataFrame, run_id: str = "overwrite") -> None:
         (df.withColumn(RUN_COLUMN, F.lit(run_id))
          .write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(self.path(table)))
