@@ -85,7 +85,7 @@ def stream_salary_trend(spark: SparkSession, base: str, root: str) -> DataFrame:
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.select(
             "flag",
-            (F.col("total").cast("double") / F.col("salaries")).alias("salary_mean"),
+            F.try_divide(F.col("total").cast("double"), F.col("salaries")).alias("salary_mean"),
             F.col("salaries").cast("bigint").alias("salaries"),
         ).write.mode("overwrite").parquet(out)
 
