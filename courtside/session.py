@@ -34,7 +34,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is used as is.
-    Only when nothing is set (a local run or a test) is a fresh local folder made.
+    Only a local session (a development run or a test) without the setting
+    gets a fresh folder of its own; on a cluster a missing setting is an
+    error, as executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="courtside-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
