@@ -202,8 +202,17 @@ def load_all_sources_job(spark: SparkSession, base: str, store_root: str | None
 # -- stored tables ----------------------------------------------------------------------
 
 
-def upsert_player_stats_job(spark: SparkSession, base: str) -> DataFrame:
-    return C.current_stats(TB.player_stats(spark, base)).select(*STATS_COLUMNS)
+def upsert_player_stats_job(spark: SparkSession, base: str,
+                            target: str | None = None) -> DataFrame:
+    """Write the current stats table (latest load per name and season) and return it.
+
+    The table is rebuilt from all loads and overwrites ``target``, so rerunning
+    over the same loads writes the same rows.
+    """
+    target = target or scratch_path(spark, "current-stats")
+    current = C.current_stats(TB.player_stats(spark, base)).select(*STATS_COLUMNS)
+    current.write.mode("overwrite").parquet(target)
+    return spark.read.schema(current.schema).parquet(target)
 
 
 def stored_table_scan_job(spark: SparkSession, base: str) -> DataFrame:
