@@ -102,7 +102,23 @@ def _cell_rows(elements: DataFrame, row_ok, mode: str, empty_rows: bool) -> Data
     ).where(F.col("ok"))
     if not empty_rows:
         rows = rows.where(F.size("cells") > 0)
-    return _number_rows(rows).select("page_id", "row_idx", "cells", "reason")
+    return rows.select("page_id", "tr", "cells", "reason")
+
+
+def _page_row_arrays(rows: DataFrame) -> DataFrame:
+    """page_id, rows: every row of a page as (tr, cells, reason) structs in page order.
+
+    A page holds a bounded number of rows, so one array per page is small;
+    numbering and pairing rows then need no window and no further shuffle.
+    """
+    return rows.groupBy("page_id").agg(
+        F.array_sort(F.collect_list(F.struct("tr", "cells", "reason"))).alias("rows"))
+
+
+def _explode_rows(pages: DataFrame) -> DataFrame:
+    return pages.select("page_id", F.posexplode("rows").alias("row_idx", "r")).select(
+        "page_id", F.col("row_idx").cast("int"), F.col("r.cells").alias("cells"),
+        F.col("r.reason").alias("reason"))
 
 
 def _stats_row(cls) -> Column:
@@ -114,7 +130,7 @@ def stats_rows(elements: DataFrame) -> DataFrame:
 
     Columns: page_id, row_idx, cells, reason (NULL or ``span_without_link``).
     """
-    return _cell_rows(elements, _stats_row, "link", empty_rows=True)
+    return _explode_rows(_page_row_arrays(_cell_rows(elements, _stats_row, "link", empty_rows=True)))
 
 
 def injury_rows(elements: DataFrame) -> DataFrame:
@@ -122,7 +138,8 @@ def injury_rows(elements: DataFrame) -> DataFrame:
 
     Columns: page_id, row_idx, cells, reason (NULL or ``no_visible_span``).
     """
-    return _cell_rows(elements, lambda cls: F.lit(True), "visible", empty_rows=False)
+    return _explode_rows(_page_row_arrays(
+        _cell_rows(elements, lambda cls: F.lit(True), "visible", empty_rows=False)))
 
 
 def salary_rows(elements: DataFrame) -> DataFrame:
@@ -143,6 +160,33 @@ def salary_rows(elements: DataFrame) -> DataFrame:
     )
 
 
+def stats_page_arrays(elements: DataFrame) -> DataFrame:
+    """page_id and the page's stats rows as one ordered array (see ``stats_rows``)."""
+    return _page_row_arrays(_cell_rows(elements, _stats_row, "link", empty_rows=True))
+
+
+def stitch_page_arrays(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pair row i with row i + n/2 within each page's row array.
+
+    Returns (stitched rows: page_id, row_idx, cells; odd pages: page_id, n;
+    raw rows: page_id, row_idx, cells, reason). Pairing is ``zip_with`` over
+    the two halves of the array, so it needs no join and no shuffle.
+    """
+    n = F.size("rows")
+    h = (n / 2).cast("int")
+    even = pages.where(n % 2 == 0)
+    pairs = even.select("page_id", F.zip_with(
+        F.slice("rows", 1, h), F.slice("rows", h + 1, h),
+        lambda a, b: F.struct(F.concat(a["cells"], b["cells"]).alias("cells"),
+                              (a["reason"].isNull() & b["reason"].isNull()).alias("ok")),
+    ).alias("pairs"))
+    stitched = (pairs.select("page_id", F.posexplode("pairs").alias("row_idx", "p"))
+                .where(F.col("p.ok"))
+                .select("page_id", F.col("row_idx").cast("int"), F.col("p.cells").alias("cells")))
+    odd = pages.where(n % 2 == 1).select("page_id", n.alias("n"))
+    return stitched, odd, _explode_rows(pages)
+
+
 def stitch_split_table(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pair row i with row i + n/2 on pages that list all names, then all numbers.
 

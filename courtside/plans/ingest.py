@@ -98,13 +98,21 @@ def _link_pages(crawl: DataFrame, links: DataFrame, key: list[str]) -> tuple[Dat
     return linked, bodies.where("complete").select("page_id", "html")
 
 
-def _parsed(bodies: DataFrame, tags: list[str]) -> DataFrame:
-    """Element table of the chosen pages, kept for the header and row passes.
+def _kept(df: DataFrame) -> DataFrame:
+    """Persist (memory, spilling to disk) and fill the copy at once.
 
-    Both passes read it, so it is persisted (memory, spilling to disk) rather
-    than parsed twice; a lost block is rebuilt from its lineage.
+    Filling it before any reader starts matters: branches of one plan run
+    concurrently and would otherwise each compute the same partitions. A lost
+    block is rebuilt from its lineage.
     """
-    return scan_elements(bodies, tags, ancestors=False).persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
+def _parsed(bodies: DataFrame, tags: list[str]) -> DataFrame:
+    """Element table of the chosen pages, parsed once for the header and row passes."""
+    return _kept(scan_elements(bodies, tags, ancestors=False))
 
 
 def _page_rejects(linked: DataFrame) -> DataFrame:
@@ -153,8 +161,7 @@ def stats_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     headers = PT.table_headers(elements).withColumn(
         "dup", F.size(F.array_distinct("header")) != F.size("header")
     )
-    raw_rows = PT.stats_rows(elements)
-    stitched, odd = PT.stitch_split_table(raw_rows)
+    stitched, odd, raw_rows = PT.stitch_page_arrays(PT.stats_page_arrays(elements))
     page_state = headers.join(odd.select("page_id", F.lit(True).alias("odd")), "page_id", "left")
     page_reason = (F.when(F.col("odd").isNotNull(), F.lit("odd_rows"))
                    .when(F.col("dup"), F.lit("duplicate_header")))
@@ -177,7 +184,7 @@ def stats_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest:
     """Stats season pages -> typed player stat lines tagged with their season label."""
-    candidates = L.stats_season_candidates(crawl, template).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = _kept(L.stats_season_candidates(crawl, template))
     links = L.kept(candidates)
     linked, bodies = _link_pages(crawl, links, ["url"])
     elements = _parsed(bodies, PT.ROW_TAGS)
@@ -232,8 +239,7 @@ def salary_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_salaries(crawl: DataFrame, min_year: int = 2000) -> Ingest:
     """Salary season pages -> salary rows per player and season, values kept as text."""
-    candidates = L.salary_season_candidates(crawl, min_year).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    candidates = _kept(L.salary_season_candidates(crawl, min_year))
     links = L.kept(candidates)
     linked, bodies = _link_pages(crawl, links, ["url"])
     elements = _parsed(bodies, ["tr", "td", "th"])
@@ -295,7 +301,7 @@ def injury_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_injuries(crawl: DataFrame) -> Ingest:
     """Injury type pages -> injury records; repeated header rows are dropped."""
-    links = L.injury_links(crawl).persist(StorageLevel.MEMORY_AND_DISK)
+    links = _kept(L.injury_links(crawl))
     linked, bodies = _link_pages(crawl, links, ["url", "flag"])
     elements = _parsed(bodies, ["tr", "td", "th", "span"])
     accepted, page_rejects = injury_page_rows(elements)

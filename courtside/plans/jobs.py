@@ -58,7 +58,7 @@ def _with_url(meta: DataFrame, df: DataFrame) -> DataFrame:
 def stitch_split_table_job(spark: SparkSession, base: str) -> DataFrame:
     crawl = TB.crawl_pages(spark, base)
     _, e = PT.page_elements(crawl, P.stats_season_page())
-    stitched, _ = PT.stitch_split_table(PT.stats_rows(e))
+    stitched, _, _ = PT.stitch_page_arrays(PT.stats_page_arrays(e))
     return stitched
 
 
