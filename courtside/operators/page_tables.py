@@ -6,7 +6,8 @@ Everything here is column work over the element table of ``html.scan_elements``:
    the links and spans inside it (first link text, first span text, first
    ``visible-xs`` span text);
 2. rows: one aggregate per (page, row) that sorts the cells by position;
-3. row numbers: a window per page over the page's rows only.
+3. pages: one aggregate per page that orders its rows into an array, from
+   which rows are numbered (and split tables paired) without a window.
 
 A page holds at most a few thousand rows, so every group is bounded by the
 size of one page. Map-side partial aggregation collapses the elements of a
@@ -47,11 +48,6 @@ def salary_headers(elements: DataFrame) -> DataFrame:
     return _texts_in_order(elements, (F.col("tag") == "td") & within("thead").isNotNull(), value)
 
 
-def _number_rows(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("page_id").orderBy("tr")
-    return rows.withColumn("row_idx", (F.row_number().over(w) - 1).cast("int"))
-
-
 def _cell_rows(elements: DataFrame, row_ok, mode: str, empty_rows: bool) -> DataFrame:
     """Rows of td cells with span handling.
 
@@ -155,9 +151,9 @@ def salary_rows(elements: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("cell")).alias("items")
     )
     values = F.filter(F.transform("items", lambda x: x["v"]), lambda v: v != "")
-    return _number_rows(rows.select("page_id", "tr", values.alias("cells"))).select(
-        "page_id", "row_idx", "cells"
-    )
+    rows = rows.select("page_id", "tr", values.alias("cells"),
+                       F.lit(None).cast("string").alias("reason"))
+    return _explode_rows(_page_row_arrays(rows)).select("page_id", "row_idx", "cells")
 
 
 def stats_page_arrays(elements: DataFrame) -> DataFrame:
