@@ -307,11 +307,6 @@ def inside(tag: str, class_name: str | None = None):
     return F.exists("anc", lambda a: (a["tag"] == tag) & F.array_contains(a["cls"], class_name))
 
 
-def nearest(tag: str):
-    """The nearest enclosing element with the tag, as an (idx, tag, cls) struct, or NULL."""
-    return F.try_element_at(F.filter("anc", lambda a: a["tag"] == tag), F.lit(-1))
-
-
 def attr(name: str):
     return F.col("attrs").getItem(name)
 

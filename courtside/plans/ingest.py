@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from courtside.columns import (
     INJURIES_COLUMNS,
-    REJECTS_SCHEMA,
     STATS_HEADER_NAMES,
     STATS_INT_COLUMNS,
     STATS_SCHEMA,
@@ -75,10 +74,6 @@ def _rejects(df: DataFrame, reason: Column | str, cells: Column | None = None,
     )
 
 
-def _empty_rejects(spark) -> DataFrame:
-    return spark.createDataFrame([], REJECTS_SCHEMA)
-
-
 def _link_pages(crawl: DataFrame, links: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
     """Attach to every distinct link its URL's latest usable fetch.
 

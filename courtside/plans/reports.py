@@ -23,7 +23,6 @@ from courtside.functions.text import (
     position_group,
     season_suffix,
     strip_team_suffix,
-    strip_ws,
     team_code,
 )
 from courtside.operators.current import current_salaries, current_stats, injury_records
@@ -386,11 +385,6 @@ def load_changes(stats: DataFrame) -> DataFrame:
     )
 
 
-def strip_flag(injuries: DataFrame) -> DataFrame:
-    """Injury rows with the injury type trimmed of white space."""
-    return injuries.withColumn("flag", strip_ws("flag"))
-
-
 # -- crawl health ---------------------------------------------------------------------
 
 
