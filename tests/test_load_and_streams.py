@@ -95,3 +95,20 @@ def test_stream_page_ingest_ignores_older_fetches(spark, tmp_path):
     assert out[SEASON].page_id == 100 and out[SEASON].rows == 0
     assert out["/s/2020"].rows == 1
     assert out["https://inj.z.test/i/ankle"].rows == 1
+
+
+def test_rejects_report_counts_by_site_and_reason(spark):
+    from courtside.plans import ingest as I
+
+    crawl = spark.createDataFrame(crawl_rows(), CRAWL_SCHEMA)
+    report = I.rejects_report(I.ingest_stats(crawl), I.ingest_salaries(crawl),
+                              I.ingest_injuries(crawl))
+    got = sorted((r.site, r.reason, r.items) for r in report.collect())
+    assert got == [
+        ("injuries", "no_page", 1),
+        ("injuries", "no_visible_span", 1),
+        ("salaries", "bad_link", 1),
+        ("salaries", "width_mismatch", 1),
+        ("stats", "bad_link", 1),
+        ("stats", "no_page", 1),
+    ]
