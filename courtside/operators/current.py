@@ -67,5 +67,11 @@ def injury_records(injuries: DataFrame) -> DataFrame:
     keyed = injuries.withColumn("injury_type", strip_ws("flag"))
     keys = ["player", "team", "injured_on", "injury_type"]
     latest = latest_load_rows(keyed, keys)
-    row = F.min(F.struct("returned", "days_missed", "flag", "loaded_at")).alias("__row")
+    # Of the latest load's rows of a record, the most complete one wins (fewest
+    # missing values), then the smallest values, so the choice is repeatable.
+    missing = F.col("returned").isNull().cast("int") + F.col("days_missed").isNull().cast("int")
+    order = F.struct(missing.alias("m"), F.coalesce("returned", F.lit("")).alias("r"),
+                     F.coalesce("days_missed", F.lit("")).alias("d"),
+                     F.coalesce("flag", F.lit("")).alias("f"))
+    row = F.min_by(F.struct("returned", "days_missed", "flag", "loaded_at"), order).alias("__row")
     return latest.groupBy(*keys).agg(row).select(*keys, "__row.*")

@@ -621,6 +621,26 @@ WHERE p.salary IS NOT NULL
 """
 
 
+PLAYER_INJURY_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, {_STRIP.replace("{c}", "flag")} AS injury_type FROM player_injuries
+), latest AS (
+  SELECT *, max(loaded_at) OVER (PARTITION BY player, team, injured_on, injury_type) AS m FROM r
+), rec AS (
+  SELECT player, team, injured_on, injury_type,
+         arg_min(CASE WHEN regexp_full_match(days_missed, '[0-9]{{1,18}}')
+                      THEN CAST(days_missed AS BIGINT) END,
+                 (CAST(returned IS NULL AS INTEGER) + CAST(days_missed IS NULL AS INTEGER),
+                  coalesce(returned, ''), coalesce(days_missed, ''), coalesce(flag, ''))) AS days
+  FROM latest WHERE loaded_at = m GROUP BY 1, 2, 3, 4
+)
+SELECT player, team, count(*) AS injuries, CAST(coalesce(sum(days), 0) AS BIGINT) AS days_missed,
+       min(CAST({_INJURY_DATE} AS DATE)) AS first_injury,
+       max(CAST({_INJURY_DATE} AS DATE)) AS last_injury
+FROM rec GROUP BY player, team
+"""
+
+
 def _portable_nan_tests(sql: str) -> str:
     """Rewrite isnan(x) as a text test: DuckDB's isnan misses NaNs stored with a
     non-canonical bit pattern, while their text form is always 'nan'."""
