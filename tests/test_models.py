@@ -120,3 +120,29 @@ def test_label_segments_uses_the_callers_map(spark):
     got = {r.name: r["Segment K-means PCA"] for r in
            label_segments(df, {4: "superhero", 0: "robin player"}).collect()}
     assert got == {"a": "robin player", "b": "superhero", "c": None}
+
+
+def test_season_assignment_matches_numpy(spark, data_root):
+    """Season profiles scaled, centred, projected and assigned by hand agree with the job."""
+    import os
+
+    from courtside.plans import segmentation as SEG
+    from courtside.sources import tables
+
+    stats = tables.player_stats(spark, os.path.join(data_root, "sf0.001"))
+    seg = SEG.segment_players(stats)
+    profiles = SEG.season_profiles(stats).collect()
+    got = {(r.player, r.flag): (r.Cluster, r.distance)
+           for r in SEG.season_segment_assign(stats, seg).collect()}
+    lo = np.array(seg.scaler.minima)
+    rng = np.array(seg.scaler.ranges())
+    centres = np.array(seg.kmeans.centres.points)
+    assert len(got) == len(profiles)
+    for p in profiles:
+        x = np.array([p[f] for f in seg.scaler.features], dtype=float)
+        scaled = np.where(rng == 0, 0.0, (x - lo) / np.where(rng == 0, 1.0, rng))
+        scores = seg.pca.axes[:seg.components] @ (scaled - seg.pca.means)
+        d = np.sqrt(((centres - scores) ** 2).sum(axis=1))
+        cluster, distance = got[(p.player, p.flag)]
+        assert cluster == int(np.argmin(d))
+        assert distance == pytest.approx(float(d.min()), abs=1e-9)
