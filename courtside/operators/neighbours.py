@@ -8,7 +8,9 @@ candidate is at most ``r * width`` away, no row outside those cells can be
 nearer, so its answer is exact. Rows not yet exact search a wider ring next
 round, sized from their current k-th distance. Each round is an equi-join on
 cell keys plus a ``rank() <= k`` window, so the work per row follows the
-density around it, never the table size.
+density around it, never the table size. Rows with identical features are
+one candidate carrying their k + 1 smallest keys, so a crowd of identical
+profiles costs each query at most k + 1 pairs, not one per member.
 """
 
 from __future__ import annotations
@@ -54,6 +56,16 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int = 5,
     width = max(width, max(spans) / max(n, 1), 1e-9)
     extent = max(int(math.ceil(s / width)) for s in spans) + 1
     grid = saved(points.select("*", *_cells(axes, width)))
+    # Candidates: one row per distinct feature vector, carrying the k + 1
+    # smallest keys that share it. A query needs at most k of them (plus
+    # itself), so a crowd of identical profiles never multiplies the pairs.
+    # The names are picked with a rank() <= k + 1 window, limited per task.
+    same = Window.partitionBy(*features).orderBy("__k")
+    reps = saved(
+        grid.withColumn("__pos", F.rank().over(same)).where(F.col("__pos") <= k + 1)
+        .groupBy(*features, *[f"__c{a}" for a in range(axes)])
+        .agg(F.array_sort(F.collect_list("__k")).alias("__names"))
+    )
     targets = grid.select("__k", *features, *[f"__c{a}" for a in range(axes)],
                           F.lit(1).alias("__ring"))
     found = None
@@ -67,10 +79,12 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int = 5,
             F.col("__k").alias("__q"), "__ring",
             *[F.col(f).alias(f"__q_{f}") for f in features],
             *[(F.col(f"__c{a}") + F.col(f"__d{a}")).alias(f"__c{a}") for a in range(axes)])
-        pairs = probes.join(grid.select("__k", *features, *[f"__c{a}" for a in range(axes)]),
-                            [f"__c{a}" for a in range(axes)]).where(F.col("__k") != F.col("__q"))
         dist = F.sqrt(sum((F.col(f"__q_{f}") - F.col(f)) ** 2 for f in features))
-        pairs = pairs.select("__q", "__ring", F.col("__k").alias("neighbor"), dist.alias("distance"))
+        near = probes.join(reps, [f"__c{a}" for a in range(axes)]).select(
+            "__q", "__ring", dist.alias("distance"), "__names")
+        pairs = near.select("__q", "__ring", "distance",
+                            F.explode("__names").alias("neighbor")).where(
+            F.col("neighbor") != F.col("__q"))
         w = Window.partitionBy("__q").orderBy("distance", "neighbor")
         top = saved(pairs.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k))
         status = top.groupBy("__q", "__ring").agg(

@@ -146,3 +146,23 @@ def test_season_assignment_matches_numpy(spark, data_root):
         cluster, distance = got[(p.player, p.flag)]
         assert cluster == int(np.argmin(d))
         assert distance == pytest.approx(float(d.min()), abs=1e-9)
+
+
+def test_nearest_neighbours_with_a_crowd_of_identical_rows(spark):
+    from courtside.operators.neighbours import nearest_neighbours
+
+    rng = np.random.default_rng(3)
+    rows = [(f"same{i:02d}", 1.0, 1.0, 1.0, 1.0) for i in range(25)]
+    rows += [(f"r{i:02d}", *map(float, rng.normal(size=4))) for i in range(40)]
+    df = spark.createDataFrame(rows, "name string, a double, b double, c double, d double")
+    got = {}
+    for r in nearest_neighbours(df, FEATS, k=3).collect():
+        got.setdefault(r.name, []).append((r.rank, r.neighbor, r.distance))
+    names = [r[0] for r in rows]
+    x = np.array([r[1:] for r in rows])
+    for i, name in enumerate(names):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        order = sorted((d[j], names[j]) for j in range(len(names)) if j != i)[:3]
+        mine = sorted(got[name])
+        assert [m[1] for m in mine] == [o[1] for o in order]
+        assert np.allclose([m[2] for m in mine], [o[0] for o in order])
