@@ -34,39 +34,46 @@ def stems(text: str | None, size: int) -> Counter:
 
 
 class BlockMaxIndex:
-    """Inverted index of examples with the largest weight per term and block of examples."""
+    """Inverted index of examples: per term their weights in blocks, and the largest weight of each block."""
 
     def __init__(self, ids: list[int], labels: list[int], vectors: list[dict[int, float]], terms: int):
+        # Examples with the same strongest term share blocks, which keeps most bounds low.
         order = sorted(range(len(ids)), key=lambda i: (max(vectors[i], key=vectors[i].get, default=-1), ids[i]))
-        self.ids, self.labels = np.array([ids[i] for i in order]), np.array([labels[i] for i in order], dtype=float)
-        self.blocks = -(-len(ids) // BLOCK)
-        self.most = np.zeros((terms, self.blocks))
-        self.postings: dict[tuple[int, int], list] = {}
+        blocks = -(-len(ids) // BLOCK)
+        self.ids, self.labels = np.zeros((blocks, BLOCK), dtype=np.int64), np.zeros((blocks, BLOCK))
+        self.weights = np.zeros((terms, blocks, BLOCK), dtype=np.float32)
         for place, i in enumerate(order):
-            block = place // BLOCK
+            at = divmod(place, BLOCK)
+            self.ids[at], self.labels[at] = ids[i], labels[i]
             for term, weight in vectors[i].items():
-                self.most[term, block] = max(self.most[term, block], weight)
-                self.postings.setdefault((term, block), []).append((place % BLOCK, weight))
-        self.postings = {k: (np.array([p for p, _ in v]), np.array([w for _, w in v])) for k, v in self.postings.items()}
+                self.weights[term, *at] = weight
+        self.most = self.weights.max(axis=2, initial=0)
 
     def nearest(self, vector: dict[int, float], k: int, leave_out: int | None = None) -> list[tuple[float, int, float]]:
-        """The k examples of largest positive cosine: (cosine, id, label); ties go to smaller ids."""
-        if not vector or not self.blocks:
+        """The k examples of largest positive cosine: (cosine, id, label); ties go to smaller ids.
+
+        The blocks of largest bounds are weighed first. After that, only blocks
+        whose bound reaches the k-th best so far can change the result.
+        """
+        if not vector or not self.ids.size:
             return []
-        terms, weights = list(vector), np.array(list(vector.values()))
+        terms, weights = np.array(list(vector)), np.array(list(vector.values()))
         bounds = weights @ self.most[terms]
-        best: list[tuple[float, int, float]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in vector.items():
-                if found := self.postings.get((term, block)):
-                    scores[found[0]] += weight * found[1]
-            hits = np.flatnonzero(scores > 0) + block * BLOCK
-            near = zip(np.round(scores[hits - block * BLOCK], 12).tolist(), self.ids[hits].tolist(), self.labels[hits].tolist())
-            best = sorted([*best, *(n for n in near if n[1] != leave_out)], key=lambda n: (-n[0], n[1]))[:k]
-        return best
+        first = np.argsort(-bounds, kind="stable")[:4]
+
+        def weigh(blocks: np.ndarray) -> tuple[np.ndarray, ...]:
+            scores = np.tensordot(weights, self.weights[terms[:, None], blocks], 1).ravel().round(7)
+            hits = np.flatnonzero((scores > 0) & (self.ids[blocks].ravel() != leave_out))
+            return scores[hits], self.ids[blocks].ravel()[hits], self.labels[blocks].ravel()[hits]
+
+        found = weigh(first)
+        least = -np.partition(-found[0], k - 1)[k - 1] if len(found[0]) >= k else 0
+        more = np.flatnonzero((bounds >= least - 1e-6) & (bounds > 0))
+        more = more[~np.isin(more, first)]
+        if len(more):
+            found = tuple(map(np.concatenate, zip(found, weigh(more))))
+        best = np.lexsort((found[1], -found[0]))[:k]
+        return list(zip(*(x[best].tolist() for x in found)))
 
 
 def unit(counts: dict[int, int], idf: np.ndarray) -> dict[int, float]:
@@ -93,8 +100,8 @@ def monotone(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tupl
     return np.array([x for x, _ in ends] or [0.0]), np.array([y for _, y in ends] or [0.0])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 4000, max_terms: int = 2048,
-                    k: int = 15, least_z: float = 2.5, stem_bytes: int = 4) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000, max_terms: int = 2048,
+                    k: int = 15, least_z: float = 3.0, stem_bytes: int = 5) -> DataFrame:
     """Score from 0 to 1 per row of (doc_id, text), with the nearest labelled examples as evidence.
 
     `labels` holds (doc_id, toxic) of the rows to learn from; up to
