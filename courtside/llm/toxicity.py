@@ -101,13 +101,13 @@ def monotone(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tupl
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000, max_terms: int = 2048,
-                    k: int = 15, least_z: float = 3.0, stem_bytes: int = 5) -> DataFrame:
+                    k: int = 15, least_z: float = 3.0, least_odds: float = 4.0, stem_bytes: int = 5) -> DataFrame:
     """Score from 0 to 1 per row of (doc_id, text), with the nearest labelled examples as evidence.
 
     `labels` holds (doc_id, toxic) of the rows to learn from; up to
     `max_examples` of each label are used, chosen by a hash of their id. Terms
-    are the `max_terms` stems whose log odds between the labels lie over
-    `least_z` standard errors from none. Neither ids nor other columns enter a score.
+    are the `max_terms` stems that are at least `least_odds` times as common in
+    toxic examples, with log odds over `least_z` standard errors from none. Neither ids nor other columns enter a score.
 
     Null and empty texts, and those without a chosen term, score as the
     examples without one do. Without labels every score is 0. Labels other than
@@ -136,7 +136,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000
     chosen = (texts.join(F.broadcast(sample), "doc_id").select("text", "toxic")
               .mapInPandas(spell, "stem binary, clean long, toxic long")
               .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .where((odds > 0) & (z > least_z)).orderBy(F.desc(z), "stem").limit(max_terms).select("stem").collect())
+              .where((odds >= math.log(least_odds)) & (z > least_z)).orderBy(F.desc(z), "stem").limit(max_terms).select("stem").collect())
     terms = {bytes(r.stem): i for i, r in enumerate(chosen)}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
