@@ -31,7 +31,7 @@ def lines_of(text: Column) -> Column:
 def line_key(line: Column, min_chars: int) -> Column:
     """128-bit hash of a line without outer white space and ASCII case; null for short lines."""
     bare = F.btrim(line, F.lit(WHITE))
-    return F.when(F.char_length(bare) >= min_chars, F.md5(ascii_lower(bare).cast("binary")))
+    return F.when(F.char_length(bare) >= min_chars, F.base64(F.unhex(F.md5(ascii_lower(bare).cast("binary")))))
 
 
 @dataclass
