@@ -339,16 +339,11 @@ def _seed(points: DataFrame, columns: list[str], specs: dict[int, tuple[int, int
 
 
 def _lloyd(points: DataFrame, columns: list[str], centres: dict[int, np.ndarray],
-           groups: dict[int, int], max_iter: int = 300, tol: float = 1e-12,
-           prune_after: int = 5, prune_ratio: float = 1.03,
-           direct_rows: int = 200_000):
+           max_iter: int = 1000, tol: float = 1e-12):
     """Lloyd steps for all models until no centre moves; returns centres, costs and sizes.
 
-    Models of the same group (the same k) compete: after ``prune_after``
-    steps a model whose cost is above ``prune_ratio`` times the group's best
-    is dropped, as Lloyd steps never raise a cost and only the best of a group
-    is reported. Partial sums are added by a Spark aggregate, or on the driver
-    when tasks x clusters is at most ``direct_rows`` rows.
+    Every model runs until it is a fixed point; one that isn't after
+    ``max_iter`` steps is an error. Partial sums are added by a Spark aggregate.
     """
     schema = T.StructType([T.StructField("model", T.IntegerType()),
                            T.StructField("cluster", T.IntegerType()),
@@ -356,12 +351,10 @@ def _lloyd(points: DataFrame, columns: list[str], centres: dict[int, np.ndarray]
                            T.StructField("cost", T.DoubleType()),
                            T.StructField("sums", T.ArrayType(T.DoubleType()))])
     d = len(columns)
-    tasks = points.rdd.getNumPartitions()
     active = set(centres)
-    dropped: set[int] = set()
     costs: dict[int, float] = {}
     sizes: dict[int, np.ndarray] = {}
-    for step in range(max_iter + 1):
+    for _ in range(max_iter + 1):
         if not active:
             break
         current = {m: centres[m] for m in active}
@@ -371,21 +364,16 @@ def _lloyd(points: DataFrame, columns: list[str], centres: dict[int, np.ndarray]
 
         partials = points.mapInArrow(run, schema)
         per_model: dict[int, list] = {}
-        if tasks * sum(len(c) for c in current.values()) <= direct_rows:
-            for r in partials.collect():
-                per_model.setdefault(r["model"], []).append(
-                    (r["cluster"], r["n"], r["cost"], r["sums"]))
-        else:
-            summed = (partials
-                      .select("model", "cluster", "n", "cost",
-                              *[F.col("sums")[j].alias(f"s{j}") for j in range(d)])
-                      .groupBy("model", "cluster")
-                      .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-                           *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
-                      .collect())
-            for r in summed:
-                per_model.setdefault(r["model"], []).append(
-                    (r["cluster"], r["n"], r["cost"], [r[f"s{j}"] for j in range(d)]))
+        summed = (partials
+                  .select("model", "cluster", "n", "cost",
+                          *[F.col("sums")[j].alias(f"s{j}") for j in range(d)])
+                  .groupBy("model", "cluster")
+                  .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+                       *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
+                  .collect())
+        for r in summed:
+            per_model.setdefault(r["model"], []).append(
+                (r["cluster"], r["n"], r["cost"], [r[f"s{j}"] for j in range(d)]))
         still = set()
         for m in active:
             old = centres[m]
@@ -404,25 +392,15 @@ def _lloyd(points: DataFrame, columns: list[str], centres: dict[int, np.ndarray]
             if np.max(np.abs(new - old)) > tol:
                 still.add(m)
             centres[m] = new
-        if step >= prune_after:
-            best: dict[int, float] = {}
-            for m in costs:
-                if m not in dropped:
-                    g = groups[m]
-                    best[g] = min(best.get(g, float("inf")), costs[m])
-            for m in list(still):
-                if costs[m] > prune_ratio * best[groups[m]]:
-                    still.discard(m)
-                    dropped.add(m)
         active = still
-    for m in dropped:
-        centres.pop(m, None)
+    if active:
+        raise RuntimeError(f"{len(active)} k-means fits still move after {max_iter} steps")
     return centres, costs, sizes
 
 
 def sweep(df: DataFrame, specs: dict[int, tuple[int, int]],
           columns: Sequence[str] = SCORE_COLUMNS, key: str | None = "name",
-          max_iter: int = 300) -> dict[int, KMeansFit]:
+          max_iter: int = 1000) -> dict[int, KMeansFit]:
     """Fit every model {id: (k, seed)} on the rows of ``df``; returns a fit per model.
 
     ``df`` should be saved (checkpointed or cached) by the caller: every step
@@ -439,8 +417,7 @@ def sweep(df: DataFrame, specs: dict[int, tuple[int, int]],
     points = saved(points.repartition(slices))
     specs = dict(specs)
     seeded = _seed(points, columns, specs)
-    groups = {m: specs[m][0] for m in seeded}
-    centres, costs, sizes = _lloyd(points, columns, dict(seeded), groups, max_iter)
+    centres, costs, sizes = _lloyd(points, columns, dict(seeded), max_iter)
     fits = {}
     for m, c in centres.items():
         keep = [i for i in range(len(c)) if sizes[m][i] > 0]

@@ -154,7 +154,7 @@ def stats_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     cell count that differs from the header's.
     """
     headers = PT.table_headers(elements).withColumn(
-        "dup", F.size(F.array_distinct("header")) != F.size("header")
+        "dup", F.size(F.array_distinct(F.transform("header", stored_stats_name))) != F.size("header")
     )
     stitched, odd, raw_rows = PT.stitch_page_arrays(PT.stats_page_arrays(elements))
     page_state = headers.join(odd.select("page_id", F.lit(True).alias("odd")), "page_id", "left")
@@ -274,11 +274,13 @@ def injury_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted injury rows (page_id, row_idx and the named columns) and rejects.
 
     Rows with a span cell but no ``visible-xs`` span, or a cell count other
-    than the header's, are rejected; repeated header rows (player exactly
+    than the header's, are rejected, and a page with two columns of one name is
+    rejected whole; repeated header rows (player exactly
     'PLAYER') and rows without a player are dropped.
     """
     headers = PT.table_headers(elements)
-    rows = PT.injury_rows(elements).join(headers, "page_id")
+    repeated = F.size(F.array_distinct(F.transform("header", injury_column_name))) != F.size("header")
+    rows = PT.injury_rows(elements).join(headers.where(~repeated), "page_id")
     width_ok = F.size("cells") == F.size("header")
     named = F.map_from_arrays(F.transform("header", injury_column_name), F.col("cells"))
     typed = rows.where(F.col("reason").isNull() & width_ok).select(
@@ -290,6 +292,9 @@ def injury_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
         rows.where(F.col("reason").isNotNull()).select("page_id", "row_idx", "reason", "cells")
         .unionByName(rows.where(F.col("reason").isNull() & ~width_ok).select(
             "page_id", "row_idx", F.lit("width_mismatch").alias("reason"), "cells"))
+        .unionByName(headers.where(repeated).select(
+            "page_id", F.lit(None).cast("int").alias("row_idx"), F.lit("duplicate_header").alias("reason"),
+            F.array().cast("array<string>").alias("cells")))
     )
     return accepted, rejects
 

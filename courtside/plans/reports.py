@@ -365,7 +365,8 @@ def load_changes(stats: DataFrame) -> DataFrame:
         F.max(F.when(F.col("__n") == 2, F.col("loaded_at"))).alias("previous"),
     ).where(F.col("previous").isNotNull())
     values = [c for c in STATS_COLUMNS if c != "loaded_at"]
-    rows = stats.join(pick, "flag").where(
+    # One row per season label.
+    rows = stats.join(F.broadcast(pick), "flag").where(
         (F.col("loaded_at") == F.col("latest")) | (F.col("loaded_at") == F.col("previous"))
     )
     bits = rows.groupBy(*values, "latest", "previous").agg(

@@ -159,7 +159,7 @@ def export_by_season(df: DataFrame, path: str, column: str = "flag") -> None:
 
     Each label gets its own folder, so a filter on the label reads only its part.
     """
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -80,7 +80,7 @@ def stream_salary_trend(spark: SparkSession, base: str, root: str) -> DataFrame:
     out = os.path.join(root, "result")
     rows = table_stream(spark, base, "player_salaries").where(F.col("flag").isNotNull())
     state = rows.select("flag", parse_money("salary").alias("amount")).groupBy("flag").agg(
-        F.sum("amount").alias("total"), F.count("amount").alias("salaries"))
+        F.sum(F.col("amount").cast("decimal(38,0)")).alias("total"), F.count("amount").alias("salaries"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.select(

@@ -8,7 +8,7 @@ from courtside.columns import CRAWL_SCHEMA
 from courtside.operators import links as L
 from courtside.operators import page_tables as PT
 from courtside.operators import pages as P
-from courtside.operators.html import page_elements
+from courtside.operators.html import page_elements, scan_elements
 from courtside.plans import ingest as I
 
 T0 = dt.datetime(2022, 3, 29, 6, 0, tzinfo=dt.timezone.utc)
@@ -174,3 +174,13 @@ def test_salary_headers_blank_becomes_rank(spark):
     meta, e = PT.page_elements(c, None, ["td"])
     assert [r.header for r in PT.salary_headers(e).collect()] == [
         ["Rank", "Player", "2020/21", "Adjusted", "Extra"]]
+
+
+def test_injury_page_with_a_repeated_header_is_rejected_whole(spark):
+    """A made-up page with two TEAM columns doesn't stop the load of others."""
+    page = ("<table><tr><th>PLAYER</th><th>TEAM</th><th>{}</th></tr>"
+            "<tr><td><span class='visible-xs'>K. Vor</span></td><td>KDW</td><td>x</td></tr></table>")
+    pages = spark.createDataFrame([(1, page.format("TEAM")), (2, page.format("RETURNED"))], "page_id long, html string")
+    accepted, rejects = I.injury_page_rows(scan_elements(pages, ["tr", "td", "th", "span"]))
+    assert [r.page_id for r in accepted.collect()] == [2]
+    assert [(r.page_id, r.reason) for r in rejects.collect()] == [(1, "duplicate_header")]
