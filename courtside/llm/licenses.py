@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.common import stored
+
 # Common one-line notices.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -60,7 +62,8 @@ def file_licenses(files: DataFrame, notices: dict[str, str] | None = None, least
 
     rows = files.select("path", F.filter(
         F.split(F.coalesce("text", F.lit("")), "\n", -1), lambda line: line.rlike(telling)).alias("lines"))
-    rows = rows.withColumn("words", F.transform("lines", words_of))
+    # Texts are read once; what follows needs only the few telling lines.
+    rows = stored(rows.select("path", F.transform("lines", words_of).alias("words")), "telling-lines")
     total, *held = rows.agg(F.count("*"), *[F.count_if(F.array_contains(F.flatten("words"), t)) for t in terms]).first()
     idf = {t: F.log(F.lit((1.0 + total) / (1.0 + n))) + 1 for t, n in zip(terms, held)}
     rarest = F.log(F.lit(1.0 + total)) + 1
