@@ -42,6 +42,11 @@ class Phrases:
         self.owners = [sorted(owners[w]) for w in self.windows]
         self.shortest = min(map(len, self.windows), default=0)
 
+    def numbers(self, text: str | None) -> np.ndarray:
+        """The words of a text as numbers, 0 for those that no item has."""
+        number = self.words.get
+        return np.array([number(w, 0) for w in words_of(text)], dtype=np.int32)
+
 
 class FMIndex:
     """FM-index of stretches of word numbers from 1 to `top`, each stretch ended by a separator 0."""
@@ -104,10 +109,9 @@ class FMIndex:
         return self.positions[self.place[rows]] + walked
 
 
-def find_phrases(texts: list[list[bytes]], phrases: Phrases) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Occurrences in a shard of texts: arrays (document, first word, end, phrase)."""
-    number = phrases.words.get
-    ids = np.array([number(w, 0) for words in texts for w in (*words, b"")], dtype=np.int64)
+def find_phrases(texts: list[np.ndarray], phrases: Phrases) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Occurrences in a shard of numbered texts: arrays (document, first word, end, phrase)."""
+    ids = np.concatenate([part for words in texts for part in (words, np.zeros(1, dtype=np.int32))])
     starts = np.cumsum([0, *(len(words) + 1 for words in texts)])
     known = np.r_[0, (ids > 0).astype(np.int8), 0]
     begin, end = np.flatnonzero(np.diff(known) == 1), np.flatnonzero(np.diff(known) == -1)
@@ -117,7 +121,7 @@ def find_phrases(texts: list[list[bytes]], phrases: Phrases) -> Iterator[tuple[n
         return
     sizes = end - begin + 1  # with a separator after each stretch
     where = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    symbols = ids[np.minimum(where, len(ids) - 1)]
+    symbols = ids[np.minimum(where, len(ids) - 1)].astype(np.int64)
     symbols[np.cumsum(sizes) - 1] = 0
     index = FMIndex(symbols, len(phrases.words))
     lengths = np.array([len(w) for w in phrases.windows])
@@ -166,20 +170,23 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, shar
     def search(phrases):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in batches:
-                texts = [words_of(t) for t in rows["text"]]
                 spans = [[(s["first"], s["end"]) for s in x] for x in rows["spans"]]
                 items = [set(x) for x in rows["items"]]
+                n_words: list[int] = []
+                shard: list[np.ndarray] = []
                 first = size = 0
-                for i, words in enumerate(texts):
-                    size += len(words)
-                    if size >= shard_words or i == len(texts) - 1:
-                        for doc, start, end, which in find_phrases(texts[first:i + 1], phrases.value):
+                for i, text in enumerate(rows["text"]):
+                    shard.append(phrases.value.numbers(text))
+                    n_words.append(len(shard[-1]))
+                    size += n_words[-1]
+                    if size >= shard_words or i == len(rows) - 1:
+                        for doc, start, end, which in find_phrases(shard, phrases.value):
                             for d, s, e, w in zip(doc.tolist(), start.tolist(), end.tolist(), which.tolist()):
                                 spans[first + d].append((s, e))
                                 items[first + d].update(phrases.value.owners[w])
-                        first, size = i + 1, 0
+                        first, size, shard = i + 1, 0, []
                 yield rows.assign(
-                    n_words=[len(t) for t in texts], items=[sorted(x) for x in items],
+                    n_words=n_words, items=[sorted(x) for x in items],
                     spans=[[{"first": s, "end": e} for s, e in merge_spans(x)] for x in spans])
         return run
 
