@@ -254,9 +254,9 @@ def ingest_salaries(crawl: DataFrame, min_year: int = 2000) -> Ingest:
                   {"elements": elements, "links": candidates})
 
 
-def append_if_nonempty_plan(ingest: Ingest, links: DataFrame) -> DataFrame:
-    """Per salary season link: accepted rows of its page and whether they would be written."""
-    counts = ingest.rows.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
+def rows_per_link(written: DataFrame, links: DataFrame) -> DataFrame:
+    """Per season link: how many of the written rows are from its page, and whether there are any."""
+    counts = written.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     per_link = links.select("url", "flag").join(counts, "url", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return per_link.select("url", "flag", n.alias("rows_appended"), (n > 0).alias("written"))

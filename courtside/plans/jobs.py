@@ -132,16 +132,38 @@ def header_variants_job(spark: SparkSession, base: str) -> DataFrame:
 # -- ingest ----------------------------------------------------------------------------
 
 
-def ingest_stats_job(spark: SparkSession, base: str) -> DataFrame:
-    return I.ingest_stats(TB.crawl_pages(spark, base)).rows
+def store_ingest(spark: SparkSession, ingest: I.Ingest, store_root: str | None = None,
+                 overwrite: bool = False) -> DataFrame:
+    """Store the rows and rejects of an ingest as one run, and return the rows as stored.
+
+    They are added to the tables ``<site>_lines`` (each row with its page and
+    place there) and ``<site>_rejects``, or replace them with ``overwrite``.
+    Without rows, no table is created.
+    """
+    store = ST.ParquetStore(spark, store_root or scratch_path(spark, "store"))
+    run_id = f"run-{uuid.uuid4().hex}"
+    for table, rows in (("lines", ingest.rows), ("rejects", ingest.rejects)):
+        if overwrite:
+            store.overwrite(f"{ingest.site}_{table}", rows, run_id)
+        else:
+            store.append(f"{ingest.site}_{table}", rows, run_id, rows.schema)
+    ingest.release()
+    return store.read_run(f"{ingest.site}_lines", run_id, ingest.rows.schema)
+
+
+def ingest_stats_job(spark: SparkSession, base: str, store_root: str | None = None,
+                     overwrite: bool = False) -> DataFrame:
+    return store_ingest(spark, I.ingest_stats(TB.crawl_pages(spark, base)), store_root, overwrite)
 
 
-def ingest_salaries_job(spark: SparkSession, base: str) -> DataFrame:
-    return I.ingest_salaries(TB.crawl_pages(spark, base)).rows
+def ingest_salaries_job(spark: SparkSession, base: str, store_root: str | None = None,
+                        overwrite: bool = False) -> DataFrame:
+    return store_ingest(spark, I.ingest_salaries(TB.crawl_pages(spark, base)), store_root, overwrite)
 
 
-def ingest_injuries_job(spark: SparkSession, base: str) -> DataFrame:
-    return I.ingest_injuries(TB.crawl_pages(spark, base)).rows
+def ingest_injuries_job(spark: SparkSession, base: str, store_root: str | None = None,
+                        overwrite: bool = False) -> DataFrame:
+    return store_ingest(spark, I.ingest_injuries(TB.crawl_pages(spark, base)), store_root, overwrite)
 
 
 def ingest_rejects_report_job(spark: SparkSession, base: str) -> DataFrame:
@@ -150,9 +172,11 @@ def ingest_rejects_report_job(spark: SparkSession, base: str) -> DataFrame:
                             I.ingest_injuries(crawl))
 
 
-def append_if_nonempty_job(spark: SparkSession, base: str) -> DataFrame:
+def append_if_nonempty_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Append the salary rows, and report per season link how many its page gave."""
     crawl = TB.crawl_pages(spark, base)
-    return I.append_if_nonempty_plan(I.ingest_salaries(crawl), L.salary_season_links(crawl))
+    written = store_ingest(spark, I.ingest_salaries(crawl), store_root)
+    return I.rows_per_link(written, L.salary_season_links(crawl))
 
 
 def load_all_sources(spark: SparkSession, crawl: DataFrame, store, run_time: dt.datetime,
@@ -161,7 +185,8 @@ def load_all_sources(spark: SparkSession, crawl: DataFrame, store, run_time: dt.
 
     Each table's rows of the run are written in one job; a commit marker per
     (run, table) lets a stopped run resume at the first table not yet
-    committed, and a repeated append of a run replaces that run's rows. The
+    committed, without parsing the pages of the others again, and a repeated
+    append of a run replaces that run's rows. Rejects are stored likewise. The
     first failure stops the run and is raised.
     """
     run_id = run_id or run_time.strftime("%Y%m%dT%H%M%S%f")
@@ -172,16 +197,15 @@ def load_all_sources(spark: SparkSession, crawl: DataFrame, store, run_time: dt.
     ]
     summary = []
     for table, site, ingest_fn, schema in plan:
-        ingest = ingest_fn(crawl)
-        rows = ingest.table_rows().withColumn("loaded_at", F.lit(run_time).cast("timestamp"))
-        rows = ST.align_to(rows, schema)
         if not store.committed(run_id, table):
-            if site != "salaries" or not rows.isEmpty():
-                store.append(table, rows, run_id, schema)
+            ingest = ingest_fn(crawl)
+            rows = ingest.table_rows().withColumn("loaded_at", F.lit(run_time).cast("timestamp"))
+            store.append(table, ST.align_to(rows, schema), run_id, schema)
+            store.append(f"{site}_rejects", ingest.rejects, run_id, ingest.rejects.schema)
+            ingest.release()
             store.mark_committed(run_id, table)
         appended = store.run_rows(table, run_id)
-        rejects = ingest.rejects.count()
-        ingest.release()
+        rejects = store.run_rows(f"{site}_rejects", run_id)
         summary.append((table, site, int(appended), int(rejects), "ok"))
     out_schema = T.StructType([
         T.StructField("table", T.StringType()), T.StructField("site", T.StringType()),

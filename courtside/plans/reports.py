@@ -257,8 +257,13 @@ def distinct_players_per_season_approx(stats: DataFrame, rsd: float = 0.01) -> D
 
 
 def sample_stat_lines(stats: DataFrame, p: float = 0.01, seed: int = 7) -> DataFrame:
-    """Reproducible Bernoulli sample: every stored row kept independently with probability p."""
-    return stats.sample(withReplacement=False, fraction=p, seed=seed)
+    """Reproducible Bernoulli sample: every stored row kept independently with probability p.
+
+    A row is chosen by its file and its place there, so the sample is the same
+    however Spark splits the files. ``stats`` must be read from Parquet files.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return stats.where(F.pmod(place, F.lit(1 << 53)) < int(p * (1 << 53)))
 
 
 def preview_table(df: DataFrame, n: int = 5, order: Sequence[str] | None = None) -> DataFrame:

@@ -68,7 +68,16 @@ class ParquetStore:
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
 
     def exists(self, table: str) -> bool:
-        return self._exists(self.path(table))
+        """Whether any run has written rows to the table."""
+        fs, jvm = self._fs()
+        return bool(fs.globStatus(jvm.org.apache.hadoop.fs.Path(self.path(table), f"{RUN_COLUMN}=*")))
+
+    def read_run(self, table: str, run_id: str, schema: T.StructType) -> DataFrame:
+        """The rows that one run wrote to a table; none if it wrote nothing."""
+        path = os.path.join(self.path(table), f"{RUN_COLUMN}={run_id}")
+        if not self._exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from courtside.columns import CRAWL_SCHEMA, INJURIES_SCHEMA, SALARIES_SCHEMA
+from courtside.columns import CRAWL_SCHEMA, INJURIES_SCHEMA, SALARIES_SCHEMA, STATS_SCHEMA
+from courtside.plans import jobs as J
 from courtside.plans import reports as R
 from courtside.plans.jobs import load_all_sources
-from courtside.sources.stored import ParquetStore
+from courtside.sources.stored import ParquetStore, align_to
 from courtside.streaming import incremental as S
 from tests.test_pages import (
     INJURY_INDEX,
@@ -112,3 +113,43 @@ def test_rejects_report_counts_by_site_and_reason(spark):
         ("stats", "bad_link", 1),
         ("stats", "no_page", 1),
     ]
+
+
+def test_ingests_store_rows_and_rejects(spark, tmp_path):
+    crawl = [r for r in crawl_rows() if r[2] != "/s/2020"]
+    spark.createDataFrame(crawl, CRAWL_SCHEMA).write.parquet(f"{tmp_path}/crawl_pages.parquet")
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    assert not store.exists("stats_lines")
+    for overwrite, copies in ((False, 1), (False, 2), (True, 1)):
+        rows = J.ingest_stats_job(spark, str(tmp_path), store.root, overwrite)
+        assert rows.count() == 2
+        assert store.read("stats_lines").count() == 2 * copies
+    report = J.append_if_nonempty_job(spark, str(tmp_path), store.root).collect()
+    assert report and all((r.rows_appended, r.written) == (0, False) for r in report)
+    assert not store.exists("salaries_lines")
+    assert "no_page" in {r.reason for r in store.read("salaries_rejects").collect()}
+
+
+def test_a_committed_run_is_not_parsed_again(spark, tmp_path):
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    first = load_all_sources(spark, spark.createDataFrame(crawl_rows(), CRAWL_SCHEMA), store, T0, "a").collect()
+    again = load_all_sources(spark, spark.createDataFrame([], CRAWL_SCHEMA), store, T0, "a").collect()
+    assert again == first and all(r.rows_appended for r in first)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, tmp_path):
+    spark.range(20000).repartition(3).write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/rows")
+    samples, before = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("8k", "64m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(r.id for r in R.sample_stat_lines(spark.read.parquet(f"{tmp_path}/rows"), 0.1).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1] and 1800 < len(samples[0]) < 2200
+
+
+def test_load_changes_compares_the_last_two_loads(spark):
+    loads = [(1, {"old": 1}), (2, {"same": 1, "moved": 1, "gone": 1}), (3, {"same": 1, "moved": 2, "new": 1, "more": 1})]
+    rows = [(name, "2021-22", float(pts), T0 + dt.timedelta(days=day)) for day, load in loads for name, pts in load.items()]
+    stats = align_to(spark.createDataFrame([*rows, ("once", "2020-21", 1.0, T0)], ["name", "flag", "pts", "loaded_at"]), STATS_SCHEMA)
+    found = R.load_changes(stats).collect()
+    assert [(r.flag, r.added, r.removed, r.changed, r.unchanged) for r in found] == [("2021-22", 2, 1, 1, 1)]
