@@ -82,7 +82,8 @@ def file_licenses(files: DataFrame, notices: dict[str, str] | None = None, least
 
     best = F.array_max(F.filter(F.transform("words", match), lambda m: m["score"] >= least))
     name, folder = F.element_at(F.split("path", "/"), -1), F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)
-    found = rows.select("path", folder.alias("folder"), name.alias("name"), best.alias("own"))
+    # Three branches read the matches below, so they are worked out once.
+    found = stored(rows.select("path", folder.alias("folder"), name.alias("name"), best.alias("own")), "own-notices")
 
     covered = (found.where(F.col("own").isNotNull() & F.col("name").rlike(license_file))
                .groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("given")))
