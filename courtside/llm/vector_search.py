@@ -54,7 +54,7 @@ def layer_links(points: np.ndarray, links: int, block: int = 512) -> np.ndarray:
         score = np.take_along_axis(near, some, axis=1)
         order = np.argsort(-score, axis=1, kind="stable")
         some, score = np.take_along_axis(some, order, axis=1), np.take_along_axis(score, order, axis=1)
-        among = np.einsum("qid,qjd->qij", points[some], points[some])
+        among = points[some] @ points[some].transpose(0, 2, 1)
         taken = np.zeros(some.shape, dtype=bool)
         for i in range(wide):
             covered = (taken & (among[:, i] > score[:, i:i + 1])).any(axis=1)
@@ -87,39 +87,50 @@ def build_graph(vectors: np.ndarray, links: int, seed: int = 11) -> tuple[np.nda
     return top, np.array([np.concatenate(x) for x in lists] + [None], dtype=object)[:-1]
 
 
-def search_graph(vectors: np.ndarray, top: np.ndarray, links: list[np.ndarray], queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and cosines of the `beam` best vectors found per query; place -1 is empty."""
+def layer_tables(top: np.ndarray, links: list[np.ndarray]) -> list[np.ndarray]:
+    """Per layer, one row of different neighbours for every vector; -1 is empty."""
     width = len(links[0]) // (int(top[0]) + 1)
-    many, layers = len(queries), int(top.max())
-    start = np.flatnonzero(top == layers)[:beam]
-    ids = np.full((many, beam), -1, dtype=np.int64)
-    ids[:, : len(start)] = start
-    score = np.where(ids >= 0, np.einsum("qd,qbd->qb", queries, vectors[ids]), -np.inf)
-    for layer in reversed(range(layers + 1)):
-        near = np.full((len(vectors), width), -1, dtype=np.int64)
-        for node in np.flatnonzero(top >= layer):
-            near[node] = links[node][layer * width:(layer + 1) * width]
-        seen = np.zeros((many, len(vectors) + 1), dtype=bool)
+    tables = []
+    for layer in range(int(top.max()) + 1):
+        nodes = np.flatnonzero(top >= layer)
+        near = np.sort([links[i][layer * width:(layer + 1) * width] for i in nodes], axis=1)
+        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1  # linked both forwards and backwards
+        tables.append(np.full((len(top), width), -1, dtype=np.int64))
+        tables[-1][nodes] = near
+    return tables
+
+
+def search_graph(vectors: np.ndarray, top: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and cosines of the `beam` best vectors found per query, best first; place -1 is empty."""
+    many, n = len(queries), len(vectors)
+    start = np.flatnonzero(top == len(layers) - 1)[:beam]
+    ids, score = np.full((many, beam), -1, dtype=np.int64), np.full((many, beam), -np.inf)
+    near = queries @ vectors[start].T
+    order = np.argsort(-near, axis=1, kind="stable")
+    ids[:, : len(start)], score[:, : len(start)] = start[order], np.take_along_axis(near, order, axis=1)
+    for links in reversed(layers):
+        seen = np.zeros((many, n + 1), dtype=bool)  # the last column stands for empty places
         np.put_along_axis(seen, ids, True, axis=1)
         done = ids < 0
         while len(active := np.flatnonzero(~done.all(axis=1))):
-            at = np.where(done[active], -np.inf, score[active]).argmax(axis=1)
-            node = ids[active, at]
+            at = done[active].argmin(axis=1)  # the best one not followed yet
             done[active, at] = True
-            found = near[node]
-            fresh = (found >= 0) & ~np.take_along_axis(seen[active], found, axis=1)
-            seen[active[:, None], found] = True
-            new = np.where(fresh, np.einsum("qd,qbd->qb", queries[active], vectors[found]), -np.inf)
-            # A neighbour listed twice (forwards and backwards) counts once.
-            order = np.argsort(found, axis=1, kind="stable")
-            twice = np.zeros_like(fresh)
-            same = np.take_along_axis(found, order, axis=1)
-            np.put_along_axis(twice, order[:, 1:], same[:, 1:] == same[:, :-1], axis=1)
-            new[twice] = -np.inf
-            all_ids = np.hstack([ids[active], np.where(new > -np.inf, found, -1)])
-            all_score, all_done = np.hstack([score[active], new]), np.hstack([done[active], new == -np.inf])
+            found = links[ids[active, at]]
+            row, place = np.nonzero((found >= 0) & ~seen[active[:, None], found])
+            row, new = active[row], found[row, place]
+            seen[row, new] = True
+            value = np.einsum("pd,pd->p", queries[row], vectors[new])
+            # Only those better than the worst of a full beam change it.
+            better = value > score[row, -1]
+            rows, first, count = np.unique(row[better], return_index=True, return_counts=True)
+            at = np.repeat(np.arange(len(rows)), count), np.arange(count.sum()) - np.repeat(first, count)
+            more = np.full((len(rows), count.max(initial=0)), -1, dtype=np.int64)
+            value_of = np.full(more.shape, -np.inf)
+            more[at], value_of[at] = new[better], value[better]
+            all_ids, all_score = np.hstack([ids[rows], more]), np.hstack([score[rows], value_of])
             best = np.argsort(-all_score, axis=1, kind="stable")[:, :beam]
-            ids[active], score[active], done[active] = (np.take_along_axis(x, best, axis=1) for x in (all_ids, all_score, all_done))
+            all_done = np.hstack([done[rows], more < 0])
+            ids[rows], score[rows], done[rows] = (np.take_along_axis(x, best, axis=1) for x in (all_ids, all_score, all_done))
     return ids, score
 
 
@@ -168,12 +179,13 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, k: int = 5, beam: int
             return empty
         nodes = nodes.sort_values("node", ignore_index=True)
         raw = np.stack(nodes["vector"].to_numpy())
-        vectors, top, links = unit_rows(raw), nodes["top"].to_numpy(), nodes["links"].tolist()
+        vectors, top = unit_rows(raw), nodes["top"].to_numpy()
+        layers = layer_tables(top, nodes["links"].tolist())
         out = []
         for at in range(0, len(asked), 256):
             part = asked.iloc[at:at + 256]
             aims = unit_rows(np.stack(part["query"].to_numpy()))
-            places, scores = search_graph(vectors, top, links, aims, beam)
+            places, scores = search_graph(vectors, top, layers, aims, beam)
             for query, ids, near in zip(part["query_id"], places, scores):
                 hits = [(-round(s, 15), v, s) for i, s in zip(ids.tolist(), near.tolist()) if i >= 0
                         for v in nodes["vec_ids"][i][:k + 1] if v != query]
