@@ -174,8 +174,8 @@ def all_candidates(crawl: DataFrame) -> DataFrame:
 def page_scan(crawl: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Every kept link with the page_id and fetched_at of its URL's latest usable fetch.
 
-    Links without a usable fetch keep NULLs there; ``missing_pages`` lists them
-    as rejects. The row count equals the link count.
+    Links without a usable fetch keep NULLs there, so the row count equals the
+    link count.
     """
     if links is None:
         links = all_candidates(crawl).where(F.col("reason").isNull())
@@ -183,11 +183,3 @@ def page_scan(crawl: DataFrame, links: DataFrame | None = None) -> DataFrame:
     return links.join(chosen, "url", "left").select(
         "site", "index_url", "link_idx", "url", "flag", "page_id", "fetched_at"
     )
-
-
-def missing_pages(scanned: DataFrame) -> DataFrame:
-    """Links whose page was never fetched successfully, as rejects (reason ``no_page``)."""
-    return scanned.where(F.col("page_id").isNull()).select(
-        "url", "flag", F.lit(None).cast("int").alias("row_idx"),
-        F.lit("no_page").alias("reason"), F.array().cast("array<string>").alias("cells"),
-    )

@@ -110,10 +110,16 @@ def _parsed(bodies: DataFrame, tags: list[str]) -> DataFrame:
     return _kept(scan_elements(bodies, tags, ancestors=False))
 
 
-def _page_rejects(linked: DataFrame) -> DataFrame:
-    no_page = _rejects(linked.where(F.col("page_id").isNull()), "no_page")
-    truncated = _rejects(linked.where(F.col("page_id").isNotNull() & ~F.col("complete")),
-                         "truncated")
+def _one_per_page(pages: DataFrame) -> DataFrame:
+    """page_id, url and one flag of each page, however many links lead to it."""
+    return pages.groupBy("page_id").agg(F.min("url").alias("url"), F.min("flag").alias("flag"))
+
+
+def _page_rejects(links: DataFrame, linked: DataFrame) -> DataFrame:
+    """One reject per link without a usable fetch, and one per truncated page."""
+    fetched = linked.where(F.col("page_id").isNotNull())
+    no_page = _rejects(links.join(fetched.select("url"), "url", "left_anti"), "no_page")
+    truncated = _rejects(_one_per_page(fetched.where(~F.col("complete"))), "truncated")
     return no_page.unionByName(truncated)
 
 
@@ -190,7 +196,7 @@ def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest
     rows = accepted.join(pages, "page_id").select(
         "url", "row_idx", *type_stats_columns(named), "flag")
     rejects = (
-        _page_rejects(linked)
+        _page_rejects(links, linked)
         .unionByName(_rejects(L.rejected(candidates).select("url", "flag"), "bad_link"))
         .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
                               F.col("cells"), F.col("row_idx")))
@@ -245,7 +251,7 @@ def ingest_salaries(crawl: DataFrame, min_year: int = 2000) -> Ingest:
         accepted.join(pages, "page_id").select("url", "row_idx", "cells", "flag")
     ).select("url", "row_idx", *SALARY_OUT)
     rejects = (
-        _page_rejects(linked)
+        _page_rejects(links, linked)
         .unionByName(_rejects(L.rejected(candidates).select("url", "flag"), "bad_link"))
         .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
                               F.col("cells"), F.col("row_idx")))
@@ -309,8 +315,8 @@ def ingest_injuries(crawl: DataFrame) -> Ingest:
         "page_id", "url", "flag")
     rows = accepted.join(pages, "page_id").select("url", "row_idx", *INJURY_OUT)
     rejects = (
-        _page_rejects(linked)
-        .unionByName(_rejects(page_rejects.join(pages, "page_id"), F.col("reason"),
+        _page_rejects(links, linked)
+        .unionByName(_rejects(page_rejects.join(_one_per_page(pages), "page_id"), F.col("reason"),
                               F.col("cells"), F.col("row_idx")))
     )
     return Ingest("injuries", rows, rejects, linked.select("url", "flag", "page_id"),

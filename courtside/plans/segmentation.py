@@ -20,13 +20,7 @@ from courtside.columns import FEATURES, SEGMENT_SEASONS
 from courtside.functions.numbers import nan_to_null, parse_money, round_half_even
 from courtside.functions.text import normalized_name, strip_team_suffix
 from courtside.operators.current import current_salaries
-from courtside.operators.kmeans import (
-    Centres,
-    KMeansFit,
-    assign,
-    fit_kmeans,
-    nearest,
-)
+from courtside.operators.kmeans import KMeansFit, fit_kmeans, nearest
 from courtside.operators.pca import PcaModel, complete_rows, fit_pca
 from courtside.operators.profiles import filter_seasons, kept_profiles, select_features
 from courtside.operators.scaling import MinMaxModel, fit_minmax
@@ -202,11 +196,6 @@ def segment_salary_summary(assignment: DataFrame, salaries: DataFrame,
     )
 
 
-def kmeans_assign(scores: DataFrame, centres: DataFrame, key: str = "name") -> DataFrame:
-    """Nearest given centre (ties to the lower id) and its distance, per player."""
-    return assign(scores, Centres.from_frame(centres), key)
-
-
 def similar_players(scaled: DataFrame, k: int = 5,
                     features: Sequence[str] = FEATURES) -> DataFrame:
     """For every kept player, the k most similar others by distance between scaled profiles."""

@@ -1,13 +1,14 @@
 """The stored tables: append-only tables of loaded rows, in a Parquet folder or a database.
 
-Two stores share one small interface (``read``, ``exists``, ``append``,
-``overwrite``, run commit markers):
+Both stores have ``read``, ``append`` and ``overwrite``:
 
 * ``ParquetStore`` keeps each table in a folder of Parquet files under a root
   folder (local, HDFS or an object store). An append of a run goes to its own
   ``run_id=...`` partition and replaces only that partition, so repeating the
-  append of a run after a failure never duplicates rows.
-* ``JdbcStore`` reads and appends over JDBC, with a partitioned parallel scan.
+  append of a run after a failure never duplicates rows. Its commit markers let
+  the loader of all sources resume a stopped run.
+* ``JdbcStore`` reads and appends over JDBC, with a partitioned parallel scan. A
+  repeated append adds its rows again, so the loader doesn't write to it.
 
 Both match columns by name on append: a table column the new rows lack is
 filled with NULL, and a new column the table lacks is an error.
@@ -146,14 +147,6 @@ class JdbcStore:
             df = self.spark.read.jdbc(self.url, table, properties=self.properties)
         return align_to(df, schema) if schema is not None else df
 
-    def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.jdbc(self.url, f"(SELECT 1 FROM {table} WHERE 1 = 0) t",
-                                 properties=self.properties).schema
-            return True
-        except Exception:
-            return False
-
     def append(self, table: str, df: DataFrame, run_id: str = "",
                schema: T.StructType | None = None) -> None:
         rows = align_to(df, schema) if schema is not None else df

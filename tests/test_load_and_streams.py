@@ -153,3 +153,29 @@ def test_load_changes_compares_the_last_two_loads(spark):
     stats = align_to(spark.createDataFrame([*rows, ("once", "2020-21", 1.0, T0)], ["name", "flag", "pts", "loaded_at"]), STATS_SCHEMA)
     found = R.load_changes(stats).collect()
     assert [(r.flag, r.added, r.removed, r.changed, r.unchanged) for r in found] == [("2021-22", 2, 1, 1, 1)]
+
+
+def test_rejects_count_missing_links_and_truncated_pages(spark):
+    """Two equal links to a missing page are two rejects; a truncated page under two link texts is one."""
+    from courtside.plans import ingest as I
+
+    links = "".join(f'<td><a href="/i/{page}">{text}</a></td>' for page, text in
+                    [("gone", "Hip"), ("gone", "Hip"), ("cut", "Toe"), ("cut", "Foot"), ("ankle", "Ankle"), ("ankle", "Heel")])
+    host = "https://inj.z.test"
+    pages = [(f"{host}/injury-report", f"<html><table><tr>{links}</tr></table></html>"),
+             (f"{host}/i/cut", "<html><table>"), (f"{host}/i/ankle", INJURY_PAGE)]
+    crawl = spark.createDataFrame([(i, "injuries", url, T0, 200, html) for i, (url, html) in enumerate(pages)], CRAWL_SCHEMA)
+    ingest = I.ingest_injuries(crawl)
+    assert sorted((r.reason, r.url, r.row_idx) for r in ingest.rejects.collect()) == [
+        ("no_page", f"{host}/i/gone", None), ("no_page", f"{host}/i/gone", None),
+        ("no_visible_span", f"{host}/i/ankle", 2), ("truncated", f"{host}/i/cut", None)]
+    assert sorted(r.flag for r in ingest.rows.collect()) == ["Ankle", "Heel"]
+
+
+def test_header_variants_count_pages_with_equal_headers(spark):
+    from courtside.plans import ingest as I
+
+    page = stats_page(['<a href="/p/1">Ada Stone</a><span>AAA</span>'], [["PG", "70", "37.5"]])
+    again = ("stats", SEASON.replace("2022", "2021"), 200, page)
+    found = I.header_variants(spark.createDataFrame(crawl_rows([again]), CRAWL_SCHEMA)).where("site = 'stats'").collect()
+    assert [(r.header, r.pages, r.duplicate_names) for r in found] == [(["RK", "Name", "POS", "GP", "3P%"], 2, False)]
