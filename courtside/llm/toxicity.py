@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Terms are word stems (the first bytes of a word, ASCII lower case). From a
-bounded sample of labelled texts, those stems are chosen whose presence depends
-on the label; others would only blur distances between long texts. Every text
-is read once into its counts of these stems, document frequencies come from all
-texts, and neighbours are found in an inverted index of the examples whose
-blocks carry the largest weight of each stem, so that most blocks are skipped
-without changing the result.
+Vectors hold every whole word of a text (ASCII lower case), weighted by its
+document frequency over all texts. Words that no example has can't add to a
+product, but they lengthen a text's vector: their frequencies are counted and
+joined back, so that one shared word in a long text weighs as little as it should.
+
+Products with words that many examples have are one matrix product for a batch
+of texts; the others are added from an inverted index. No product is left out.
 
 Votes are weighted by cosine, and a monotone map fitted on left-out votes of
 the examples turns them into probabilities.
@@ -14,7 +14,6 @@ the examples turns them into probabilities.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,67 +24,72 @@ from pyspark.sql import functions as F
 
 from courtside.llm.common import WORD_BYTES, documents, stored
 
-BLOCK = 64
-
-
-def stems(text: str | None, size: int) -> Counter:
-    """How often each word stem (the first `size` bytes) occurs in a text."""
-    return Counter([w[:size] for w in (text or "").encode().translate(WORD_BYTES).split()])
-
-
-class BlockMaxIndex:
-    """Inverted index of examples: per term their weights in blocks, and the largest weight of each block."""
-
-    def __init__(self, ids: list[int], labels: list[int], vectors: list[dict[int, float]], terms: int):
-        # Examples with the same strongest term share blocks, which keeps most bounds low.
-        order = sorted(range(len(ids)), key=lambda i: (max(vectors[i], key=vectors[i].get, default=-1), ids[i]))
-        blocks = -(-len(ids) // BLOCK)
-        self.ids, self.labels = np.zeros((blocks, BLOCK), dtype=np.int64), np.zeros((blocks, BLOCK))
-        self.weights = np.zeros((terms, blocks, BLOCK), dtype=np.float32)
-        for place, i in enumerate(order):
-            at = divmod(place, BLOCK)
-            self.ids[at], self.labels[at] = ids[i], labels[i]
-            for term, weight in vectors[i].items():
-                self.weights[term, *at] = weight
-        self.most = self.weights.max(axis=2, initial=0)
-
-    def nearest(self, vector: dict[int, float], k: int, leave_out: int | None = None) -> list[tuple[float, int, float]]:
-        """The k examples of largest positive cosine: (cosine, id, label); ties go to smaller ids.
-
-        The blocks of largest bounds are weighed first. After that, only blocks
-        whose bound reaches the k-th best so far can change the result.
+BATCH = 256
+
+
+def word_counts(text: str | None) -> Counter:
+    """How often each word occurs in a text."""
+    return Counter((text or "").encode().translate(WORD_BYTES).split())
+
+
+class ExampleIndex:
+    """TF-IDF vectors of the examples: a matrix of the words that many have, an inverted index of the others."""
+
+    def __init__(self, ids: list[int], labels: list[int], terms: list[np.ndarray], counts: list[np.ndarray], idf: np.ndarray):
+        self.ids, self.labels, self.idf = np.array(ids, dtype=np.int64), np.array(labels, dtype=float), idf
+        weights = [self.weigh(t, n) for t, n in zip(terms, counts)]
+        lengths = np.array([np.sqrt(w @ w) for w in weights])
+        owner = np.repeat(np.arange(len(ids)), [len(t) for t in terms])
+        term = np.concatenate([np.zeros(0, dtype=np.int64), *terms])
+        weight = np.concatenate([np.zeros(0), *weights]) / np.where(lengths > 0, lengths, 1)[owner]
+        held = np.bincount(term, minlength=len(idf))
+        common = np.flatnonzero(held * 16 >= len(ids)) if ids else np.zeros(0, dtype=np.int64)
+        self.column = np.full(len(idf), -1)
+        self.column[common] = np.arange(len(common))
+        often = self.column[term] >= 0
+        self.matrix = np.zeros((len(common), len(ids)), dtype=np.float32)
+        self.matrix[self.column[term[often]], owner[often]] = weight[often]
+        order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+        self.owner, self.weight = owner[order].astype(np.int32), weight[order].astype(np.float32)
+        self.start = np.searchsorted(term[order], np.arange(len(idf) + 1))
+
+    def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """TF-IDF weights, not yet of length one."""
+        return (1 + np.log(counts)) * self.idf[terms]
+
+    def nearest(self, terms: list[np.ndarray], counts: list[np.ndarray], k: int,
+                leave_out: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        """Per text the cosines and places of its k nearest examples of positive cosine, and its vector's length.
+
+        Both leave out the words that no example has. These lower all cosines of
+        a text by the same factor, so its neighbours are the same. Ties go to the first places.
         """
-        if not vector or not self.ids.size:
-            return []
-        terms, weights = np.array(list(vector)), np.array(list(vector.values()))
-        bounds = weights @ self.most[terms]
-        first = np.argsort(-bounds, kind="stable")[:4]
-
-        def weigh(blocks: np.ndarray) -> tuple[np.ndarray, ...]:
-            scores = np.tensordot(weights, self.weights[terms[:, None], blocks], 1).ravel().round(7)
-            hits = np.flatnonzero((scores > 0) & (self.ids[blocks].ravel() != leave_out))
-            return scores[hits], self.ids[blocks].ravel()[hits], self.labels[blocks].ravel()[hits]
-
-        found = weigh(first)
-        least = -np.partition(-found[0], k - 1)[k - 1] if len(found[0]) >= k else 0
-        more = np.flatnonzero((bounds >= least - 1e-6) & (bounds > 0))
-        more = more[~np.isin(more, first)]
-        if len(more):
-            found = tuple(map(np.concatenate, zip(found, weigh(more))))
-        best = np.lexsort((found[1], -found[0]))[:k]
-        return list(zip(*(x[best].tolist() for x in found)))
-
-
-def unit(counts: dict[int, int], idf: np.ndarray) -> dict[int, float]:
-    """TF-IDF weights of length one."""
-    weights = {t: (1 + math.log(n)) * idf[t] for t, n in sorted(counts.items())}
-    length = math.sqrt(sum(w * w for w in weights.values()))
-    return {t: w / length for t, w in weights.items()} if length else {}
-
-
-def vote(near: list[tuple[float, int, float]], base: float) -> float:
-    """Share of label 1 among neighbours, weighted by cosine; the base rate counts as half a close neighbour."""
-    return (sum(s * y for s, _, y in near) + 0.5 * base) / (sum(s for s, _, _ in near) + 0.5)
+        for at in range(0, len(terms), BATCH):
+            some = range(at, min(at + BATCH, len(terms)))
+            lengths = np.zeros(len(some))
+            often, products = np.zeros((len(some), len(self.matrix)), dtype=np.float32), np.zeros((len(some), len(self.ids)))
+            for row, i in enumerate(some):
+                weights = self.weigh(terms[i], counts[i])
+                lengths[row] = np.sqrt(weights @ weights)
+                weights, column = weights / (lengths[row] or 1), self.column[terms[i]]
+                often[row, column[column >= 0]] = weights[column >= 0]
+                rare, weights = terms[i][column < 0], weights[column < 0]
+                sizes = self.start[rare + 1] - self.start[rare]
+                posts = np.arange(sizes.sum()) + np.repeat(self.start[rare] - np.cumsum(sizes) + sizes, sizes)
+                products[row] = np.bincount(self.owner[posts], self.weight[posts] * np.repeat(weights, sizes), len(self.ids))
+            products = (products + often @ self.matrix).round(6)
+            if leave_out is not None:
+                products[np.arange(len(some)), leave_out[at:at + BATCH]] = 0
+            least = np.partition(products, -k, axis=1)[:, -k] if len(self.ids) > k else np.zeros(len(some))
+            for cosines, low, length in zip(products, least, lengths):
+                hits = np.flatnonzero((cosines >= low) & (cosines > 0))
+                best = hits[np.argsort(-cosines[hits], kind="stable")[:k]]
+                yield cosines[best], best, float(length)
+
+
+def vote(toxic: np.ndarray, total: np.ndarray, base: float) -> np.ndarray:
+    """Share of label 1 in the summed cosines of neighbours; the base rate counts as half a close neighbour."""
+    return (toxic + 0.5 * base) / (total + 0.5)
 
 
 def monotone(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,18 +104,17 @@ def monotone(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tupl
     return np.array([x for x, _ in ends] or [0.0]), np.array([y for _, y in ends] or [0.0])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000, max_terms: int = 2048,
-                    k: int = 15, least_z: float = 3.0, least_odds: float = 4.0, stem_bytes: int = 5) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000, k: int = 15) -> DataFrame:
     """Score from 0 to 1 per row of (doc_id, text), with the nearest labelled examples as evidence.
 
     `labels` holds (doc_id, toxic) of the rows to learn from; up to
-    `max_examples` of each label are used, chosen by a hash of their id. Terms
-    are the `max_terms` stems that are at least `least_odds` times as common in
-    toxic examples, with log odds over `least_z` standard errors from none. Neither ids nor other columns enter a score.
+    `max_examples` of each label are used, chosen by a hash of their id.
+    Neither ids nor other columns enter a score.
 
-    Null and empty texts, and those without a chosen term, score as the
-    examples without one do. Without labels every score is 0. Labels other than
-    0 and 1 are ignored. Repeated rows are each returned.
+    Null and empty texts, and those that share no word with an example, score
+    as examples without a neighbour do. Without labels every score is 0. Labels
+    other than 0 and 1 are ignored. Repeated rows are each returned; of rows
+    that share the id of an example, one is the example.
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
@@ -123,56 +126,79 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            counts: dict[bytes, list[int]] = {}
-            for text, toxic in zip(rows["text"], rows["toxic"]):
-                for stem in stems(text, stem_bytes):
-                    counts.setdefault(stem, [0, 0])[toxic] += 1
-            yield pd.DataFrame([(s, *n) for s, n in counts.items()], columns=["stem", "clean", "toxic"])
+            found = [word_counts(text) for text in rows["text"]]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "toxic": rows["toxic"],
+                                "words": [b" ".join(c).decode() for c in found], "counts": [list(c.values()) for c in found]})
 
     texts = docs.select("doc_id", "text")
-    held = {y: min(n, max_examples) for y, n in totals.items()}
-    odds = F.log((F.col("toxic") + 0.5) / (held.get(1, 0) + 1.0)) - F.log((F.col("clean") + 0.5) / (held.get(0, 0) + 1.0))
-    z = F.abs(odds) / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    chosen = (texts.join(F.broadcast(sample), "doc_id").select("text", "toxic")
-              .mapInPandas(spell, "stem binary, clean long, toxic long")
-              .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .where((odds >= math.log(least_odds)) & (z > least_z)).orderBy(F.desc(z), "stem").limit(max_terms).select("stem").collect())
-    terms = {bytes(r.stem): i for i, r in enumerate(chosen)}
+    examples = (texts.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
+                .mapInPandas(spell, "doc_id long, toxic int, words string, counts array<int>")
+                .groupBy("doc_id").agg(F.min(F.struct("words", "counts", "toxic")).alias("x"))
+                .select("doc_id", "x.*").orderBy("doc_id").collect())
+    terms: dict[bytes, int] = {}
+    held_terms = [np.array([terms.setdefault(w, len(terms)) for w in r.words.encode().split()], dtype=np.int64) for r in examples]
+    held_counts = [np.array(r.counts, dtype=np.int64) for r in examples]
+    numbers = spark.sparkContext.broadcast(terms)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = numbers.value.get
         for rows in batches:
             found = []
             for text in rows["text"]:
-                counts = stems(text, stem_bytes)
-                hits = sorted((terms[s], counts[s]) for s in counts.keys() & terms.keys())
-                found.append(([t for t, _ in hits], [n for _, n in hits]))
-            yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "terms": [t for t, _ in found],
-                                "counts": [n for _, n in found]})
-
-    counted = stored(texts.mapInPandas(count, "doc_id long, terms array<int>, counts array<int>"), "term-counts")
+                counts = word_counts(text)
+                at = np.array([number(w, -1) for w in counts], dtype=np.int32)
+                n, new = np.array(list(counts.values()), dtype=np.int32), at < 0
+                others = [w for w, i in zip(counts, at.tolist()) if i < 0]
+                order = np.argsort(at[~new])
+                found.append((at[~new][order], n[~new][order], b" ".join(others).decode(), n[new]))
+            yield pd.DataFrame({"row": rows["row"], "doc_id": rows["doc_id"].astype("Int64")} | {
+                name: [f[i] for f in found] for i, name in enumerate(("terms", "counts", "others", "other_counts"))})
+
+    counted = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+        count, "row long, doc_id long, terms array<int>, counts array<int>, others string, other_counts array<int>"), "word-counts")
     n_docs, seen = counted.count(), np.zeros(len(terms))
-    for term, n in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
+    for term, n in counted.select(F.explode("terms").alias("term")).groupBy("term").count().toPandas().itertuples(index=False):
         seen[term] = n
-    idf = np.log((1 + n_docs) / (1 + seen)) + 1
-
-    examples = counted.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).collect()
-    vectors = [unit(dict(zip(r.terms, r.counts)), idf) for r in examples]
-    index = BlockMaxIndex([r.doc_id for r in examples], [r.toxic for r in examples], vectors, len(terms))
-    share = {y: totals[y] / held[y] for y in totals}
-    truth, weight = np.array([r.toxic for r in examples], dtype=float), np.array([share[r.toxic] for r in examples])
+    idf = np.log((1 + n_docs) / (1 + seen))
+
+    # Squared weights of the words that no example has, summed per text.
+    words = F.arrays_zip(F.split("others", " ").alias("word"), F.col("other_counts").alias("n"))
+    others = (counted.where("others != ''").select("row", F.explode(words).alias("x"))
+              .select("row", F.xxhash64("x.word").alias("word"), "x.n"))
+    other = (1 + F.log("n")) * F.log((1 + n_docs) / (1 + F.col("n_docs")))
+    lengths = (others.join(others.groupBy("word").agg(F.count("*").alias("n_docs")), "word")
+               .groupBy("row").agg(F.sum(other * other).alias("other_squares")))
+
+    index = ExampleIndex([r.doc_id for r in examples], [r.toxic for r in examples], held_terms, held_counts, idf)
+    share = {y: n / min(n, max_examples) for y, n in totals.items()}
+    truth, weight = index.labels, np.array([share[r.toxic] for r in examples])
     base = float(truth @ weight / weight.sum()) if len(examples) else 0.0
-    left_out = np.array([vote(index.nearest(v, k, r.doc_id), base) for r, v in zip(examples, vectors)])
-    model = spark.sparkContext.broadcast((index, idf, base, monotone(left_out, truth, weight)))
+    near = index.nearest(held_terms, held_counts, k, np.arange(len(examples)))
+    sums = np.array([(cosines @ truth[best], cosines.sum()) for cosines, best, _ in near]).reshape(-1, 2)
+    votes, chances = monotone(vote(*sums.T, base), truth, weight)
+    model = spark.sparkContext.broadcast(index)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, idf, base, (votes, chances) = model.value
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = model.value
         for rows in batches:
-            near = [index.nearest(unit(dict(zip(t, n)), idf), k) for t, n in zip(rows["terms"], rows["counts"])]
-            yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"),
-                                "score": np.interp([vote(n, base) for n in near], votes, chances),
-                                "evidence": [[i for _, i, _ in n[:3]] for n in near]})
+            near = list(index.nearest(list(rows["terms"]), list(rows["counts"]), k))
+            yield pd.DataFrame({"row": rows["row"], "doc_id": rows["doc_id"].astype("Int64"),
+                                "toxic": [float(c @ index.labels[best]) for c, best, _ in near],
+                                "total": [float(c.sum()) for c, *_ in near], "length": [length for *_, length in near],
+                                "evidence": [index.ids[best[:3]] for _, best, _ in near]})
 
-    return counted.mapInPandas(score, "doc_id long, score double, evidence array<long>")
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            length = np.sqrt(rows["length"] ** 2 + rows["other_squares"])
+            part = (rows["length"] / length.where(length > 0, 1)).to_numpy()
+            found = vote(rows["toxic"].to_numpy() * part, rows["total"].to_numpy() * part, base)
+            yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "score": np.interp(found, votes, chances),
+                                "evidence": rows["evidence"]})
+
+    compared = counted.select("row", "doc_id", "terms", "counts").mapInPandas(
+        compare, "row long, doc_id long, toxic double, total double, length double, evidence array<long>")
+    return (compared.join(lengths, "row", "left").withColumn("other_squares", F.coalesce("other_squares", F.lit(0.0)))
+            .mapInPandas(score, "doc_id long, score double, evidence array<long>"))
 
 
 def held_out(doc_id: str = "doc_id"):

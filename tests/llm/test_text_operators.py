@@ -210,6 +210,17 @@ def test_toxicity(spark, docs, empty):
     assert toxicity_scores(empty, labels).count() == 0
 
 
+def test_toxicity_weighs_whole_texts(spark):
+    """Insults made up for this test: one of their words in a long text, or a longer word of the same start, isn't one."""
+    rows = [(i, sentence(i, 30) + (" worthless nastyword" if i % 4 == 0 else "")) for i in range(200)]
+    rows += [(200, "worthless nastyword"), (201, " ".join(f"own{n}" for n in range(20000)) + " nastyword"),
+             (202, sentence(202, 30) + " worth nasty"), (203, sentence(203, 3000) + " worthless")]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score >= 0.7 for r in toxicity_scores(texts, labels).where("doc_id >= 200").collect()}
+    assert got == {200: True, 201: False, 202: False, 203: False}
+
+
 def test_pipeline(spark, data_root):
     import corpus_pipeline
 
