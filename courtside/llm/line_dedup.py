@@ -97,13 +97,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
 
     A null or empty text is one empty line and comes back as an empty text.
     Rows without doc_id count as documents but keep all their lines. Rows that
-    share a doc_id count as documents each and lose the same lines. A text
-    whose lines all go becomes empty; its row stays.
+    share a doc_id count as documents each; each loses only lines of its own
+    text. A text whose lines all go becomes empty; its row stays.
     """
-    spark = docs.sparkSession
+    spark, text_hash = docs.sparkSession, F.xxhash64("text")
     runs, parts = LineRuns(spark), []
     for part in id_ranges(docs, batches):
-        keys = stored(docs.where(part).select("doc_id", F.transform(
+        keys = stored(docs.where(part).select("doc_id", text_hash.alias("_text"), F.transform(
             lines_of(F.col("text")), lambda line: line_key(line, min_chars)).alias("keys")), "line-keys")
         runs.add(keys)
         parts.append(keys)
@@ -112,16 +112,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     keys = parts[0]
     for more in parts[1:]:
         keys = keys.unionAll(more)
-    lines = keys.select("doc_id", F.posexplode("keys").alias("line", "key")).where("key is not null")
-    dropped = (lines.join(repeated, "key").where("doc_id < last_doc")
-               .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("_dropped")))
+    lines = keys.select("doc_id", "_text", F.posexplode("keys").alias("line", "key")).where("key is not null")
+    short = F.unbase64("key")  # a third fewer bytes to shuffle
+    dropped = (lines.withColumn("key", short).join(repeated.withColumn("key", short), "key").where("doc_id < last_doc")
+               .groupBy("doc_id", "_text").agg(F.array_sort(F.collect_set("line")).alias("_dropped")))
 
     text, gone = lines_of(F.col("text")), F.col("_dropped")
     bounds = F.concat(F.array(F.lit(-1)), gone, F.array(F.col("n_lines")))
     kept = F.flatten(F.transform(F.sequence(F.lit(1), F.size(gone) + 1), lambda i: F.slice(
         F.col("_lines"), F.get("_bounds", i - 1) + 2, F.get("_bounds", i) - F.get("_bounds", i - 1) - 1)))
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    found = docs.select(*others, "text").join(dropped, "doc_id", "left")
+    found = docs.select(*others, "text", text_hash.alias("_text")).join(dropped, ["doc_id", "_text"], "left")
     return (found.withColumn("_lines", text).withColumn("n_lines", F.size("_lines"))
             .withColumn("_bounds", bounds)
             .select(*[F.when(gone.isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))

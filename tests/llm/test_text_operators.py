@@ -64,6 +64,14 @@ def test_line_dedup(docs, empty):
     assert drop_repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_of_texts_that_share_an_id(spark):
+    long, own = f"one\ntwo\nthree\n{LINE}", f"{LINE}\n{sentence(8, 12)}\nthree\n{sentence(9, 12)}"
+    rows = [(1, long), (1, own), (1, "x"), (1, None), (2, LINE), (3, LINE)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_dropped) for r in got) == sorted([
+        (1, "one\ntwo\nthree", 1), (1, own.split("\n", 1)[1], 1), (1, "x", 0), (1, "", 0), (2, "", 1), (3, LINE, 0)])
+
+
 def test_decontamination(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE), (1, PASSAGE), (2, "one"), (3, None), (4, "")], "item_id long, text string")
     # A small block size sends the benchmark in several parts.
