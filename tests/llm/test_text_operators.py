@@ -13,7 +13,7 @@ from courtside.llm.decontamination import benchmark_hits
 from courtside.llm.hilbert_shards import hilbert_index, hilbert_shards
 from courtside.llm.licenses import file_licenses
 from courtside.llm.line_dedup import drop_repeated_lines
-from courtside.llm.packing import Lengths, best_fit, bin_completion, default_tokenizer, fillings, packed_documents
+from courtside.llm.packing import Lengths, best_fit, bin_completion, default_tokenizer, fillings, packed_documents, token_pieces
 from courtside.llm.simhash import covering_masks, forest, near_duplicates
 from courtside.llm.toxicity import toxicity_scores
 from courtside.llm.url_templates import judge_urls
@@ -133,6 +133,17 @@ def test_packing(docs, empty):
     assert packed_documents(empty, default_tokenizer()).count() == 0
 
 
+def test_tokens_are_those_of_the_tokenizer_file(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    texts = ["<|endoftext|>", "<|startoftext|>", "one<|endoftext|>two <|startoftext|>, three", "<|endoftext|>\n<|endoftext|>."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in token_pieces(rows, default_tokenizer()).collect():
+        ids = tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, dtype="<u4").tolist() == [*ids, 1]
+
+
 def test_bin_completion_beats_best_fit():
     # Best fit needs one bin more for these lengths.
     bins = bin_completion(np.array([7, 7, 6, 5, 3, 2]), 15)
