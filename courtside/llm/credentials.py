@@ -27,7 +27,7 @@ STRONG = [
 ]
 WEAK = [
     ("short", r"((?i:password|passwd|secret|token|api_?key|pwd|passphrase))" + VALUE, 2, 4),
-    ("key40", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]{0,39}[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
+    ("key40", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]{0,39}[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
     ("user", r"((?i:user|username|login|account|client_?id|access_?key_?id))" + VALUE, 2, 3),
     ("endpoint", r"""(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]+""", 0, 10),
 ]

@@ -180,6 +180,15 @@ def test_credentials(spark, empty):
     assert linked_credentials(empty).count() == 0
 
 
+def test_credentials_of_settings_files(spark):
+    # Made-up credentials.
+    lines = ["AWS_ACCESS_KEY_ID=AKIA" + "Q7" * 8, "AWS_SECRET_ACCESS_KEY=" + "aB3/dE+gH1" * 4, "AWS_ENDPOINT=https://s3.example.com"]
+    text = "\n".join(lines)
+    row = linked_credentials(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    found = {s.kind: text[s.start:s.end] for s in row.spans}
+    assert found["key40"] == "aB3/dE+gH1" * 4 and found["endpoint"] == "https://s3.example.com" and "access" in found
+
+
 def test_urls(spark):
     rows = [(1, "https://A.example.com/en/1?x"), (2, "http://b.net/es/2#y"), (3, None), (4, "no address"),
             (5, "https://www.example.com/en/1"), (6, "https://c.org/es/77"), (7, "https://notexample.com/en/")]
