@@ -1,12 +1,14 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Vectors hold every whole word of a text (ASCII lower case), weighted by its
-document frequency over all texts. Words that no example has can't add to a
-product, but they lengthen a text's vector: their frequencies are counted and
-joined back, so that one shared word in a long text weighs as little as it should.
+A text's terms are its whole words (ASCII lower case) and, so that inflected
+forms of a word meet, the first 4 and 6 letters of longer words. Terms are
+numbered by a hash from 0 to 2^20 - 1, so that document frequencies, counted
+over all texts, always fit into a short array. No term is chosen or left out.
 
-Products with words that many examples have are one matrix product for a batch
-of texts; the others are added from an inverted index. No product is left out.
+Examples lie in blocks of similar ones. Rare terms have an inverted index; for
+the terms that many examples share, each block keeps its largest weights. These
+bound what a block can add to a cosine, and blocks that can't reach a text's
+k-th neighbour are skipped. That changes no result.
 
 Votes are weighted by cosine, and a monotone map fitted on left-out votes of
 the examples turns them into probabilities.
@@ -14,82 +16,111 @@ the examples turns them into probabilities.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.common import WORD_BYTES, documents, stored
 
+TERMS = 1 << 20
+STEMS = (4, 6)
+REMEMBERED_WORDS = 1 << 18
 BATCH = 256
+BLOCK = 64
 
 
-def word_counts(text: str | None) -> Counter:
-    """How often each word occurs in a text."""
-    return Counter((text or "").encode().translate(WORD_BYTES).split())
+class WordTerms(dict):
+    """Words seen so far, each with the row of `table` that lists its terms (TERMS: none)."""
+
+    def __init__(self) -> None:
+        self.table = np.full((1024, 1 + len(STEMS)), TERMS, dtype=np.int32)
+
+    def __missing__(self, word: bytes) -> int:
+        row = self[word] = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.full_like(self.table, TERMS)])
+        letters = word.decode()
+        stems = [letters[:n] + "-" if len(letters) > n else None for n in STEMS]
+        self.table[row] = [TERMS if t is None else zlib.crc32(t.encode()) % TERMS for t in (letters, *stems)]
+        return row
+
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of a text in ascending order, and how often each occurs."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        words = Counter((text or "").encode().translate(WORD_BYTES).split())
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), 1 + len(STEMS))
+        terms, at = np.unique(self.table[rows].ravel(), return_inverse=True)
+        times = np.bincount(at, times, len(terms))
+        return terms[terms < TERMS], times[terms < TERMS]
+
+
+def weigh(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The TF-IDF vector of a text, of length one (or zero)."""
+    weights = (1 + np.log(counts)) * idf[terms]
+    return weights / (np.sqrt(weights @ weights) or 1)
 
 
 class ExampleIndex:
-    """TF-IDF vectors of the examples: a matrix of the words that many have, an inverted index of the others."""
-
-    def __init__(self, ids: list[int], labels: list[int], terms: list[np.ndarray], counts: list[np.ndarray], idf: np.ndarray):
-        self.ids, self.labels, self.idf = np.array(ids, dtype=np.int64), np.array(labels, dtype=float), idf
-        weights = [self.weigh(t, n) for t, n in zip(terms, counts)]
-        lengths = np.array([np.sqrt(w @ w) for w in weights])
-        owner = np.repeat(np.arange(len(ids)), [len(t) for t in terms])
-        term = np.concatenate([np.zeros(0, dtype=np.int64), *terms])
-        weight = np.concatenate([np.zeros(0), *weights]) / np.where(lengths > 0, lengths, 1)[owner]
-        held = np.bincount(term, minlength=len(idf))
-        common = np.flatnonzero(held * 16 >= len(ids)) if ids else np.zeros(0, dtype=np.int64)
-        self.column = np.full(len(idf), -1)
+    """Block-max index of the examples' TF-IDF vectors."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray):
+        self.idf, n = idf, len(ids)
+        owner = np.repeat(np.arange(n), [len(t) for t, _ in vectors])
+        term = np.concatenate([np.zeros(0, dtype=np.int64), *[t for t, _ in vectors]])
+        weight = np.concatenate([np.zeros(0), *[weigh(t, c, idf) for t, c in vectors]])
+        common = np.flatnonzero(np.bincount(term, minlength=TERMS) * 16 >= max(n, 1))
+        self.column = np.full(TERMS, -1, dtype=np.int32)
         self.column[common] = np.arange(len(common))
         often = self.column[term] >= 0
-        self.matrix = np.zeros((len(common), len(ids)), dtype=np.float32)
-        self.matrix[self.column[term[often]], owner[often]] = weight[often]
-        order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
-        self.owner, self.weight = owner[order].astype(np.int32), weight[order].astype(np.float32)
-        self.start = np.searchsorted(term[order], np.arange(len(idf) + 1))
-
-    def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """TF-IDF weights, not yet of length one."""
-        return (1 + np.log(counts)) * self.idf[terms]
-
-    def nearest(self, terms: list[np.ndarray], counts: list[np.ndarray], k: int,
-                leave_out: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Per text the cosines and places of its k nearest examples of positive cosine, and its vector's length.
-
-        Both leave out the words that no example has. These lower all cosines of
-        a text by the same factor, so its neighbours are the same. Ties go to the first places.
-        """
-        for at in range(0, len(terms), BATCH):
-            some = range(at, min(at + BATCH, len(terms)))
-            lengths = np.zeros(len(some))
-            often, products = np.zeros((len(some), len(self.matrix)), dtype=np.float32), np.zeros((len(some), len(self.ids)))
-            for row, i in enumerate(some):
-                weights = self.weigh(terms[i], counts[i])
-                lengths[row] = np.sqrt(weights @ weights)
-                weights, column = weights / (lengths[row] or 1), self.column[terms[i]]
-                often[row, column[column >= 0]] = weights[column >= 0]
-                rare, weights = terms[i][column < 0], weights[column < 0]
-                sizes = self.start[rare + 1] - self.start[rare]
-                posts = np.arange(sizes.sum()) + np.repeat(self.start[rare] - np.cumsum(sizes) + sizes, sizes)
-                products[row] = np.bincount(self.owner[posts], self.weight[posts] * np.repeat(weights, sizes), len(self.ids))
-            products = (products + often @ self.matrix).round(6)
-            if leave_out is not None:
-                products[np.arange(len(some)), leave_out[at:at + BATCH]] = 0
-            least = np.partition(products, -k, axis=1)[:, -k] if len(self.ids) > k else np.zeros(len(some))
-            for cosines, low, length in zip(products, least, lengths):
-                hits = np.flatnonzero((cosines >= low) & (cosines > 0))
-                best = hits[np.argsort(-cosines[hits], kind="stable")[:k]]
-                yield cosines[best], best, float(length)
-
-
-def vote(toxic: np.ndarray, total: np.ndarray, base: float) -> np.ndarray:
-    """Share of label 1 in the summed cosines of neighbours; the base rate counts as half a close neighbour."""
-    return (toxic + 0.5 * base) / (total + 0.5)
+        matrix = np.zeros((n, len(common)), dtype=np.float32)
+        matrix[owner[often], self.column[term[often]]] = weight[often]
+        # Each example goes beside others that are closest to the same one of a few leaders.
+        order = np.argsort((matrix @ matrix[::BLOCK].T).argmax(axis=1), kind="stable") if n else np.arange(0)
+        self.place = np.argsort(order)  # of the examples as given
+        self.ids, self.labels = ids[order], labels[order].astype(float)
+        self.blocks = [matrix[order[at:at + BLOCK]] for at in range(0, n, BLOCK)]
+        self.largest = np.array([b.max(axis=0) for b in self.blocks]).reshape(len(self.blocks), len(common))
+        posts = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+        self.owner, self.weight = self.place[owner[posts]].astype(np.int32), weight[posts].astype(np.float32)
+        self.start = np.searchsorted(term[posts], np.arange(TERMS + 1)).astype(np.int64)
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, leave_out: np.ndarray | None = None) -> np.ndarray:
+        """A row per text: its cosines with its k nearest examples (more if tied), 0 for the others."""
+        found = np.zeros((len(vectors), len(self.ids)))
+        if not len(self.ids):
+            return found
+        often = np.zeros((len(vectors), self.largest.shape[1]), dtype=np.float32)
+        for row, (terms, counts) in enumerate(vectors):
+            weights, column = weigh(terms, counts, self.idf), self.column[terms]
+            often[row, column[column >= 0]] = weights[column >= 0]
+            rare, weights = terms[column < 0], weights[column < 0]
+            sizes = self.start[rare + 1] - self.start[rare]
+            posts = np.arange(sizes.sum()) + np.repeat(self.start[rare] - np.cumsum(sizes) + sizes, sizes)
+            found[row] = np.bincount(self.owner[posts], self.weight[posts] * np.repeat(weights, sizes), len(self.ids))
+        if leave_out is not None:
+            found[np.arange(len(vectors)), self.place[leave_out]] = -np.inf
+        k = min(k, len(self.ids))
+        bounds = often @ self.largest.T + np.maximum.reduceat(found, np.arange(0, len(self.ids), BLOCK), axis=1) + 1e-5
+        for step, block in enumerate(np.argsort(-bounds.sum(axis=0, where=bounds > 0))):
+            if step % 8 == 0:  # what is summed so far can only grow
+                least = np.partition(found, -k, axis=1)[:, -k]
+            rows = np.flatnonzero(bounds[:, block] >= least)
+            found[rows, block * BLOCK:(block + 1) * BLOCK] += often[rows] @ self.blocks[block].T
+        found = found.round(6)
+        least = np.partition(found, -k, axis=1)[:, -k:-k + 1 or None]
+        return np.where((found >= least) & (found > 0), found, 0)
+
+
+def votes(cosines: np.ndarray, labels: np.ndarray, base: float) -> np.ndarray:
+    """Share of label 1 in the neighbours' summed cosines; the base rate counts as half a close neighbour."""
+    return (cosines @ labels + 0.5 * base) / (cosines.sum(axis=1) + 0.5)
 
 
 def monotone(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +135,44 @@ def monotone(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tupl
     return np.array([x for x, _ in ends] or [0.0]), np.array([y for _, y in ends] or [0.0])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000, k: int = 15) -> DataFrame:
+def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of texts, and in how many of them each term occurs."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = WordTerms(), np.zeros(TERMS + 1, dtype=np.int64)
+        for batch in batches:
+            seen[TERMS] += batch.num_rows
+            for text in batch.column("text"):
+                seen[known.counts(text.as_py())[0]] += 1
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["term", "n"])
+
+    total = docs.select("text").mapInArrow(tally, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(TERMS + 1, dtype=np.int64)
+    seen[total["term"].to_numpy()] = total["n"].to_numpy()
+    return int(seen[TERMS]), seen[:TERMS]
+
+
+def example_vectors(docs: DataFrame, sample: DataFrame) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Ids, labels and term counts of the sampled texts, by id."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordTerms()
+        for batch in batches:
+            terms, counts = zip(*[known.counts(text.as_py()) for text in batch.column("text")]) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), *[pa.array([list(v) for v in c], pa.list_(pa.int64())) for c in
+                 (terms, [c.astype(np.int64) for c in counts])]], ["doc_id", "toxic", "terms", "counts"])
+
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
+            .mapInArrow(spell, "doc_id long, toxic int, terms array<long>, counts array<long>")
+            .groupBy("doc_id").agg(F.min(F.struct("terms", "counts", "toxic")).alias("x"))
+            .select("doc_id", "x.*").orderBy("doc_id").toArrow())
+    vectors = [(t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(rows["terms"], rows["counts"])]
+    return rows["doc_id"].to_numpy(), rows["toxic"].to_numpy(), vectors
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 1000, k: int = 50) -> DataFrame:
     """Score from 0 to 1 per row of (doc_id, text), with the nearest labelled examples as evidence.
 
     `labels` holds (doc_id, toxic) of the rows to learn from; up to
@@ -114,7 +182,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000
     Null and empty texts, and those that share no word with an example, score
     as examples without a neighbour do. Without labels every score is 0. Labels
     other than 0 and 1 are ignored. Repeated rows are each returned; of rows
-    that share the id of an example, one is the example.
+    that share the id of an example, one is the example. Examples that tie for
+    the k-th place all vote.
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
@@ -124,81 +193,29 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 2000
     picked = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for y in (0, 1)]
     sample = stored(picked[0].unionAll(picked[1]), "examples")  # at most 2 * max_examples short rows
 
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [word_counts(text) for text in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "toxic": rows["toxic"],
-                                "words": [b" ".join(c).decode() for c in found], "counts": [list(c.values()) for c in found]})
-
-    texts = docs.select("doc_id", "text")
-    examples = (texts.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
-                .mapInPandas(spell, "doc_id long, toxic int, words string, counts array<int>")
-                .groupBy("doc_id").agg(F.min(F.struct("words", "counts", "toxic")).alias("x"))
-                .select("doc_id", "x.*").orderBy("doc_id").collect())
-    terms: dict[bytes, int] = {}
-    held_terms = [np.array([terms.setdefault(w, len(terms)) for w in r.words.encode().split()], dtype=np.int64) for r in examples]
-    held_counts = [np.array(r.counts, dtype=np.int64) for r in examples]
-    numbers = spark.sparkContext.broadcast(terms)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = numbers.value.get
-        for rows in batches:
-            found = []
-            for text in rows["text"]:
-                counts = word_counts(text)
-                at = np.array([number(w, -1) for w in counts], dtype=np.int32)
-                n, new = np.array(list(counts.values()), dtype=np.int32), at < 0
-                others = [w for w, i in zip(counts, at.tolist()) if i < 0]
-                order = np.argsort(at[~new])
-                found.append((at[~new][order], n[~new][order], b" ".join(others).decode(), n[new]))
-            yield pd.DataFrame({"row": rows["row"], "doc_id": rows["doc_id"].astype("Int64")} | {
-                name: [f[i] for f in found] for i, name in enumerate(("terms", "counts", "others", "other_counts"))})
-
-    counted = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        count, "row long, doc_id long, terms array<int>, counts array<int>, others string, other_counts array<int>"), "word-counts")
-    n_docs, seen = counted.count(), np.zeros(len(terms))
-    for term, n in counted.select(F.explode("terms").alias("term")).groupBy("term").count().toPandas().itertuples(index=False):
-        seen[term] = n
-    idf = np.log((1 + n_docs) / (1 + seen))
-
-    # Squared weights of the words that no example has, summed per text.
-    words = F.arrays_zip(F.split("others", " ").alias("word"), F.col("other_counts").alias("n"))
-    others = (counted.where("others != ''").select("row", F.explode(words).alias("x"))
-              .select("row", F.xxhash64("x.word").alias("word"), "x.n"))
-    other = (1 + F.log("n")) * F.log((1 + n_docs) / (1 + F.col("n_docs")))
-    lengths = (others.join(others.groupBy("word").agg(F.count("*").alias("n_docs")), "word")
-               .groupBy("row").agg(F.sum(other * other).alias("other_squares")))
-
-    index = ExampleIndex([r.doc_id for r in examples], [r.toxic for r in examples], held_terms, held_counts, idf)
-    share = {y: n / min(n, max_examples) for y, n in totals.items()}
-    truth, weight = index.labels, np.array([share[r.toxic] for r in examples])
-    base = float(truth @ weight / weight.sum()) if len(examples) else 0.0
-    near = index.nearest(held_terms, held_counts, k, np.arange(len(examples)))
-    sums = np.array([(cosines @ truth[best], cosines.sum()) for cosines, best, _ in near]).reshape(-1, 2)
-    votes, chances = monotone(vote(*sums.T, base), truth, weight)
+    n_docs, seen = document_frequencies(docs)
+    ids, truth, vectors = example_vectors(docs, sample)
+    index = ExampleIndex(ids, truth, vectors, np.log((1 + n_docs) / (1 + seen)).astype(np.float32))
+    share = np.array([totals[y] / min(totals[y], max_examples) for y in truth.tolist()])
+    base = float(truth @ share / share.sum()) if len(ids) else 0.0
+    own = [votes(index.cosines(vectors[at:at + BATCH], k, np.arange(len(ids))[at:at + BATCH]), index.labels, base)
+           for at in range(0, len(ids), BATCH)]
+    voted, chances = monotone(np.concatenate([np.zeros(0), *own]), truth, share)
     model = spark.sparkContext.broadcast(index)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = model.value
-        for rows in batches:
-            near = list(index.nearest(list(rows["terms"]), list(rows["counts"]), k))
-            yield pd.DataFrame({"row": rows["row"], "doc_id": rows["doc_id"].astype("Int64"),
-                                "toxic": [float(c @ index.labels[best]) for c, best, _ in near],
-                                "total": [float(c.sum()) for c, *_ in near], "length": [length for *_, length in near],
-                                "evidence": [index.ids[best[:3]] for _, best, _ in near]})
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            length = np.sqrt(rows["length"] ** 2 + rows["other_squares"])
-            part = (rows["length"] / length.where(length > 0, 1)).to_numpy()
-            found = vote(rows["toxic"].to_numpy() * part, rows["total"].to_numpy() * part, base)
-            yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "score": np.interp(found, votes, chances),
-                                "evidence": rows["evidence"]})
-
-    compared = counted.select("row", "doc_id", "terms", "counts").mapInPandas(
-        compare, "row long, doc_id long, toxic double, total double, length double, evidence array<long>")
-    return (compared.join(lengths, "row", "left").withColumn("other_squares", F.coalesce("other_squares", F.lit(0.0)))
-            .mapInPandas(score, "doc_id long, score double, evidence array<long>"))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, known = model.value, WordTerms()
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH):
+                some = batch.slice(at, BATCH)
+                cosines = index.cosines([known.counts(text.as_py()) for text in some.column("text")], k)
+                near = np.argsort(-cosines, axis=1, kind="stable")[:, :3]
+                evidence = [index.ids[best[row[best] > 0]].tolist() for row, best in zip(cosines, near)]
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("doc_id"), pa.array(np.interp(votes(cosines, index.labels, base), voted, chances)),
+                     pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
+
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, evidence array<long>")
 
 
 def held_out(doc_id: str = "doc_id"):
