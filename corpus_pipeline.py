@@ -20,9 +20,9 @@ from courtside.llm.toxicity import held_out, toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are toxic with a probability of 0.7 or more."""
+    """Leave out documents that are more likely toxic than not."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    toxic = toxicity_scores(docs, labels).where("score >= 0.7").select("doc_id")
+    toxic = toxicity_scores(docs, labels).where("score >= 0.5").select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
