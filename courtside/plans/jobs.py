@@ -33,10 +33,12 @@ from courtside.operators import pages as P
 from courtside.operators import pca as PCA
 from courtside.operators import profiles as PR
 from courtside.operators.scaling import minmax_scale
+from courtside.plans import clean as CL
 from courtside.plans import ingest as I
 from courtside.plans import reports as R
 from courtside.plans.reports import _STATS_COLS, CURRENT_STATS_SQL, money_sql
 from courtside.plans import segmentation as S
+from courtside.plans.pay import expected_salary
 from courtside.session import ensure_checkpoint_dir
 from courtside.sources import stored as ST
 from courtside.sources import tables as TB
@@ -75,8 +77,11 @@ def season_label_job(spark: SparkSession, base: str) -> DataFrame:
     return L.season_option_labels(TB.crawl_pages(spark, base))
 
 
-def page_scan_job(spark: SparkSession, base: str) -> DataFrame:
-    return L.page_scan(TB.crawl_pages(spark, base))
+def page_scan_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Every link with its stored page; links without one are also stored as rejects."""
+    found = L.page_scan(TB.crawl_pages(spark, base))
+    missing = found.where(F.col("page_id").isNull()).withColumn("reason", F.lit("no_page"))
+    return keep(spark, "page_scan", found, store_root, rejects=missing)
 
 
 def latest_page_fetch_job(spark: SparkSession, base: str) -> DataFrame:
@@ -107,10 +112,13 @@ def salary_headers_job(spark: SparkSession, base: str) -> DataFrame:
     return _with_url(meta, PT.salary_headers(e)).select("page_id", "url", "header")
 
 
-def stats_rows_job(spark: SparkSession, base: str) -> DataFrame:
+def stats_rows_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """The accepted rows of the pages; rejected ones are stored with their reason."""
     crawl = TB.crawl_pages(spark, base)
     _, e = PT.page_elements(crawl, P.stats_season_page())
-    return PT.stats_rows(e).where(F.col("reason").isNull()).select("page_id", "row_idx", "cells")
+    rows = PT.stats_rows(e)
+    return keep(spark, "stats_rows", rows.where(F.col("reason").isNull()).select("page_id", "row_idx", "cells"), store_root,
+                rejects=rows.where(F.col("reason").isNotNull()).select("page_id", "row_idx", "reason", "cells"))
 
 
 def salary_rows_job(spark: SparkSession, base: str) -> DataFrame:
@@ -119,10 +127,13 @@ def salary_rows_job(spark: SparkSession, base: str) -> DataFrame:
     return PT.salary_rows(e)
 
 
-def injury_rows_job(spark: SparkSession, base: str) -> DataFrame:
+def injury_rows_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """The accepted rows of the pages; rejected ones are stored with their reason."""
     crawl = TB.crawl_pages(spark, base)
     _, e = PT.page_elements(crawl, P.injury_type_page(), ["tr", "td", "span"])
-    return PT.injury_rows(e).where(F.col("reason").isNull()).select("page_id", "row_idx", "cells")
+    rows = PT.injury_rows(e)
+    return keep(spark, "injury_rows", rows.where(F.col("reason").isNull()).select("page_id", "row_idx", "cells"), store_root,
+                rejects=rows.where(F.col("reason").isNotNull()).select("page_id", "row_idx", "reason", "cells"))
 
 
 def header_variants_job(spark: SparkSession, base: str) -> DataFrame:
@@ -133,24 +144,34 @@ def header_variants_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_ingest(spark: SparkSession, ingest: I.Ingest, store_root: str | None = None,
-                 overwrite: bool = False) -> DataFrame:
+                 overwrite: bool = False, run_id: str | None = None) -> DataFrame:
     """Store the rows and rejects of an ingest as one run, and return the rows as stored.
 
     They are added to the tables ``<site>_lines`` (each row with its page and
     place there) and ``<site>_rejects``, or replace them with ``overwrite``.
-    Without rows, no table is created.
+    Without rows, no table is created. Readers see rows and rejects together or
+    not at all, and repeating a run under the same ``run_id`` adds nothing.
     """
     store = ST.ParquetStore(spark, store_root or scratch_path(spark, "store"))
-    run_id = f"run-{uuid.uuid4().hex}"
-    for table, rows in (("lines", ingest.rows), ("rejects", ingest.rejects)):
-        if overwrite:
-            store.overwrite(f"{ingest.site}_{table}", rows, run_id)
-        else:
-            store.append(f"{ingest.site}_{table}", rows, run_id, rows.schema)
+    run_id = run_id or f"run-{uuid.uuid4().hex}"
+    tables = {f"{ingest.site}_lines": ingest.rows, f"{ingest.site}_rejects": ingest.rejects}
+    if overwrite:
+        for table, rows in tables.items():
+            store.overwrite(table, rows, run_id)
+    else:
+        store.write_run(run_id, ingest.site, tables)
     ingest.release()
     return store.read_run(f"{ingest.site}_lines", run_id, ingest.rows.schema)
 
 
+def keep(spark: SparkSession, name: str, rows: DataFrame, store_root: str | None = None, **others: DataFrame) -> DataFrame:
+    """Write a table, and others that belong to it, as one run of the store, and return its rows as stored."""
+    store = ST.ParquetStore(spark, store_root or scratch_path(spark, "store"))
+    run_id = f"run-{uuid.uuid4().hex}"
+    store.write_run(run_id, name, {name: rows, **{f"{name}_{part}": df for part, df in others.items()}})
+    return store.read_run(name, run_id, rows.schema)
+
+
 def ingest_stats_job(spark: SparkSession, base: str, store_root: str | None = None,
                      overwrite: bool = False) -> DataFrame:
     return store_ingest(spark, I.ingest_stats(TB.crawl_pages(spark, base)), store_root, overwrite)
@@ -200,10 +221,8 @@ def load_all_sources(spark: SparkSession, crawl: DataFrame, store, run_time: dt.
         if not store.committed(run_id, table):
             ingest = ingest_fn(crawl)
             rows = ingest.table_rows().withColumn("loaded_at", F.lit(run_time).cast("timestamp"))
-            store.append(table, ST.align_to(rows, schema), run_id, schema)
-            store.append(f"{site}_rejects", ingest.rejects, run_id, ingest.rejects.schema)
+            store.write_run(run_id, table, {table: ST.align_to(rows, schema), f"{site}_rejects": ingest.rejects})
             ingest.release()
-            store.mark_committed(run_id, table)
         appended = store.run_rows(table, run_id)
         rejects = store.run_rows(f"{site}_rejects", run_id)
         summary.append((table, site, int(appended), int(rejects), "ok"))
@@ -243,14 +262,27 @@ def stored_table_scan_job(spark: SparkSession, base: str) -> DataFrame:
     return TB.player_stats(spark, base)
 
 
-def stored_table_append_job(spark: SparkSession, base: str,
-                            run_time: dt.datetime | None = None) -> DataFrame:
-    stored = TB.player_stats(spark, base)
-    new = I.ingest_stats(TB.crawl_pages(spark, base)).table_rows()
+def stored_table_append_job(spark: SparkSession, base: str, run_time: dt.datetime | None = None,
+                            store_root: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Append the crawl's stat lines to the stored table, or replace it with ``overwrite``, and return all its rows.
+
+    New rows go into the store's table ``player_stats``, which is created if
+    absent; rows that the folder already holds are read from there. Each run adds its rows again.
+    """
+    store = ST.ParquetStore(spark, store_root or scratch_path(spark, "store"))
     run_time = run_time or dt.datetime(2022, 4, 1, tzinfo=dt.timezone.utc)
-    new = ST.align_to(new.withColumn("loaded_at", F.lit(run_time).cast("timestamp")),
-                      stored.schema)
-    return stored.unionByName(new)
+    ingest = I.ingest_stats(TB.crawl_pages(spark, base))
+    new = ST.align_to(ingest.table_rows().withColumn("loaded_at", F.lit(run_time).cast("timestamp")), STATS_SCHEMA)
+    run_id = f"run-{uuid.uuid4().hex}"
+    if overwrite:
+        store.overwrite("player_stats", new, run_id)
+    else:
+        store.write_run(run_id, "player_stats", {"player_stats": new})
+    ingest.release()
+    written = store.read("player_stats", STATS_SCHEMA) if store.exists("player_stats") else spark.createDataFrame([], STATS_SCHEMA)
+    if overwrite or not ST.path_exists(spark, TB.table_path(base, "player_stats")):
+        return written
+    return TB.player_stats(spark, base).unionByName(written)
 
 
 def union_batches_job(spark: SparkSession, base: str) -> DataFrame:
@@ -274,6 +306,41 @@ def preview_table_job(spark: SparkSession, base: str) -> DataFrame:
     return R.preview_table(TB.player_stats(spark, base), 5)
 
 
+# -- clean tables -------------------------------------------------------------------------
+
+
+def clean_salaries_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Write the clean salary table, and apart from it the stored rows without a season."""
+    salaries = TB.player_salaries(spark, base)
+    return keep(spark, "clean_salaries", CL.clean_salaries(salaries), store_root, rejects=CL.salary_seasons(salaries)[1])
+
+
+def clean_injuries_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    return keep(spark, "clean_injuries", CL.clean_injuries(TB.player_injuries(spark, base)), store_root)
+
+
+def player_season_mart_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    mart = CL.player_season_mart(TB.player_stats(spark, base), TB.player_salaries(spark, base), TB.player_injuries(spark, base))
+    return keep(spark, "player_season_mart", mart, store_root)
+
+
+def expected_salary_job(spark: SparkSession, base: str) -> DataFrame:
+    return expected_salary(player_season_mart_job(spark, base))
+
+
+def injury_aftermath_job(spark: SparkSession, base: str) -> DataFrame:
+    return CL.injury_aftermath(TB.player_stats(spark, base), TB.player_injuries(spark, base))
+
+
+def injury_return_gaps_job(spark: SparkSession, base: str) -> DataFrame:
+    return CL.injury_return_gaps(TB.player_injuries(spark, base))
+
+
+def page_vs_stored_lines_job(spark: SparkSession, base: str) -> DataFrame:
+    lines = I.ingest_stats(TB.crawl_pages(spark, base)).table_rows()
+    return CL.page_vs_stored_lines(lines, TB.player_stats(spark, base))
+
+
 # -- column functions as reports -----------------------------------------------------------
 
 
@@ -386,6 +453,28 @@ def segment_points_job(spark: SparkSession, base: str) -> DataFrame:
     return S.segment_points(S.segment_players(TB.player_stats(spark, base), components=3))
 
 
+def three_component_segments_job(spark: SparkSession, base: str) -> DataFrame:
+    """Size and average profile of each segment on three components."""
+    return S.segment_report(S.segment_players(TB.player_stats(spark, base), components=3))
+
+
+def three_component_elbow_job(spark: SparkSession, base: str) -> DataFrame:
+    """Within-segment sum of squares on three components, for 1 to 29 segments."""
+    return K.elbow(spark, S.saved(pca_project_job(spark, base, 3)), columns=["PCA1", "PCA2", "PCA3"])
+
+
+def label_segments_job(spark: SparkSession, base: str, names: dict[int, str] = S.SEGMENT_NAMES,
+                       earlier: DataFrame | None = None) -> DataFrame:
+    """Three-component segments named after those of the fit before the latest load, or of a given one (name, Cluster)."""
+    stats = TB.player_stats(spark, base)
+    if earlier is None:
+        latest = stats.where(F.col("flag") == "Season_Regular_2021_22").agg(F.max("loaded_at").alias("at"))
+        before = stats.join(F.broadcast(latest), F.col("loaded_at") < F.col("at"), "left_semi")
+        if PR.kept_profiles(before).limit(6).count() == 6:
+            earlier = S.segment_players(before, components=3).assignment
+    return S.carried_names(S.segment_players(stats, components=3).assignment, earlier, names)
+
+
 def similar_players_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     return S.similar_players(_scaled(spark, base), k)
 
@@ -532,7 +621,10 @@ def rolling_player_form_job(spark: SparkSession, base: str) -> DataFrame:
     return R.rolling_player_form(_stats(spark, base))
 
 
-def stats_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
+def stats_quality_report_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Failures per season label; failing lines are stored with the names of the rules, apart from the others."""
+    good, bad = R.quarantine(_stats(spark, base))
+    keep(spark, "checked_stats", good, store_root, quarantine=bad)
     return R.stats_quality_report(_stats(spark, base))
 
 

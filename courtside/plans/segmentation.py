@@ -219,6 +219,54 @@ def label_segments(assignment: DataFrame, labels: dict[int, str],
     return assignment.withColumn(column, F.try_element_at(F.create_map(*pairs), F.col("Cluster")))
 
 
+# Names given to the segments of the first published fit, by cluster number.
+SEGMENT_NAMES = {0: "robin", 1: "player", 2: "wingers", 3: "giants", 4: "superhero", 5: "outsider"}
+
+
+def best_pairing(overlap: dict[tuple[int, str], int], clusters: Sequence[int], names: Sequence[str]) -> dict[int, str]:
+    """Give every cluster a name of its own so that the most members agree; both lists are short.
+
+    Goes through the clusters one by one and keeps, for each set of names
+    already used, only the best pairing so far.
+    """
+    if len(names) < len(clusters):
+        raise ValueError(f"{len(clusters)} clusters need as many names, not {len(names)}")
+    best: dict[frozenset[str], tuple[int, dict[int, str]]] = {frozenset(): (0, {})}
+    for cluster in clusters:
+        longer: dict[frozenset[str], tuple[int, dict[int, str]]] = {}
+        for used, (agree, pairs) in best.items():
+            for name in names:
+                total = agree + overlap.get((cluster, name), 0)
+                if name not in used and total > longer.get(used | {name}, (-1, {}))[0]:
+                    longer[used | {name}] = total, {**pairs, cluster: name}
+        best = longer
+    return max(best.values(), key=lambda found: found[0])[1]
+
+
+def carried_names(assignment: DataFrame, earlier: DataFrame | None, names: dict[int, str] = SEGMENT_NAMES) -> DataFrame:
+    """Name the segments of a new fit after those of an earlier fit that hold most of the same players.
+
+    Both inputs have (name, Cluster); ``names`` maps the earlier fit's clusters.
+    Returns name, Cluster, earlier (the player's name before, if any) and
+    segment. Without an earlier fit, clusters get their own number's name. Only
+    the counts per pair of segments are collected.
+    """
+    rows = assignment.select("name", "Cluster")
+    if earlier is None:
+        return label_segments(rows.withColumn("earlier", F.lit(None).cast("string")), names, "segment")
+    before = label_segments(earlier.select("name", "Cluster"), names, "earlier").select("name", "earlier")
+    rows = saved(rows.join(before, "name", "left"))
+    counts = rows.groupBy("Cluster", "earlier").count().collect()
+    clusters = sorted({r.Cluster for r in counts})
+    pairs = best_pairing({(r.Cluster, r.earlier): r["count"] for r in counts if r.earlier}, clusters, sorted(set(names.values())))
+    return label_segments(rows, pairs, "segment")
+
+
+def segment_report(seg: Segmentation) -> DataFrame:
+    """Cluster, players and the average unscaled profile of each segment."""
+    return cluster_sizes(seg.assignment).join(cluster_profiles(seg.profiles, seg.assignment), "Cluster")
+
+
 def segment_points(seg: Segmentation, labels: dict[int, str] | None = None) -> DataFrame:
     """The rows behind the segment scatter plots: name, PCA1..PCA3, Cluster and segment name.
 

@@ -5,8 +5,9 @@ Both stores have ``read``, ``append`` and ``overwrite``:
 * ``ParquetStore`` keeps each table in a folder of Parquet files under a root
   folder (local, HDFS or an object store). An append of a run goes to its own
   ``run_id=...`` partition and replaces only that partition, so repeating the
-  append of a run after a failure never duplicates rows. Its commit markers let
-  the loader of all sources resume a stopped run.
+  append of a run after a failure never duplicates rows. ``write_run`` writes
+  several tables as one unit: readers see its rows only once all are written,
+  and a committed unit isn't written again.
 * ``JdbcStore`` reads and appends over JDBC, with a partitioned parallel scan. A
   repeated append adds its rows again, so the loader doesn't write to it.
 
@@ -48,6 +49,12 @@ def union_batches(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new, allowMissingColumns=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
 class ParquetStore:
     """Tables as Parquet folders under ``root``."""
 
@@ -83,6 +90,8 @@ class ParquetStore:
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         df = reader.parquet(self.path(table))
+        if stopped := self._unfinished(table):
+            df = df.where(~F.col(RUN_COLUMN).cast("string").isin(stopped))
         cols = [c for c in df.columns if c != RUN_COLUMN]
         df = df.select(*cols)
         return align_to(df, schema) if schema is not None else df
@@ -117,9 +126,32 @@ class ParquetStore:
         return self._exists(self._marker(run_id, table))
 
     def mark_committed(self, run_id: str, table: str) -> None:
+        self._touch(self._marker(run_id, table))
+
+    def _touch(self, path: str) -> None:
+        fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
+
+    def _unfinished(self, table: str) -> list[str]:
+        """Runs that began to write to a table as part of a unit and never committed it."""
         fs, jvm = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(self._marker(run_id, table)), True)
-        out.close()
+        begun = fs.globStatus(jvm.org.apache.hadoop.fs.Path(self.root, f"_begun/*/*/{table}")) or []
+        units = [found.getPath().getParent() for found in begun]
+        return [u.getParent().getName() for u in units if not self.committed(u.getParent().getName(), u.getName())]
+
+    def write_run(self, run_id: str, unit: str, tables: dict[str, DataFrame]) -> None:
+        """Append the rows of one run to several tables as a unit.
+
+        A run that stops halfway stays invisible to ``read``. Repeating it under
+        its id replaces what it wrote; once committed, it isn't written again.
+        """
+        if self.committed(run_id, unit):
+            return
+        for table in tables:
+            self._touch(os.path.join(self.root, "_begun", run_id, unit, table))
+        for table, rows in tables.items():
+            self.append(table, rows, run_id, rows.schema)
+        self.mark_committed(run_id, unit)
 
 
 class JdbcStore:
