@@ -37,6 +37,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def as_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Whole-number columns as text, on the way into pandas.
+
+    pandas turns whole numbers into floats where one is missing, which changes those beyond 2^53.
+    """
+    return df.withColumns({c: F.col(c).cast("string") for c in columns})
+
+
+def as_numbers(df: DataFrame, columns: list[str], kind: str = "long") -> DataFrame:
+    """The columns of `as_text`, back from pandas, as whole numbers."""
+    return df.withColumns({c: F.col(c).cast(kind) for c in columns})
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case, other letters as they are."""
     plain = F.octet_length(text) == F.char_length(text)

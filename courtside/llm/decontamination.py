@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import WORD_BYTES, documents, stored
+from courtside.llm.common import as_numbers, as_text, WORD_BYTES, documents, stored
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -167,6 +167,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, shar
         "n_words": F.lit(0).cast("long"), "spans": F.expr("cast(array() as array<struct<first:int,end:int>>)"),
         "items": F.expr("cast(array() as array<string>)")})
 
+    whole = [f.name for f in docs.select(*own).schema if f.dataType.typeName() == "long"]
+
     def search(phrases):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in batches:
@@ -193,7 +195,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, shar
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         phrases = docs.sparkSession.sparkContext.broadcast(Phrases([tuple(r) for r in part.collect()], window))
-        found = found.mapInPandas(search(phrases), found.schema)
+        found = as_numbers(as_text(found, whole).mapInPandas(search(phrases), as_text(found, whole).schema), whole)
         if block < blocks - 1:
             found = stored(found, "searched")
     return found

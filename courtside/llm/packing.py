@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import documents, stored
+from courtside.llm.common import as_numbers, as_text, documents, stored
 
 END = np.array([1], dtype="<u4").tobytes()
 
@@ -69,7 +70,8 @@ class WordIds:
             bare = {}
             for w in new:
                 core, mark = (w[:-1], w[-1]) if w[-1] in ".," else (w, "")
-                if core.isalpha():
+                # Some letters become a letter and a mark, which the tokenizer joins with what follows.
+                if core.isalpha() and (core.isascii() or unicodedata.normalize("NFC", core.lower()).isalpha()):
                     bare[w] = (core.lower() if core.isascii() else core), mark
             self._learn_letters(list({core for core, _ in bare.values()}.difference(known)))
             marks = {mark: self._ids(mark) if mark else b"" for mark in ("", ".", ",")}
@@ -104,8 +106,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, room: int = 4096, end: bytes =
                     out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+    return as_numbers(as_text(docs.select("doc_id", "text"), ["doc_id"]).mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids_crc32 long, ids binary"), ["doc_id"])
 
 
 class Lengths:
@@ -242,8 +244,9 @@ def pack_pieces(pieces: DataFrame, room: int = 4096, group_rows: int = 50_000) -
                            offset=offset[order])[[*out, "sequence_id", "offset"]]
 
     dealt = pieces.select(*out, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("_group"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(*out).schema)
-    return dealt.groupBy("_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
+    dealt = as_text(dealt, ["doc_id"])
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.drop("_group").schema)
+    return as_numbers(dealt.groupBy("_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long"), ["doc_id"])
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, room: int = 4096) -> DataFrame:

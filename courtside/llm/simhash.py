@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import documents, stored
+from courtside.llm.common import as_numbers, as_text, documents, stored
 from courtside.llm.components import connected_components
 
 BITS = 64
@@ -136,9 +136,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, bu
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             values = np.array([fingerprint(t, shingle_words) for t in rows["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "print": values.view(np.int64)})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "print": values.view(np.int64)})
 
-    found = stored(docs.select("doc_id", "text").mapInPandas(prints, "doc_id long, print long"), "fingerprints")
+    found = as_text(docs.select("doc_id", "text"), ["doc_id"]).mapInPandas(prints, "doc_id string, print long")
+    found = stored(as_numbers(found, ["doc_id"]), "fingerprints")
     nodes = stored(found.groupBy("print").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
 
     masks = covering_masks(radius)

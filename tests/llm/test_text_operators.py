@@ -137,7 +137,8 @@ def test_tokens_are_those_of_the_tokenizer_file(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    texts = ["<|endoftext|>", "<|startoftext|>", "one<|endoftext|>two <|startoftext|>, three", "<|endoftext|>\n<|endoftext|>."]
+    texts = ["<|endoftext|>", "<|startoftext|>", "one<|endoftext|>two <|startoftext|>, three", "<|endoftext|>\n<|endoftext|>.",
+             "x \u0958.", "x \u095c, y", "\u0130. \u0130", "É. e\u0301."]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in token_pieces(rows, default_tokenizer()).collect():
         ids = tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids
@@ -249,6 +250,15 @@ def test_toxicity_weighs_whole_texts(spark):
     assert got == {200: True, 201: False, 202: False, 203: False}
 
 
+def test_large_ids_beside_a_missing_one(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 2, None]
+    docs = spark.createDataFrame([(i, PASSAGE) for i in ids], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    labels = spark.createDataFrame([(ids[0], 1)], "doc_id long, toxic int")
+    for found in (benchmark_hits(docs, items), near_duplicates(docs), packed_documents(docs, default_tokenizer()), toxicity_scores(docs, labels)):
+        assert {r.doc_id for r in found.collect()} == set(ids)
+
+
 def test_pipeline(spark, data_root):
     import corpus_pipeline
 
