@@ -323,24 +323,35 @@ def ingest_injuries(crawl: DataFrame) -> Ingest:
                   {"elements": elements, "links": links})
 
 
-def accepted_rows_per_page(pages: DataFrame) -> DataFrame:
-    """page_id, rows: how many rows the ingest of the page's site accepts from it.
+def rows_of_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Accepted and rejected rows of complete pages of all sites, each read by its site's parser.
 
-    ``pages`` holds page_id, site, url and html of complete pages; each page
-    is read by the parser of its site, and index pages are skipped.
+    ``pages`` holds page_id, site, url and html; index pages are skipped.
+    Returns (page_id, row_idx, header, cells), (page_id, row_idx, reason,
+    cells) and the element tables kept meanwhile, to be released by the caller.
+    Salary rows go by position and have no header.
     """
     site = F.col("site")
+    injury_columns = [c for c in INJURY_OUT if c != "flag"]
+    text_array = "array<string>"
     parts = [
-        ((site == "stats") & ~P.stats_index(), PT.ROW_TAGS, stats_page_rows),
-        ((site == "salaries") & ~P.salary_index(), ["tr", "td", "th"], salary_page_rows),
-        ((site == "injuries") & ~P.injury_index(), ["tr", "td", "th", "span"], injury_page_rows),
+        ((site == "stats") & ~P.stats_index(), PT.ROW_TAGS, stats_page_rows,
+         F.transform("header", stored_stats_name), F.col("cells")),
+        ((site == "salaries") & ~P.salary_index(), ["tr", "td", "th"], salary_page_rows,
+         F.lit(None).cast(text_array), F.col("cells")),
+        ((site == "injuries") & ~P.injury_index(), ["tr", "td", "th", "span"], injury_page_rows,
+         F.array(*[F.lit(c) for c in injury_columns]), F.array(*injury_columns)),
     ]
-    out = None
-    for which, tags, rows_fn in parts:
-        accepted, _ = rows_fn(scan_elements(pages.where(which), tags, ancestors=False))
-        counts = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("rows"))
-        out = counts if out is None else out.unionByName(counts)
-    return out
+    rows, rejects, kept = None, None, []
+    for which, tags, rows_fn, header, cells in parts:
+        elements = _parsed(pages.where(which), tags)
+        good, bad = rows_fn(elements)
+        good = good.select("page_id", "row_idx", header.cast(text_array).alias("header"), cells.cast(text_array).alias("cells"))
+        bad = bad.select("page_id", "row_idx", "reason", "cells")
+        rows = good if rows is None else rows.unionByName(good)
+        rejects = bad if rejects is None else rejects.unionByName(bad)
+        kept.append(elements)
+    return rows, rejects, kept
 
 
 # -- reports over the ingests ----------------------------------------------------------

@@ -7,8 +7,10 @@ after every micro-batch.
 * ``stream_injury_counts`` and ``stream_salary_trend`` keep per-group counts
   and sums as streaming aggregation state and rewrite the (small) result
   table after each batch.
-* ``stream_page_ingest`` keeps, per page URL, the fetch that was applied and
-  the number of rows it gave, as an append-only log partitioned by batch id. A
+* ``stream_page_ingest`` stores the rows and rejects of every page it applies,
+  and then an entry per page URL with the applied fetch, all partitioned by
+  batch id. Rows count only through their page's entry, so a batch that stopped
+  before its entries were written has changed nothing yet. A
   batch applies a fetch only when it is newer than the URL's applied fetch
   (fetched_at, then page_id), so an older fetch arriving late changes nothing;
   a newer one replaces the URL's rows whole. Replaying a batch after a failure
@@ -28,7 +30,7 @@ from courtside.functions.numbers import parse_money
 from courtside.functions.text import injury_year
 from courtside.operators import links as L
 from courtside.operators import pages as P
-from courtside.plans.ingest import accepted_rows_per_page
+from courtside.plans.ingest import rows_of_pages
 from courtside.sources.tables import table_path
 
 
@@ -105,6 +107,21 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+PAGE_ROWS_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("row_idx", T.IntegerType()),
+    T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("batch", T.LongType()),
+])
+
+
+def _write_batch(df: DataFrame, epoch_id: int, path: str) -> None:
+    """Write a batch's part of a table; repeating the batch replaces it."""
+    (df.withColumn("batch", F.lit(int(epoch_id)).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
 def applied_fetches(spark: SparkSession, log: str) -> DataFrame:
     """Per URL the newest applied fetch in the log (ties: larger page_id)."""
     if not _is_dir(spark, log):
@@ -132,7 +149,9 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root:
            > F.struct(F.col("a_at").alias("fetched_at"), F.col("a_page").alias("page_id"))))
     pages = usable.select("page_id", "html").join(
         newer.select("page_id", "url", "site", "complete"), "page_id")
-    counts = accepted_rows_per_page(pages.where(F.col("complete")))
+    store_page_rows(pages, newer.where(~F.col("complete")), epoch_id, root)
+    counts = page_rows(spark, root).where(F.col("batch") == int(epoch_id)).groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("rows"))
     index = P.stats_index() | P.salary_index() | P.injury_index()
     entries = pages.join(counts, "page_id", "left").join(
         newer.select("page_id", "fetched_at"), "page_id").select(
@@ -140,16 +159,36 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root:
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         "complete",
         F.when(index, F.col("html")).alias("html"),
-        F.lit(int(epoch_id)).cast("bigint").alias("batch"),
     )
-    (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(log))
-    rejects = newer.where(~F.col("complete")).select(
-        "url", F.lit(None).cast("string").alias("flag"), F.lit(None).cast("int").alias("row_idx"),
-        F.lit("truncated").alias("reason"), F.array().cast("array<string>").alias("cells"),
-        F.lit(int(epoch_id)).cast("bigint").alias("batch"))
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(os.path.join(root, "rejects")))
+    _write_batch(entries, epoch_id, log)
+
+
+def store_page_rows(pages: DataFrame, truncated: DataFrame, epoch_id: int, root: str) -> None:
+    """Store the rows and all rejects of a batch's pages, before the batch takes effect."""
+    rows, rejects, kept = rows_of_pages(pages.where(F.col("complete")))
+    _write_batch(rows, epoch_id, os.path.join(root, "rows"))
+    none, no_cells = F.lit(None), F.array().cast("array<string>").alias("cells")
+    rejects = rejects.join(pages.select("page_id", "url"), "page_id").select("url", "page_id", "row_idx", "reason", "cells")
+    _write_batch(rejects.unionByName(truncated.select(
+        "url", "page_id", none.cast("int").alias("row_idx"), F.lit("truncated").alias("reason"), no_cells)),
+        epoch_id, os.path.join(root, "rejects"))
+    for elements in kept:
+        elements.unpersist()
+
+
+def page_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All stored page rows with their batch, also those that a later fetch replaced."""
+    path = os.path.join(root, "rows")
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], PAGE_ROWS_SCHEMA)
+    return spark.read.schema(PAGE_ROWS_SCHEMA).parquet(path)
+
+
+def current_page_rows(spark: SparkSession, root: str) -> DataFrame:
+    """url, page_id, row_idx, header, cells: the rows of every URL's applied fetch."""
+    applied = applied_fetches(spark, os.path.join(root, "log")).select("url", "page_id")
+    rows = page_rows(spark, root).drop("batch").dropDuplicates(["page_id", "row_idx"])
+    return applied.join(rows, "page_id").select("url", "page_id", "row_idx", "header", "cells")
 
 
 def page_ingest_state(spark: SparkSession, root: str) -> DataFrame:

@@ -98,6 +98,36 @@ def test_stream_page_ingest_ignores_older_fetches(spark, tmp_path):
     assert out["https://inj.z.test/i/ankle"].rows == 1
 
 
+def test_stream_stores_rows_and_resumes_between_two_writes(spark, tmp_path, monkeypatch):
+    folder, root = str(tmp_path), os.path.join(str(tmp_path), "pages")
+    rows = crawl_rows()
+    names = ['<a href="/p/3">Cy Orr</a><span>CCC</span>', "<span>DDD</span>", '<a href="/p/4">Di Fox</a><span>DDD</span>']
+    newer = (100, "stats", SEASON, T0 + dt.timedelta(days=1), 200, stats_page(names, [["PG", "70", "37.5"], ["C", "1", "2"], ["C", "3", "4"]]))
+    write_parts(spark, folder, "crawl_pages", CRAWL_SCHEMA, [rows, [newer]])
+    write, calls = S._write_batch, []
+
+    def stops_once(df, epoch_id, path):
+        calls.append(path)
+        if epoch_id == 1 and path.endswith("log") and sum(p.endswith("log") for p in calls) == 2:
+            raise OSError("stopped for the test")
+        write(df, epoch_id, path)
+
+    monkeypatch.setattr(S, "_write_batch", stops_once)
+    try:
+        S.stream_page_ingest(spark, folder, root, files_per_batch=1)
+    except Exception:
+        pass
+    now = {r.cells[1] for r in S.current_page_rows(spark, root).where(f"url = '{SEASON}'").collect()}
+    assert now == {"Ada Stone AAA", "Bo Lee BBB"}
+    out = {r.url: r.rows for r in S.stream_page_ingest(spark, folder, root, files_per_batch=1).collect()}
+    current = S.current_page_rows(spark, root)
+    now = {r.cells[1] for r in current.where(f"url = '{SEASON}'").collect()}
+    assert now == {"Cy Orr CCC", "Di Fox DDD"} and out[SEASON] == 2
+    assert current.count() == sum(out.values())
+    rejects = spark.read.parquet(f"{root}/rejects").collect()
+    assert ("span_without_link", SEASON) in {(r.reason, r.url) for r in rejects}
+
+
 def test_rejects_report_counts_by_site_and_reason(spark):
     from courtside.plans import ingest as I
 
