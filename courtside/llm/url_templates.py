@@ -1,11 +1,13 @@
 """Verdicts on web addresses from rules and from a tree of path templates.
 
 Rules name a host and the start of a path; the longest one that fits decides.
-Other addresses are judged by their path template. Per host, path segments
-that vary (numbers, long mixed ids, or a place in the tree with many different
-values) become wildcards. Branches whose labelled purity doesn't differ
-statistically from that of the same branch across all hosts are merged with
-it. A template is blocked if its smoothed share of blocked labels is high.
+Other addresses are judged by their path template, in which variable segments
+(numbers, long mixed ids) are wildcards. Templates form a tree, with a branch
+for every start of a path, once per host and once over all hosts. From the root
+down, each branch corrects the share of blocked labels found so far, by as much as
+its own labels weigh; branches that don't differ statistically are merged with it.
+So rare branches follow the ones above them, and branches with many labels
+keep their own share, however many others lie beside them.
 
 Addresses that a rule decides serve as the labels. Only counts per template
 are shuffled for the tree, never pages.
@@ -52,58 +54,56 @@ def template_of(path: Column) -> Column:
     return F.array_join(segments, "/")
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, many_values: int = 50,
+def corrected(share: Column, n: Column, bad: Column, prior_weight: float, z: float) -> Column:
+    """A branch's share of blocked labels: the one above it, unless its own labels clearly differ."""
+    alike = F.abs(bad / F.greatest(n, F.lit(1)) - share) <= z * F.sqrt(share * (1 - share) / F.greatest(n, F.lit(1)))
+    return F.when((n == 0) | alike, share).otherwise((bad + prior_weight * share) / (n + prior_weight))
+
+
+def template_shares(counts: DataFrame, prior_weight: float, z: float) -> DataFrame:
+    """host, template, purity and `labelled` for rows of (host, template, n, bad).
+
+    `labelled` tells whether the host has labels, or any host has some on a branch of the template.
+    """
+    # A branch is named by a hash of its name and the branch above it.
+    down = F.aggregate(F.split("template", "/", -1), F.expr("cast(array() as array<bigint>)"), lambda branches, segment: F.concat(
+        branches, F.array(F.xxhash64(F.coalesce(F.try_element_at(branches, F.lit(-1)), F.lit(0).cast("long")), segment))))
+    nodes = counts.select("*", F.posexplode(down).alias("depth", "branch"))
+    by_host = nodes.groupBy("host", "branch").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
+    everywhere = nodes.groupBy("branch").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+    levels = nodes.select("host", "template", "depth", "branch").join(by_host, ["host", "branch"]).join(everywhere, "branch")
+    level = F.struct("depth", "all_n", "all_bad", "host_n", "host_bad")
+    correct = lambda share, x: corrected(
+        corrected(share, x["all_n"], x["all_bad"], prior_weight, z), x["host_n"], x["host_bad"], prior_weight, z)
+    has_labels = F.exists("levels", lambda x: (x["host_n"] > 0) | ((x["depth"] > 0) & (x["all_n"] > 0)))
+    root = F.get("levels", F.lit(0))
+    start = F.coalesce(F.try_divide(root["all_bad"].cast("double"), root["all_n"]), F.lit(0.0))
+    return levels.groupBy("host", "template").agg(F.sort_array(F.collect_list(level)).alias("levels")).select(
+        "host", "template", has_labels.alias("labelled"), F.aggregate("levels", start, correct).alias("purity"))
+
+
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
                prior_weight: float = 4.0, block_at: float = 0.5, z: float = 1.96) -> DataFrame:
-    """Host, path, rule, template, purity and verdict of every row of (page_id, url).
+    """Host, path, rule, verdict, template and purity of every row of (page_id, url).
 
-    A template is a host and up to two leading path segments. If a host has
-    over `many_values` different first or second segments, these become a
-    wildcard there. Its share of blocked labels is smoothed towards the same
-    branch over all hosts, which counts as `prior_weight` labels, and that
-    branch towards the share over all labels. A host's branch whose share lies
-    within `z` standard errors of the branch over all hosts is merged with it.
-    Shares of `block_at` or more block.
+    Purity is the smoothed share of blocked labels of the path's template on
+    the host. The share of the branch above counts as `prior_weight` labels;
+    a branch whose own share lies within `z` standard errors of it is merged with it. Shares of `block_at` or more block.
 
     Null addresses and those without `://` have an empty host and path and are
-    judged like others. A branch without labels on any host is allowed. Rows
-    that repeat are each returned; other columns are ignored.
+    judged like others. Where neither the host nor any branch of the path has
+    labels, addresses are allowed. Rows that repeat are each returned; other columns are ignored.
     """
     host, path = split_url(F.col("url"))
     found = (pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
              .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-             .withColumn("_way", F.split(template_of(F.col("path")), "/", -1))
-             .withColumn("first", F.coalesce(F.get("_way", F.lit(1)), F.lit("")))
-             .withColumn("second", F.coalesce(F.get("_way", F.lit(2)), F.lit(""))))
-    counts = found.groupBy("host", "first", "second").agg(
+             .withColumn("template", template_of(F.col("path"))))
+    counts = found.groupBy("host", "template").agg(
         F.count("found").alias("n"), F.count(F.when(F.col("found.verdict") == "block", 1)).alias("bad"))
-
-    # Places in a host's tree with many different values hold names of pages, not parts of the site.
-    wide = counts.groupBy("host").agg(
-        (F.approx_count_distinct("first") > many_values).alias("wide_first"),
-        (F.approx_count_distinct("second") > many_values).alias("wide_second"))
-    branch = F.concat(F.lit("/"), F.when(F.col("wide_first"), F.lit("*")).otherwise(F.col("first")),
-                      F.lit("/"), F.when(F.col("wide_second"), F.lit("*")).otherwise(F.col("second")))
-    leaves = counts.join(wide, "host").withColumn("branch", branch)
-    by_host = leaves.groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    everywhere = leaves.groupBy("branch").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
-    base = F.coalesce(counts.agg(F.sum("bad") / F.nullif(F.sum("n"), F.lit(0))).scalar(), F.lit(0.0))
-    wide_share = (F.col("all_bad") + prior_weight * base) / (F.col("all_n") + prior_weight)
-    own_share = (F.col("bad") + prior_weight * F.col("wide_share")) / (F.col("n") + prior_weight)
-    error = F.sqrt(F.col("wide_share") * (1 - F.col("wide_share")) / F.greatest("n", F.lit(1)))
-    alike = F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - F.col("wide_share")) <= z * error
-    shares = (by_host.join(everywhere, "branch")
-              .withColumn("wide_share", wide_share)
-              .withColumn("merged", (F.col("n") == 0) | alike)
-              .withColumn("purity", F.when(F.col("merged"), F.col("wide_share")).otherwise(own_share)))
-    judged = leaves.select("host", "first", "second", "branch").join(
-        shares.select("host", "branch", "all_n", "merged", "purity"), ["host", "branch"])
-
-    learned = F.when((F.col("purity") >= block_at) & (F.col("all_n") > 0), F.lit("block")).otherwise(F.lit("allow"))
-    return found.join(judged, ["host", "first", "second"], "left").select(
+    learned = F.when(F.col("labelled") & (F.col("purity") >= block_at), F.lit("block")).otherwise(F.lit("allow"))
+    return found.join(template_shares(counts, prior_weight, z), ["host", "template"], "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
-        F.coalesce("found.verdict", learned).alias("verdict"),
-        F.concat(F.when(F.col("merged"), F.lit("*")).otherwise(F.col("host")), F.col("branch")).alias("template"),
-        "purity")
+        F.coalesce("found.verdict", learned).alias("verdict"), F.concat("host", "template").alias("template"), "purity")
 
 
 def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:

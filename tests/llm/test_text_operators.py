@@ -201,6 +201,39 @@ def test_urls(spark):
                    6: ("c.org", "/es/77", None, "block"), 7: ("notexample.com", "/en/", "com/", "allow")}
 
 
+def test_url_tree_against_plain_version(spark):
+    """Deep paths have verdicts of their own, and more siblings don't change them."""
+    rules = [("a.test", "/en/shop/casino/", "block"), ("a.test", "/en/shop/books/", "allow"), ("b.test", "/", "allow"), ("bad.test", "/", "block")]
+    for siblings in (3, 90):
+        urls = [f"x://a.test/en/shop/{part}/{i}" for part in ("casino", "books") for i in range(40)]
+        urls += [f"x://{host}/{k}/{i}" for host in ("b.test", "bad.test") for k in ("en", "fr") for i in range(30)]
+        urls += [f"x://b.test/section{chr(97 + i % 26)}{chr(97 + i // 26)}/p" for i in range(siblings)]
+        urls += [f"x://c.test/en/shop/{part}/7" for part in ("casino", "books")] + ["x://c.test/none", "x://c.test/fr/1"]
+        split = [(u[4:].split("/")[0], tuple("*" if any(c.isdigit() for c in s) else s for s in ["", *u[4:].split("/")[1:]]), u) for u in urls]
+        label = lambda u: next((v for h, start, v in rules if u.startswith(f"x://{h}{start}")), None)
+        labels = defaultdict(list)
+        for host, way, u in split:
+            if label(u):
+                for depth in range(len(way)):
+                    for of in (host, None):
+                        labels[of, way[:depth + 1]].append(label(u) == "block")
+        expected = {}
+        for host, way, u in split:
+            share = np.mean(labels[None, ("",)])
+            for depth in range(len(way)):
+                for of in (None, host):
+                    own = labels[of, way[:depth + 1]]
+                    if own and abs(np.mean(own) - share) > 1.96 * np.sqrt(share * (1 - share) / len(own)):
+                        share = (sum(own) + 4 * share) / (len(own) + 4)
+            expected[u] = share
+        table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        got = {urls[r.page_id]: r for r in judge_urls(table, rules).collect()}
+        assert {u: round(r.purity, 9) for u, r in got.items()} == {u: round(float(x), 9) for u, x in expected.items()}
+        assert got["x://c.test/en/shop/casino/7"].verdict == "block" and got["x://c.test/en/shop/books/7"].verdict == "allow"
+        assert got["x://c.test/none"].verdict == "allow"
+    assert judge_urls(table.limit(0)).count() == 0
+
+
 def test_licenses(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x = 1"), ("a/b/d.py", "Licensed under the Apache License, Version 2.0"),
             ("z/e.py", None), (None, ""), ("top.py", "the license of this work")]
