@@ -53,7 +53,7 @@ def linked_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     Returns doc_id and `spans`, an array of (start, kind, end, strong) by start
     and then by the order of KINDS; positions are code points, end exclusive.
     Each pattern matches leftmost and without overlaps; matches that are too
-    short are dropped after matching.
+    short are dropped after matching, and weak ones that lie within a strong one.
 
     A null text counts as empty and has an empty array. Repeated rows are
     returned as often as they come; other columns are ignored.
@@ -85,7 +85,9 @@ def linked_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
             F.coalesce(F.min(F.when(other, F.col("start"))).over(after) - F.col("end") <= reach, F.lit(False))
 
     names = F.array(*[F.lit(k) for k in KINDS])
-    reported = strong | (secret & near(partner)) | (partner & near(secret))
+    # A short password that is part of a strong find says nothing new.
+    inside = F.coalesce(F.max(F.when(strong, F.col("end"))).over(before) >= F.col("end"), F.lit(False))
+    reported = strong | (~inside & ((secret & near(partner)) | (partner & near(secret))))
     return (rows.withColumn("strong", strong).withColumn("reported", reported)
             .groupBy(*key).agg(F.array_sort(F.collect_list(F.when(F.col("reported"), F.struct(
                 "start", "kind", "end", "strong")))).alias("spans"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from courtside.llm.credentials import linked_credentials
 from courtside.llm.decontamination import benchmark_hits
 from courtside.llm.hilbert_shards import hilbert_index, hilbert_shards
+from courtside.llm.license_texts import TEXTS as LICENSE_TEXTS
 from courtside.llm.licenses import file_licenses
 from courtside.llm.line_dedup import drop_repeated_lines
 from courtside.llm.packing import Lengths, best_fit, bin_completion, default_tokenizer, fillings, packed_documents, token_pieces
@@ -170,7 +172,8 @@ def test_credentials(spark, empty):
     key = "AKIA" + "Q7" * 8
     near, far = "password: hunter2", "x" * 500
     rows = [(1, f"é {key} token=abcdefghijkl0"), (2, near), (3, f"user=alice {near} {far} passwd=abc12"),
-            (4, None), (5, "token=secret=abcdefghijklmnop " + "0123456789abcdef" * 2), (5, "again")]
+            (4, None), (5, "token=secret=abcdefghijklmnop " + "0123456789abcdef" * 2), (5, "again"),
+            (6, "user=alice password=abcdefghijklmn")]
     got = defaultdict(list)
     for r in linked_credentials(spark.createDataFrame(rows, "doc_id long, text string")).collect():
         got[r.doc_id].append([(s.kind, s.start, s.end, s.strong) for s in r.spans])
@@ -178,6 +181,7 @@ def test_credentials(spark, empty):
     assert got[2] == [[]] and got[4] == [[]]
     assert got[3] == [[("user", 0, 10, False), ("short", 11, 28, False)]]
     assert sorted(got[5]) == [[], [("assign", 0, 29, True), ("hex", 30, 62, True)]]
+    assert got[6] == [[("user", 0, 10, False), ("assign", 11, 34, True)]]  # the password isn't reported again as a weak one
     assert linked_credentials(empty).count() == 0
 
 
@@ -235,11 +239,40 @@ def test_url_tree_against_plain_version(spark):
 
 
 def test_licenses(spark):
-    rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x = 1"), ("a/b/d.py", "Licensed under the Apache License, Version 2.0"),
-            ("z/e.py", None), (None, ""), ("top.py", "the license of this work")]
-    got = {r.path: (r.license, r.found_in) for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
-    assert got == {"a/LICENSE": ("MIT", "notice"), "a/b/c.py": ("MIT", "a"), "a/b/d.py": ("Apache-2.0", "notice"),
-                   "z/e.py": (None, None), None: (None, None), "top.py": (None, None)}
+    """Notices and licence texts, as they stand in files: wrapped, behind comment marks, inside longer lines."""
+    texts = dict(LICENSE_TEXTS)
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(texts["BSD-3-Clause"], 40))
+    header = "# This program is free software: you can redistribute it\n# and/or modify it under the terms of the GNU General\n" \
+        "# Public License as published by the Free Software Foundation,\n# either version 3 of the License, or any later version.\nx = 1"
+    long = " ".join(f"word{n}" for n in range(20000))
+    rows = [
+        ("a/LICENSE", "Released under the MIT License.", "MIT", "file"), ("a/b/c.py", "x = 1", "MIT", "a"),
+        ("a/b/d.py", "Licensed under the Apache License, Version 2.0", "Apache-2.0", "file"), ("z/e.py", None, None, None),
+        (None, "", None, None), (None, "Released under the MIT License", "MIT", "file"), ("top.py", "the license of this work", None, None),
+        ("bsd/any-name", wrapped, "BSD-3-Clause", "file"), ("bsd/f.c", "", "BSD-3-Clause", "bsd"), ("bsd/f.c", "", "BSD-3-Clause", "bsd"),
+        ("two/bsd", texts["BSD-2-Clause"], "BSD-2-Clause", "file"), ("mit/x", "Copyright 2020 Someone\n" + texts["MIT"] + "\nThe end.", "MIT", "file"),
+        ("lgpl/x", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3", "LGPL-3.0", "file"), ("gpl/x.py", header, "GPL-3.0", "file"),
+        ("gpl/y.py", "y = 1", None, None),  # a notice speaks only for its own file
+        ("long/x", long + " this part is released under the MIT license since 2019 " + long, "MIT", "file"),
+        ("both/LICENSE", texts["ISC"], "ISC", "file"), ("both/COPYING", texts["MIT"], "MIT", "file"), ("both/x.py", "z", None, None),
+    ]
+    files = spark.createDataFrame([(p, t, "x") for p, t, *_ in rows], "path string, text string, license string").repartition(3)
+    got = sorted(((r.path, r.license, r.found_in) for r in file_licenses(files).collect()), key=repr)
+    assert got == sorted(((p, *found) for p, _, *found in rows), key=repr)
+    assert file_licenses(files.limit(0)).count() == 0
+
+
+def test_license_scores_are_cosines(spark):
+    """One template of few words against plain arithmetic."""
+    rows = [("a", "red green blue"), ("b", "x red green pink y"), ("c", "nothing"), ("d", "red red red")]
+    got = {r.path: r.score for r in file_licenses(spark.createDataFrame(rows, "path string, text string"),
+                                                  texts=[], notices=[("L", "red green blue")], least=0.1).collect()}
+    idf = {w: np.log(5 / (1 + n)) + 1 for w, n in {"red": 3, "green": 2, "blue": 1, "pink": 0}.items()}
+    own = np.sqrt(sum(idf[w] ** 2 for w in ("red", "green", "blue")))
+    part = idf["red"] ** 2 + idf["green"] ** 2
+    assert got["a"] == 1 and got["c"] is None
+    assert got["b"] == pytest.approx(part / own / np.sqrt(part + idf["pink"] ** 2), abs=1e-6)
+    assert got["d"] == pytest.approx(idf["red"] / own, abs=1e-6)
 
 
 def test_vector_search(spark):
