@@ -1,9 +1,9 @@
 """Licences of files, from texts and notices in them or from the licence file of the nearest directory above.
 
-Licence texts and notices are templates. A template's rarest words that occur
-in the corpus mark the places in a file where it may stand; the words around
-each such place, as many as the template has, are compared with it by TF-IDF
-cosine. Line breaks, comment marks and the length of a file thus don't matter,
+Licence texts and notices are templates. A template's rarest words mark the
+places in a file where it may stand; the words around each such place, as many
+as the template has, are compared with it by TF-IDF cosine. So many of its words
+are marks that words without any of them can't be similar enough. Line breaks, comment marks and the length of a file thus don't matter,
 and a notice is found inside a longer line too.
 
 A file without a match of its own takes the licence of the closest directory on
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from courtside.llm.common import documents, stored
 from courtside.llm.license_texts import NOTICES, TEXTS
 
-ANCHORS = 3  # words of a template by which its places in a file are found
 PARTS = 32  # of a directory's files, when they meet its licence
 
 
@@ -86,9 +85,14 @@ def file_licenses(files: DataFrame, texts: list[tuple[str, str]] = TEXTS, notice
     anchors, weights = [], []
     for number, (_, words) in enumerate(templates):
         counts = Counter(words)
-        rare = sorted((w for w in counts if w in seen), key=lambda w: (seen[w], w))[:ANCHORS]
-        anchors += [(w, number, words.index(w), len(words)) for w in rare]
         length = sqrt(sum((n * idf[w]) ** 2 for w, n in counts.items()))
+        rest = length ** 2
+        for word in sorted(counts, key=lambda w: (-idf[w], w)):
+            if rest < (least * length) ** 2:  # the cosine of all words from here on stays below `least`
+                break
+            rest -= (counts[word] * idf[word]) ** 2
+            if word in seen:
+                anchors.append((word, number, words.index(word), len(words)))
         weights += [(number, w, n * idf[w] ** 2 / length) for w, n in counts.items()]
     windows = _windows(F.col("words"), anchors, terms) if anchors else F.lit(None).cast(
         "array<struct<template:int,start:int,size:int,known:array<string>>>")
