@@ -38,6 +38,7 @@ from courtside.plans import ingest as I
 from courtside.plans import reports as R
 from courtside.plans.reports import _STATS_COLS, CURRENT_STATS_SQL, money_sql
 from courtside.plans import segmentation as S
+from courtside.plans.history import stat_line_history
 from courtside.plans.pay import expected_salary
 from courtside.session import ensure_checkpoint_dir
 from courtside.sources import stored as ST
@@ -309,6 +310,17 @@ def preview_table_job(spark: SparkSession, base: str) -> DataFrame:
 # -- clean tables -------------------------------------------------------------------------
 
 
+def clean_stats_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Write the clean stat lines, and apart from them those that can't be right, with a reason."""
+    good, wrong = CL.clean_stats(TB.player_stats(spark, base))
+    return keep(spark, "clean_stats", good, store_root, rejects=wrong)
+
+
+def stat_line_history_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Write every version of each stat line with the time it was valid."""
+    return keep(spark, "stat_line_history", stat_line_history(TB.player_stats(spark, base)), store_root)
+
+
 def clean_salaries_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
     """Write the clean salary table, and apart from it the stored rows without a season."""
     salaries = TB.player_salaries(spark, base)
@@ -324,6 +336,10 @@ def player_season_mart_job(spark: SparkSession, base: str, store_root: str | Non
     return keep(spark, "player_season_mart", mart, store_root)
 
 
+def team_injury_cost_job(spark: SparkSession, base: str) -> DataFrame:
+    return CL.team_injury_cost(player_season_mart_job(spark, base))
+
+
 def expected_salary_job(spark: SparkSession, base: str) -> DataFrame:
     return expected_salary(player_season_mart_job(spark, base))
 

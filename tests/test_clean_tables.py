@@ -7,10 +7,12 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.columns import FEATURES, INJURIES_SCHEMA, SALARIES_SCHEMA, STATS_SCHEMA
 from courtside.plans import clean as C
 from courtside.plans import segmentation as S
+from courtside.plans.history import extend_history, stat_line_history
 from courtside.plans.pay import expected_salary
 from courtside.sources.stored import ParquetStore, align_to
 
@@ -135,3 +137,39 @@ def test_a_run_that_stops_halfway_is_not_read(spark, tmp_path):
     for _ in range(2):
         store.write_run("second", "unit", {"lines": rows, "rejects": rows})
         assert store.read("lines").count() == store.read("rejects").count() == 6
+
+
+def test_clean_stats_repairs_what_a_line_proves(spark):
+    columns = "name string, flag string, gp int, minutes float, pts float, fgm float, fga float, fg_pct float, fg3m float, ftm float, loaded_at timestamp"
+    line = ("S", 10, 30.0, 9.0, 4.0, 8.0, 50.0, 0.0, 1.0, T0)
+    changed = {"Ada Stone AAA": {}, "Seconds AAA": {2: 1800.0}, "Points AAA": {3: None}, "Share AAA": {6: 400.0}, "NaN AAA": {6: float("nan")},
+               "Solo": {}, " AAA": {}, "Long AAA": {2: 3000.0}, "Games AAA": {1: 83}, "Made AAA": {4: 9.0}, "Minus AAA": {7: -1.0}, None: {}}
+    rows = [(name, *[change.get(i, v) for i, v in enumerate(line)]) for name, change in changed.items()]
+    good, wrong = C.clean_stats(align_to(spark.createDataFrame(rows + rows, columns), STATS_SCHEMA))
+    got = {r.player: (r.team, r.minutes, r.pts, r.fg_pct) for r in good.collect()}
+    same = ("AAA", 30.0, 9.0, 50.0)
+    assert got == {"Ada Stone": same, "Seconds": same, "Points": same, "Share": same, "NaN": same} and good.count() == 5
+    assert {r.name: r.reason for r in wrong.collect()} == {
+        "Solo": "no_team", None: "no_team", " AAA": "no_player", "Long AAA": "minutes", "Games AAA": "games", "Made AAA": "fgm_above_fga", "Minus AAA": "negative"}
+
+
+def test_cost_of_injuries(spark):
+    rows = [("A", "s", 730.0, 10), ("A", "s", 365.0, 400), ("A", "s", None, 5), ("B", "s", None, 0)]
+    got = {r.team: tuple(r)[2:] for r in C.team_injury_cost(spark.createDataFrame(rows, "team string, flag string, salary double, days_missed long")).collect()}
+    assert got == {"A": (3, 2, 1095.0, 415, 385.0, pytest.approx(385 / 1095)), "B": (1, 0, 0.0, 0, 0.0, None)}
+
+
+def test_history_of_lines(spark):
+    """A set that returns is a new version; an unchanged load and repeated rows change nothing; extending equals rebuilding."""
+    day = lambda n: dt.datetime(2022, 1, n, tzinfo=dt.timezone.utc)
+    loads = {1: [("a", 1.0), ("a", 2.0), (None, None)], 2: [("a", 2.0), ("a", 1.0), ("a", 1.0)], 3: [("a", 1.0), (None, float("nan"))],
+             4: [("a", 1.0), ("a", 2.0), (None, float("nan"))]}
+    rows = align_to(spark.createDataFrame([(n, "S", p, day(t)) for t, lines in loads.items() for n, p in lines],
+                                          "name string, flag string, per float, loaded_at timestamp"), STATS_SCHEMA)
+    plain = lambda history: sorted((str(r.name), str(r.per), r.valid_from.day, r.valid_to and r.valid_to.day) for r in history.collect())
+    whole = plain(stat_line_history(rows))
+    assert whole == sorted([("a", "1.0", 1, 3), ("a", "2.0", 1, 3), ("a", "1.0", 3, 4), ("a", "1.0", 4, None), ("a", "2.0", 4, None),
+                            ("None", "None", 1, 3), ("None", "nan", 3, None)])
+    for t in (2, 3, 4):
+        now = F.lit(day(t))
+        assert plain(extend_history(stat_line_history(rows.where(F.col("loaded_at") < now)), rows.where(F.col("loaded_at") >= now))) == whole
