@@ -166,3 +166,21 @@ def test_nearest_neighbours_with_a_crowd_of_identical_rows(spark):
         mine = sorted(got[name])
         assert [m[1] for m in mine] == [o[1] for o in order]
         assert np.allclose([m[2] for m in mine], [o[0] for o in order])
+
+
+def test_nearest_neighbours_across_blocks_match_brute_force(spark):
+    """Many small blocks, as a large table has; a row is compared only with blocks within its reach."""
+    from courtside.operators.neighbours import nearest_neighbours
+
+    x = np.random.default_rng(5).normal(size=(700, 4)).round(1)
+    names = [f"r{i:03d}" for i in range(len(x))]
+    df = spark.createDataFrame([(n, *map(float, p)) for n, p in zip(names, x)], "name string, a double, b double, c double, d double")
+    got = {}
+    for r in nearest_neighbours(df, FEATS, k=5, block=64).collect():
+        got.setdefault(r.name, []).append((r.rank, r.neighbor, r.distance))
+    for i, name in enumerate(names):
+        total = 0.0
+        for axis in range(4):
+            total = total + (x[:, axis] - x[i, axis]) ** 2
+        order = sorted((d, n) for d, n in zip(np.sqrt(total).tolist(), names) if n != name)[:5]
+        assert sorted(got[name]) == [(rank + 1, n, d) for rank, (d, n) in enumerate(order)]
