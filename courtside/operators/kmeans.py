@@ -101,6 +101,7 @@ def assign(df: DataFrame, centres: Centres, key: str = "name") -> DataFrame:
 
 # -- executor side ------------------------------------------------------------------
 
+SLICE = 2048   # rows compared with all centres at a time
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -137,6 +138,26 @@ def _d2(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(d2, 0.0)
 
 
+def _weights(centres: np.ndarray) -> np.ndarray:
+    """What to multiply ``_slices`` with to get squared distances, less the rows' own squares."""
+    return np.column_stack([-2.0 * centres, (centres * centres).sum(axis=1)])
+
+
+def _slices(x: np.ndarray):
+    """(rows, the same as columns with a 1 below) of slices small enough for the processor's cache."""
+    for start in range(0, len(x), SLICE):
+        part = x[start:start + SLICE]
+        yield part, np.ascontiguousarray(np.hstack([part, np.ones((len(part), 1))]).T)
+
+
+def _owners(d2: np.ndarray) -> np.ndarray:
+    """1 where a row (column) is nearest to a centre (row), else 0; ties go to the first centre."""
+    own = (d2 == d2.min(axis=0)).astype(np.float64)
+    if own.sum() != d2.shape[1]:
+        own = (np.arange(len(d2))[:, None] == d2.argmin(axis=0)).astype(np.float64)
+    return own
+
+
 def _first_task(batches, columns, models):
     """Per model: the row with the largest u in this task (a uniform draw)."""
     best = {}
@@ -153,9 +174,12 @@ def _round_task(batches, columns, models, step):
     """Per model: cost to the current candidates and rows kept with prob l * d2 / cost."""
     out = []
     costs = {m: 0.0 for m in models}
+    weights = {m: _weights(cands) for m, (_, cands, _) in models.items()}
     for x, ids in _rows(batches, columns):
+        slices = list(_slices(x))
+        squares = (x * x).sum(axis=1)
         for m, (seed, cands, rate) in models.items():
-            d2 = _d2(x, cands).min(axis=1)
+            d2 = np.maximum(np.concatenate([(weights[m] @ points).min(axis=0) for _, points in slices]) + squares, 0.0)
             costs[m] += float(d2.sum())
             if rate is None:
                 continue
@@ -169,9 +193,11 @@ def _round_task(batches, columns, models, step):
 def _weight_task(batches, columns, models):
     """Per model and candidate: the number of rows nearest to it in this task."""
     acc = {m: np.zeros(len(c)) for m, c in models.items()}
+    weights = {m: _weights(cands) for m, cands in models.items()}
     for x, _ in _rows(batches, columns):
-        for m, cands in models.items():
-            acc[m] += np.bincount(_d2(x, cands).argmin(axis=1), minlength=len(cands))
+        for _, points in _slices(x):
+            for m in models:
+                acc[m] += _owners(weights[m] @ points).sum(axis=1)
     yield _sample_batch([(m, 3, 0.0, w.tolist()) for m, w in acc.items()])
 
 
@@ -184,31 +210,30 @@ def _sample_batch(rows) -> pa.RecordBatch:
 
 
 def _lloyd_task(batches, columns, models):
-    """Per (model, cluster): rows, squared distances and coordinate sums in this task."""
-    acc = {m: (np.zeros(len(c)), np.zeros(len(c)), np.zeros((len(c), len(columns))))
-           for m, c in models.items()}
+    """Per (model, cluster): rows, squared distances and coordinate sums in this task.
+
+    One matrix product gives the distances of a slice of rows to a model's
+    centres, and another adds up the rows of each centre.
+    """
+    order = list(models)
+    d = len(columns)
+    edges = np.cumsum([0] + [len(models[m]) for m in order])
+    weights = _weights(np.vstack([models[m] for m in order]))
+    totals = np.zeros((len(weights), d + 2))
     for x, _ in _rows(batches, columns):
-        for m, centres in models.items():
-            d2 = _d2(x, centres)
-            lab = np.argmin(d2, axis=1)
-            n, cost, sums = acc[m]
-            k = len(centres)
-            n += np.bincount(lab, minlength=k)
-            own = centres[lab]
-            exact = ((x - own) ** 2).sum(axis=1)
-            cost += np.bincount(lab, weights=exact, minlength=k)
-            onehot = np.zeros((len(lab), k))
-            onehot[np.arange(len(lab)), lab] = 1.0
-            sums += onehot.T @ x
+        for part, points in _slices(x):
+            values = np.column_stack([points.T, (part * part).sum(axis=1)])
+            for first, last in zip(edges, edges[1:]):
+                totals[first:last] += _owners(weights[first:last] @ points) @ values
     out = {"model": [], "cluster": [], "n": [], "cost": [], "sums": []}
-    for m, (n, cost, sums) in acc.items():
-        for c in range(len(n)):
-            if n[c] > 0:
+    for m, first, last in zip(order, edges, edges[1:]):
+        for c, row in enumerate(totals[first:last]):
+            if row[d] > 0:
                 out["model"].append(m)
                 out["cluster"].append(c)
-                out["n"].append(int(n[c]))
-                out["cost"].append(float(cost[c]))
-                out["sums"].append(sums[c].tolist())
+                out["n"].append(int(row[d]))
+                out["cost"].append(max(0.0, float(row[d + 1] + weights[first + c] @ row[:d + 1])))
+                out["sums"].append(row[:d].tolist())
     yield pa.RecordBatch.from_pydict(out, schema=_LLOYD_SCHEMA)
 
 
