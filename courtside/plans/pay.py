@@ -21,6 +21,7 @@ def expected_salary(mart: DataFrame, features: list[str] = FEATURES) -> DataFram
 
     Each task adds up products of the columns per season. These sums, a few
     hundred numbers a season, are all that is shuffled to solve a season's equations.
+    Each season's few numbers then go to the rows, which stay where they are.
     """
     values = [F.col(c).cast("double") for c in features]
     usable = F.col("salary") > 0
@@ -31,7 +32,7 @@ def expected_salary(mart: DataFrame, features: list[str] = FEATURES) -> DataFram
         F.array(*[F.min(v) for v in values]).alias("low"), F.array(*[F.max(v) - F.min(v) for v in values]).alias("span"))
     scaled = F.zip_with(F.array(*values), F.arrays_zip("low", "span"),
                         lambda x, end: F.when(end["span"] > 0, (x - end["low"]) / end["span"]).otherwise(0.0))
-    rows = rows.join(ends, F.col("flag") == F.col("of")).select("flag", "player", "team", "salary", scaled.alias("x"))
+    rows = rows.join(F.broadcast(ends), F.col("flag") == F.col("of")).select("flag", "player", "team", "salary", scaled.alias("x"))
     n = len(features)
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,5 +54,5 @@ def expected_salary(mart: DataFrame, features: list[str] = FEATURES) -> DataFram
                .groupBy("flag", "cell").agg(F.sum("total").alias("total"))
                .groupBy("flag").applyInPandas(solve, "of string, weights array<double>"))
     fitted = F.aggregate(F.zip_with("x", F.slice("weights", 2, n), lambda x, w: x * w), F.get("weights", F.lit(0)), lambda a, b: a + b)
-    return rows.join(weights, F.col("flag") == F.col("of")).withColumn("expected", F.exp(fitted)).select(
+    return rows.join(F.broadcast(weights), F.col("flag") == F.col("of")).withColumn("expected", F.exp(fitted)).select(
         "flag", "player", "team", "salary", "expected", (F.col("salary") / F.col("expected")).alias("ratio"))
