@@ -161,24 +161,25 @@ def stats_page_arrays(elements: DataFrame) -> DataFrame:
     return _page_row_arrays(_cell_rows(elements, _stats_row, "link", empty_rows=True))
 
 
-def stitch_page_arrays(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def stitch_page_arrays(pages: DataFrame, *others: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pair row i with row i + n/2 within each page's row array.
 
     Returns (stitched rows: page_id, row_idx, cells; odd pages: page_id, n;
     raw rows: page_id, row_idx, cells, reason). Pairing is ``zip_with`` over
-    the two halves of the array, so it needs no join and no shuffle.
+    the two halves of the array, so it needs no join and no shuffle. Stitched
+    rows also carry the ``others`` columns of their page.
     """
     n = F.size("rows")
     h = (n / 2).cast("int")
     even = pages.where(n % 2 == 0)
-    pairs = even.select("page_id", F.zip_with(
+    pairs = even.select("page_id", *others, F.zip_with(
         F.slice("rows", 1, h), F.slice("rows", h + 1, h),
         lambda a, b: F.struct(F.concat(a["cells"], b["cells"]).alias("cells"),
                               (a["reason"].isNull() & b["reason"].isNull()).alias("ok")),
     ).alias("pairs"))
-    stitched = (pairs.select("page_id", F.posexplode("pairs").alias("row_idx", "p"))
+    stitched = (pairs.select("page_id", *others, F.posexplode("pairs").alias("row_idx", "p"))
                 .where(F.col("p.ok"))
-                .select("page_id", F.col("row_idx").cast("int"), F.col("p.cells").alias("cells")))
+                .select("page_id", F.col("row_idx").cast("int"), F.col("p.cells").alias("cells"), *others))
     odd = pages.where(n % 2 == 1).select("page_id", n.alias("n"))
     return stitched, odd, _explode_rows(pages)
 

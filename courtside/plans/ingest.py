@@ -110,6 +110,14 @@ def _parsed(bodies: DataFrame, tags: list[str]) -> DataFrame:
     return _kept(scan_elements(bodies, tags, ancestors=False))
 
 
+def _parsed_stats(bodies: DataFrame) -> DataFrame:
+    """The ``stats_pages`` of page bodies, put together once for all readers; their elements are let go."""
+    elements = _parsed(bodies, PT.ROW_TAGS)
+    pages = _kept(stats_pages(elements))
+    elements.unpersist()
+    return pages
+
+
 def _one_per_page(pages: DataFrame) -> DataFrame:
     """page_id, url and one flag of each page, however many links lead to it."""
     return pages.groupBy("page_id").agg(F.min("url").alias("url"), F.min("flag").alias("flag"))
@@ -151,32 +159,31 @@ def type_stats_columns(named: Column) -> list[Column]:
     return cols
 
 
-def stats_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted and rejected rows of parsed stats season pages.
+def stats_pages(elements: DataFrame) -> DataFrame:
+    """page_id, header and rows (in page order; NULL without any) of parsed stats season pages."""
+    return PT.table_headers(elements).join(PT.stats_page_arrays(elements), "page_id", "left")
+
+
+def stats_page_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rows of ``stats_pages``.
 
     Returns (accepted: page_id, row_idx, cells, header; rejects: page_id,
     row_idx, reason, cells). A page with an odd row count or a repeated header
     name is rejected whole; a row is rejected for a span without a link or a
     cell count that differs from the header's.
     """
-    headers = PT.table_headers(elements).withColumn(
-        "dup", F.size(F.array_distinct(F.transform("header", stored_stats_name))) != F.size("header")
-    )
-    stitched, odd, raw_rows = PT.stitch_page_arrays(PT.stats_page_arrays(elements))
-    page_state = headers.join(odd.select("page_id", F.lit(True).alias("odd")), "page_id", "left")
-    page_reason = (F.when(F.col("odd").isNotNull(), F.lit("odd_rows"))
-                   .when(F.col("dup"), F.lit("duplicate_header")))
-    page_state = page_state.withColumn("reason", page_reason)
-    good = page_state.where(F.col("reason").isNull()).select("page_id", "header")
-    row_bad = raw_rows.where(F.col("reason").isNotNull()).join(good.select("page_id"), "page_id")
-    rows = stitched.join(good, "page_id")
+    repeated = F.size(F.array_distinct(F.transform("header", stored_stats_name))) != F.size("header")
+    odd = F.col("rows").isNotNull() & (F.size("rows") % 2 == 1)
+    pages = pages.withColumn("reason", F.when(odd, F.lit("odd_rows")).when(repeated, F.lit("duplicate_header")))
+    good = pages.where(F.col("reason").isNull() & F.col("rows").isNotNull())
+    rows, _, raw_rows = PT.stitch_page_arrays(good, "header")
     width_ok = F.size("cells") == F.size("header")
     accepted = rows.where(width_ok)
     rejects = (
-        page_state.where(F.col("reason").isNotNull()).select(
+        pages.where(F.col("reason").isNotNull()).select(
             "page_id", F.lit(None).cast("int").alias("row_idx"), "reason",
             F.array().cast("array<string>").alias("cells"))
-        .unionByName(row_bad.select("page_id", "row_idx", "reason", "cells"))
+        .unionByName(raw_rows.where(F.col("reason").isNotNull()).select("page_id", "row_idx", "reason", "cells"))
         .unionByName(rows.where(~width_ok).select(
             "page_id", "row_idx", F.lit("width_mismatch").alias("reason"), "cells"))
     )
@@ -188,8 +195,8 @@ def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest
     candidates = _kept(L.stats_season_candidates(crawl, template))
     links = L.kept(candidates)
     linked, bodies = _link_pages(crawl, links, ["url"])
-    elements = _parsed(bodies, PT.ROW_TAGS)
-    accepted, page_rejects = stats_page_rows(elements)
+    parsed = _parsed_stats(bodies)
+    accepted, page_rejects = stats_page_rows(parsed)
     pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
         "page_id", "url", "flag")
     named = F.map_from_arrays(F.transform("header", stored_stats_name), F.col("cells"))
@@ -202,7 +209,7 @@ def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest
                               F.col("cells"), F.col("row_idx")))
     )
     return Ingest("stats", rows, rejects, linked.select("url", "flag", "page_id"),
-                  {"elements": elements, "links": candidates})
+                  {"elements": parsed, "links": candidates})
 
 
 # -- salaries -----------------------------------------------------------------------
@@ -344,7 +351,8 @@ def rows_of_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFram
     ]
     rows, rejects, kept = None, None, []
     for which, tags, rows_fn, header, cells in parts:
-        elements = _parsed(pages.where(which), tags)
+        bodies = pages.where(which)
+        elements = _parsed_stats(bodies) if rows_fn is stats_page_rows else _parsed(bodies, tags)
         good, bad = rows_fn(elements)
         good = good.select("page_id", "row_idx", header.cast(text_array).alias("header"), cells.cast(text_array).alias("cells"))
         bad = bad.select("page_id", "row_idx", "reason", "cells")
