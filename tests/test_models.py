@@ -184,3 +184,26 @@ def test_nearest_neighbours_across_blocks_match_brute_force(spark):
             total = total + (x[:, axis] - x[i, axis]) ** 2
         order = sorted((d, n) for d, n in zip(np.sqrt(total).tolist(), names) if n != name)[:5]
         assert sorted(got[name]) == [(rank + 1, n, d) for rank, (d, n) in enumerate(order)]
+
+
+def test_lloyd_step_counts_a_row_between_two_centres_once():
+    import pyarrow as pa
+
+    x = [0.0, 1.0, 2.0, 5.0]
+    batch = pa.RecordBatch.from_pydict({"x": x, "__rid": [1, 2, 3, 4]})
+    models = {3: np.array([[0.0], [2.0]]), 8: np.array([[2.0]])}
+    got = next(K._lloyd_task([batch], ["x"], models)).to_pylist()
+    assert [(r["model"], r["cluster"], r["n"], r["cost"], r["sums"]) for r in got] == [
+        (3, 0, 2, 1.0, [1.0]), (3, 1, 2, 9.0, [7.0]), (8, 0, 4, 14.0, [8.0])]
+
+
+def test_expected_salary_does_not_shuffle_rows_to_join_seasons(spark):
+    from courtside.columns import FEATURES
+    from courtside.plans.pay import expected_salary
+
+    rows = [("s", f"p{i}", "T", 1000.0 + i, *[float(i % (j + 2)) for j in range(len(FEATURES))]) for i in range(30)]
+    mart = spark.createDataFrame(rows, "flag string, player string, team string, salary double, "
+                                 + ", ".join(f"{f} double" for f in FEATURES))
+    found = expected_salary(mart)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert abs(sum(np.log(r.ratio) for r in found.collect())) < 1e-9
