@@ -184,3 +184,34 @@ def test_injury_page_with_a_repeated_header_is_rejected_whole(spark):
     accepted, rejects = I.injury_page_rows(scan_elements(pages, ["tr", "td", "th", "span"]))
     assert [r.page_id for r in accepted.collect()] == [2]
     assert [(r.page_id, r.reason) for r in rejects.collect()] == [(1, "duplicate_header")]
+
+
+def test_plain_pages_give_the_elements_of_the_full_parser():
+    """Made-up pages: some can be cut into tags at once, others hold comments, scripts or broken tags."""
+    from courtside.operators.html import _Collector
+
+    for page in ['<!DOCTYPE html><table><tr CLASS="a b"><td>a &amp; b<td/>c<tr><th>d<br>e</th></table>&lt',
+                 '<td title="x>y">1</td><a href="/p?a=1&amp;b=2" href="z">t</a>', "a < b<td>c", "<!-- <td> --><td x=1>c",
+                 "<script>a<td>b</script><td>c", "<title>a<td>b</title><td>c</td>"]:
+        parser = _Collector(None)
+        parser.feed(page)
+        assert page_elements(page, None) == parser.finish()
+
+
+def test_stats_rows_job_parses_pages_once(spark, monkeypatch, tmp_path):
+    from courtside.plans import jobs as J
+
+    c = crawl(spark, [("stats", "https://s.test/season/1", 200, stats_page(["A"], [["PG", "1", "2"]]))])
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    scan = PT.scan_elements
+    monkeypatch.setattr(J.TB, "crawl_pages", lambda *_: c)
+    monkeypatch.setattr(PT, "scan_elements", lambda pages, *args, **kw: scan(
+        (p := pages.select("page_id", "html")).mapInArrow(count, p.schema), *args, **kw))
+    assert J.stats_rows_job(spark, "", str(tmp_path)).count() == 2
+    assert parsed.value == 1
