@@ -1,18 +1,12 @@
 """Table headers and rows of stored pages, and the stitching of split stats tables.
 
-Everything here is column work over the element table of ``html.scan_elements``:
-
-1. cell values: one aggregate per (page, row, cell) over the cell element and
-   the links and spans inside it (first link text, first span text, first
-   ``visible-xs`` span text);
-2. rows: one aggregate per (page, row) that sorts the cells by position;
-3. pages: one aggregate per page that orders its rows into an array, from
-   which rows are numbered (and split tables paired) without a window.
-
-A page holds at most a few thousand rows, so every group is bounded by the
-size of one page. Map-side partial aggregation collapses the elements of a
-cell inside the task that parsed the page, so the shuffles carry cell values,
-not elements.
+Everything here is column work over the page table of ``html.scan_elements``,
+which holds each page's rows and cells in one array: cells are read by the
+rule of their site, rows are filtered, and rows are numbered (and split tables
+paired) inside the array. None of it needs a join, a window or a shuffle.
+
+A page holds at most a few thousand rows, so every array is bounded by the
+size of one page.
 """
 
 from __future__ import annotations
@@ -22,143 +16,93 @@ from pyspark.sql import functions as F
 
 from courtside.functions.text import strip_ws
 from courtside.operators import pages as P
-from courtside.operators.html import PAGE_TAG, has_class, scan_elements, within
+from courtside.operators.html import scan_elements
 
 ROW_TAGS = ["tr", "td", "th", "a", "span"]
 
 
-def _texts_in_order(e: DataFrame, cond: Column, value: Column) -> DataFrame:
-    """Per page: the values of the matching elements in document order (empty when none)."""
-    item = F.when(cond, F.struct(F.col("idx"), value.alias("v")))
-    agg = e.where(cond | (F.col("tag") == PAGE_TAG)).groupBy("page_id").agg(
-        F.array_sort(F.collect_list(item)).alias("items")
-    )
-    return agg.select("page_id", F.transform("items", lambda x: x["v"]).alias("header"))
+def table_headers(pages: DataFrame) -> DataFrame:
+    """page_id, header: the untrimmed text of every ``th`` of the page in document order."""
+    return pages.select("page_id", F.col("headers").alias("header"))
 
 
-def table_headers(elements: DataFrame) -> DataFrame:
-    """page_id, header: the untrimmed text of every ``th`` of the page in document order."""
-    return _texts_in_order(elements, F.col("tag") == "th", F.col("text"))
+def salary_header() -> Column:
+    """Stripped text of every ``td`` inside a ``thead``; blanks become 'Rank'."""
+    return F.transform("heads", lambda x: F.when(strip_ws(x) == "", F.lit("Rank")).otherwise(strip_ws(x)))
 
 
-def salary_headers(elements: DataFrame) -> DataFrame:
-    """page_id, header: stripped text of every ``td`` inside a ``thead``; blanks become 'Rank'."""
-    name = strip_ws("text")
-    value = F.when(name == "", F.lit("Rank")).otherwise(name)
-    return _texts_in_order(elements, (F.col("tag") == "td") & within("thead").isNotNull(), value)
+def salary_headers(pages: DataFrame) -> DataFrame:
+    """page_id, header: see ``salary_header``."""
+    return pages.select("page_id", salary_header().alias("header"))
 
 
-def _cell_rows(elements: DataFrame, row_ok, mode: str, empty_rows: bool) -> DataFrame:
-    """Rows of td cells with span handling.
+def _linked_text(cell: Column) -> Column:
+    """A cell holding a span and a link gives the first link's text, a space and the first span's."""
+    return F.coalesce(F.concat(cell["link"], F.lit(" "), cell["span"]), cell["text"])
 
-    mode 'link': a cell holding a span gives first link text + ' ' + first span
-    text, and a span without a link rejects the row (``span_without_link``).
-    mode 'visible': a cell holding a span gives the text of its first
-    ``visible-xs`` span; none rejects the row (``no_visible_span``).
-    ``row_ok`` judges a row from the tr's class list; with ``empty_rows`` a
-    qualifying row without cells is kept, otherwise a row needs a cell.
-    """
-    e = elements.where(F.col("tag").isin("td", "a", "span"))
-    is_td = F.col("tag") == "td"
-    td = F.when(is_td, F.col("idx")).otherwise(within("td"))
-    parts = e.select("page_id", within("tr").alias("tr"), td.alias("td"), "tag", "idx",
-                     "text", "cls").where(F.col("tr").isNotNull() & F.col("td").isNotNull())
-    span = F.col("tag") == "span"
-    visible = span & has_class("visible-xs")
-    cells = parts.groupBy("page_id", "tr", "td").agg(
-        F.max(F.when(is_td, F.col("text"))).alias("td_text"),
-        F.max(is_td.cast("int")).alias("is_cell"),
-        F.max(span.cast("int")).alias("has_span"),
-        F.max((F.col("tag") == "a").cast("int")).alias("has_a"),
-        F.min_by("text", F.when(F.col("tag") == "a", F.col("idx"))).alias("first_a"),
-        F.min_by("text", F.when(span, F.col("idx"))).alias("first_span"),
-        F.min_by("text", F.when(visible, F.col("idx"))).alias("first_vis"),
-        F.max(visible.cast("int")).alias("has_vis"),
-    ).where(F.col("is_cell") == 1)
-    has_span = F.col("has_span") == 1
-    if mode == "link":
-        value = F.when(has_span & (F.col("has_a") == 1),
-                       F.concat(F.col("first_a"), F.lit(" "), F.col("first_span"))) \
-                 .otherwise(F.col("td_text"))
-        bad = F.when(has_span & (F.col("has_a") == 0), F.lit("span_without_link"))
-    else:
-        value = F.when(has_span & (F.col("has_vis") == 1), F.col("first_vis")) \
-                 .otherwise(F.col("td_text"))
-        bad = F.when(has_span & (F.col("has_vis") == 0), F.lit("no_visible_span"))
-    cells = cells.select("page_id", "tr",
-                         F.struct(F.col("td").alias("pos"), value.alias("v")).alias("cell"),
-                         bad.alias("bad"), F.lit(None).cast("boolean").alias("ok"))
-    trs = elements.where(F.col("tag") == "tr").select(
-        "page_id", F.col("idx").alias("tr"), F.lit(None).alias("cell"),
-        F.lit(None).cast("string").alias("bad"), row_ok(F.col("cls")).alias("ok"))
-    rows = cells.unionByName(trs).groupBy("page_id", "tr").agg(
-        F.transform(F.array_sort(F.collect_list("cell")), lambda x: x["v"]).alias("cells"),
-        F.min("bad").alias("reason"),
-        F.max("ok").alias("ok"),
-    ).where(F.col("ok"))
-    if not empty_rows:
-        rows = rows.where(F.size("cells") > 0)
-    return rows.select("page_id", "tr", "cells", "reason")
-
-
-def _page_row_arrays(rows: DataFrame) -> DataFrame:
-    """page_id, rows: every row of a page as (tr, cells, reason) structs in page order.
-
-    A page holds a bounded number of rows, so one array per page is small;
-    numbering and pairing rows then need no window and no further shuffle.
-    """
-    return rows.groupBy("page_id").agg(
-        F.array_sort(F.collect_list(F.struct("tr", "cells", "reason"))).alias("rows"))
+
+def _visible_text(cell: Column) -> Column:
+    """A cell holding a span gives the text of its first ``visible-xs`` span."""
+    return F.coalesce(cell["visible"], cell["text"])
 
 
-def _explode_rows(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", F.posexplode("rows").alias("row_idx", "r")).select(
+def _read_rows(rows: Column, value, needed: str, reason: str) -> Column:
+    """Rows as (cells, reason) structs: ``td`` cells read by ``value``; one with a span but not ``needed`` rejects its row."""
+    def read(row):
+        cells = F.filter(row["cells"], lambda c: ~c["th"])
+        bad = F.exists(cells, lambda c: c["span"].isNotNull() & c[needed].isNull())
+        return F.struct(F.transform(cells, value).alias("cells"), F.when(bad, F.lit(reason)).alias("reason"))
+
+    return F.transform(rows, read)
+
+
+def _explode_rows(pages: DataFrame, *others: str) -> DataFrame:
+    return pages.select("page_id", *others, F.posexplode("rows").alias("row_idx", "r")).select(
         "page_id", F.col("row_idx").cast("int"), F.col("r.cells").alias("cells"),
-        F.col("r.reason").alias("reason"))
+        F.col("r.reason").alias("reason"), *others)
 
 
 def _stats_row(cls) -> Column:
     return F.array_contains(cls, "Table__TR") & F.array_contains(cls, "Table__TR--sm")
 
 
-def stats_rows(elements: DataFrame) -> DataFrame:
-    """Rows of stats pages (tr with classes Table__TR and Table__TR--sm), rejected ones flagged.
+def stats_page_rows() -> Column:
+    """A page's stats rows (tr with classes Table__TR and Table__TR--sm) in page order; NULL without any."""
+    rows = _read_rows(F.filter("rows", lambda r: _stats_row(r["cls"])), _linked_text, "link", "span_without_link")
+    return F.when(F.size(rows) > 0, rows)
+
+
+def stats_rows(pages: DataFrame) -> DataFrame:
+    """Rows of stats pages, rejected ones flagged.
 
     Columns: page_id, row_idx, cells, reason (NULL or ``span_without_link``).
     """
-    return _explode_rows(_page_row_arrays(_cell_rows(elements, _stats_row, "link", empty_rows=True)))
+    return _explode_rows(stats_page_arrays(pages))
 
 
-def injury_rows(elements: DataFrame) -> DataFrame:
+def injury_rows(pages: DataFrame, *others: str) -> DataFrame:
     """Rows of injury pages (every tr with a td), rejected ones flagged.
 
-    Columns: page_id, row_idx, cells, reason (NULL or ``no_visible_span``).
+    Columns: page_id, row_idx, cells, reason (NULL or ``no_visible_span``) and the ``others`` of the page.
     """
-    return _explode_rows(_page_row_arrays(
-        _cell_rows(elements, lambda cls: F.lit(True), "visible", empty_rows=False)))
+    rows = F.filter("rows", lambda r: F.exists(r["cells"], lambda c: ~c["th"]))
+    return _explode_rows(pages.select(
+        "page_id", *others, _read_rows(rows, _visible_text, "visible", "no_visible_span").alias("rows")), *others)
 
 
-def salary_rows(elements: DataFrame) -> DataFrame:
+def salary_rows(pages: DataFrame, *others: str) -> DataFrame:
     """Rows inside a tbody: stripped, non-empty texts of the row's child cells, in order."""
-    tr = within("tr")
-    cells = elements.where(
-        F.col("tag").isin("td", "th") & within("tbody").isNotNull() & (F.col("parent") == tr)
-    ).select("page_id", tr.alias("tr"),
-             F.struct(F.col("idx").alias("pos"), strip_ws("text").alias("v")).alias("cell"))
-    trs = elements.where((F.col("tag") == "tr") & within("tbody").isNotNull()).select(
-        "page_id", F.col("idx").alias("tr"), F.lit(None).alias("cell"))
-    rows = cells.unionByName(trs).groupBy("page_id", "tr").agg(
-        F.array_sort(F.collect_list("cell")).alias("items")
-    )
-    values = F.filter(F.transform("items", lambda x: x["v"]), lambda v: v != "")
-    rows = rows.select("page_id", "tr", values.alias("cells"),
-                       F.lit(None).cast("string").alias("reason"))
-    return _explode_rows(_page_row_arrays(rows)).select("page_id", "row_idx", "cells")
+    def read(row):
+        texts = F.transform(F.filter(row["cells"], lambda c: c["child"]), lambda c: strip_ws(c["text"]))
+        return F.struct(F.filter(texts, lambda t: t != "").alias("cells"), F.lit(None).cast("string").alias("reason"))
+
+    rows = F.transform(F.filter("rows", lambda r: r["body"]), read)
+    return _explode_rows(pages.select("page_id", *others, rows.alias("rows")), *others).drop("reason")
 
 
-def stats_page_arrays(elements: DataFrame) -> DataFrame:
+def stats_page_arrays(pages: DataFrame) -> DataFrame:
     """page_id and the page's stats rows as one ordered array (see ``stats_rows``)."""
-    return _page_row_arrays(_cell_rows(elements, _stats_row, "link", empty_rows=True))
+    return pages.select("page_id", stats_page_rows().alias("rows"))
 
 
 def stitch_page_arrays(pages: DataFrame, *others: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -216,7 +160,7 @@ def stitch_split_table(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def page_elements(crawl: DataFrame, which: Column, tags=ROW_TAGS) -> tuple[DataFrame, DataFrame]:
-    """(chosen pages without bodies, their elements) for the pages matching ``which``."""
+    """(chosen pages without bodies, their tables) for the pages matching ``which``."""
     pages = P.latest_pages(crawl, which)
     meta = pages.drop("html")
-    return meta, scan_elements(pages, tags, ancestors=False)
+    return meta, scan_elements(pages, tags, elements=False)

@@ -57,10 +57,8 @@ class Ingest:
 
     def release(self) -> None:
         """Drop the tables this ingest kept in memory or on local disk."""
-        for name in ("elements", "links"):
-            df = self.kept.get(name)
-            if df is not None:
-                df.unpersist()
+        for df in self.kept.values():
+            df.unpersist()
 
 
 def _rejects(df: DataFrame, reason: Column | str, cells: Column | None = None,
@@ -106,16 +104,13 @@ def _kept(df: DataFrame) -> DataFrame:
 
 
 def _parsed(bodies: DataFrame, tags: list[str]) -> DataFrame:
-    """Element table of the chosen pages, parsed once for the header and row passes."""
-    return _kept(scan_elements(bodies, tags, ancestors=False))
+    """Tables of the chosen pages, parsed once for the header and row passes."""
+    return _kept(scan_elements(bodies, tags, elements=False))
 
 
 def _parsed_stats(bodies: DataFrame) -> DataFrame:
-    """The ``stats_pages`` of page bodies, put together once for all readers; their elements are let go."""
-    elements = _parsed(bodies, PT.ROW_TAGS)
-    pages = _kept(stats_pages(elements))
-    elements.unpersist()
-    return pages
+    """The ``stats_pages`` of page bodies, put together once for all readers."""
+    return _kept(stats_pages(scan_elements(bodies, PT.ROW_TAGS, elements=False)))
 
 
 def _one_per_page(pages: DataFrame) -> DataFrame:
@@ -161,7 +156,7 @@ def type_stats_columns(named: Column) -> list[Column]:
 
 def stats_pages(elements: DataFrame) -> DataFrame:
     """page_id, header and rows (in page order; NULL without any) of parsed stats season pages."""
-    return PT.table_headers(elements).join(PT.stats_page_arrays(elements), "page_id", "left")
+    return elements.select("page_id", F.col("headers").alias("header"), PT.stats_page_rows().alias("rows"))
 
 
 def stats_page_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -231,8 +226,7 @@ def normalize_salary_columns(rows: DataFrame) -> DataFrame:
 
 def salary_width_checked(elements: DataFrame) -> DataFrame:
     """Salary rows with their page's header width: page_id, row_idx, cells, width_ok."""
-    headers = PT.salary_headers(elements)
-    rows = PT.salary_rows(elements).join(headers, "page_id")
+    rows = PT.salary_rows(elements.withColumn("header", PT.salary_header()), "header")
     return rows.withColumn("width_ok", F.size("cells") == F.size("header"))
 
 
@@ -293,7 +287,7 @@ def injury_page_rows(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     headers = PT.table_headers(elements)
     repeated = F.size(F.array_distinct(F.transform("header", injury_column_name))) != F.size("header")
-    rows = PT.injury_rows(elements).join(headers.where(~repeated), "page_id")
+    rows = PT.injury_rows(elements.withColumn("header", F.col("headers")).where(~repeated), "header")
     width_ok = F.size("cells") == F.size("header")
     named = F.map_from_arrays(F.transform("header", injury_column_name), F.col("cells"))
     typed = rows.where(F.col("reason").isNull() & width_ok).select(

@@ -215,3 +215,29 @@ def test_stats_rows_job_parses_pages_once(spark, monkeypatch, tmp_path):
         (p := pages.select("page_id", "html")).mapInArrow(count, p.schema), *args, **kw))
     assert J.stats_rows_job(spark, "", str(tmp_path)).count() == 2
     assert parsed.value == 1
+
+
+def test_plain_pages_give_the_tables_of_the_full_parser():
+    """Made-up pages with nested tables, unclosed cells, links and spans in cells."""
+    from courtside.operators.html import _Tables
+
+    for page in ['<table><thead><tr><td> <td>a &amp; b</td></thead><tbody><tr CLASS="x y"><td>1</td><td>2 &lt;</td></tbody></table>',
+                 '<table><tr><td><table><tr><td>in</td></tr></table><a href="/p">late</a></td><td>out</td></tr></table>',
+                 '<tr><th>h</th><td><a href="/p?a=1">A</a> <span>B</span><span class="visible-xs">C</span></td><td>d</td></tr>',
+                 "<td>no row</td><tr><div><td>deep</td></div><td>x"]:
+        fed, cut = _Tables(), _Tables()
+        fed.feed(page)
+        cut.read(page)
+        found = [[[th[2] for th in t.headers], [td[2] for td in t.heads],
+                  [(cls, body, [tuple(c[:6]) for c in cells]) for cls, body, cells in t.rows]]
+                 for t in (fed.finish(), cut.finish())]
+        assert found[0] == found[1]
+
+
+def test_rows_of_pages_are_put_together_without_a_shuffle(spark):
+    pages = spark.createDataFrame([(1, SALARY_PAGE)], "page_id long, html string")
+    scanned = scan_elements(pages, PT.ROW_TAGS, elements=False)
+    for rows in (PT.stats_rows(scanned), I.salary_width_checked(scanned), PT.injury_rows(scanned)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1   # the spread of the pages over the tasks
+    assert I.salary_width_checked(scanned).count() == 2
