@@ -87,7 +87,8 @@ def _link_pages(crawl: DataFrame, links: DataFrame, key: list[str]) -> tuple[Dat
     chosen = P.latest_usable(crawl).select("url", "page_id", "fetched_at")
     linked = distinct.join(chosen, "url", "left")
     bodies = P.bodies_of(crawl, linked.where(F.col("page_id").isNotNull()))
-    linked = linked.join(bodies.select("page_id", "complete"), "page_id", "left")
+    # Kept, as many readers follow and each would test all bodies again.
+    linked = _kept(linked.join(bodies.select("page_id", "complete"), "page_id", "left"))
     return linked, bodies.where("complete").select("page_id", "html")
 
 
@@ -204,7 +205,7 @@ def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest
                               F.col("cells"), F.col("row_idx")))
     )
     return Ingest("stats", rows, rejects, linked.select("url", "flag", "page_id"),
-                  {"elements": parsed, "links": candidates})
+                  {"elements": parsed, "links": candidates, "linked": linked})
 
 
 # -- salaries -----------------------------------------------------------------------
@@ -258,7 +259,7 @@ def ingest_salaries(crawl: DataFrame, min_year: int = 2000) -> Ingest:
                               F.col("cells"), F.col("row_idx")))
     )
     return Ingest("salaries", rows, rejects, linked.select("url", "flag", "page_id"),
-                  {"elements": elements, "links": candidates})
+                  {"elements": elements, "links": candidates, "linked": linked})
 
 
 def rows_per_link(written: DataFrame, links: DataFrame) -> DataFrame:
@@ -321,7 +322,7 @@ def ingest_injuries(crawl: DataFrame) -> Ingest:
                               F.col("cells"), F.col("row_idx")))
     )
     return Ingest("injuries", rows, rejects, linked.select("url", "flag", "page_id"),
-                  {"elements": elements, "links": links})
+                  {"elements": elements, "links": links, "linked": linked})
 
 
 def rows_of_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:

@@ -209,3 +209,12 @@ def test_header_variants_count_pages_with_equal_headers(spark):
     again = ("stats", SEASON.replace("2022", "2021"), 200, page)
     found = I.header_variants(spark.createDataFrame(crawl_rows([again]), CRAWL_SCHEMA)).where("site = 'stats'").collect()
     assert [(r.header, r.pages, r.duplicate_names) for r in found] == [(["RK", "Name", "POS", "GP", "3P%"], 2, False)]
+
+
+def test_links_with_their_pages_are_chosen_once(spark):
+    from courtside.plans import ingest as I
+
+    ingest = I.ingest_injuries(spark.createDataFrame(crawl_rows(), CRAWL_SCHEMA))
+    assert ingest.kept["linked"].storageLevel.useMemory
+    ingest.release()
+    assert not ingest.kept["linked"].storageLevel.useMemory
