@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,33 +144,35 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root:
                  F.struct("fetched_at", "page_id")).alias("n")).select("url", "n.*")
     applied = applied_fetches(spark, log).select(
         "url", F.col("page_id").alias("a_page"), F.col("fetched_at").alias("a_at"))
+    # Kept, as many readers follow and each would choose and test the bodies again.
     newer = newest.join(applied, "url", "left").where(
         F.col("a_page").isNull()
         | (F.struct("fetched_at", "page_id")
-           > F.struct(F.col("a_at").alias("fetched_at"), F.col("a_page").alias("page_id"))))
-    pages = usable.select("page_id", "html").join(
-        newer.select("page_id", "url", "site", "complete"), "page_id")
-    store_page_rows(pages, newer.where(~F.col("complete")), epoch_id, root)
+           > F.struct(F.col("a_at").alias("fetched_at"), F.col("a_page").alias("page_id")))
+    ).drop("a_page", "a_at").persist(StorageLevel.MEMORY_AND_DISK)
+    newer.count()
+    bodies = usable.select("page_id", "url", "site", "html")
+    store_page_rows(bodies.join(newer.where("complete").select("page_id"), "page_id", "left_semi"), newer, epoch_id, root)
     counts = page_rows(spark, root).where(F.col("batch") == int(epoch_id)).groupBy("page_id").agg(
         F.count(F.lit(1)).alias("rows"))
     index = P.stats_index() | P.salary_index() | P.injury_index()
-    entries = pages.join(counts, "page_id", "left").join(
-        newer.select("page_id", "fetched_at"), "page_id").select(
+    entries = newer.join(counts, "page_id", "left").join(
+        bodies.where(index).select("page_id", "html"), "page_id", "left").select(
         "url", "site", "page_id", "fetched_at",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        "complete",
-        F.when(index, F.col("html")).alias("html"),
+        "complete", "html",
     )
     _write_batch(entries, epoch_id, log)
+    newer.unpersist()
 
 
-def store_page_rows(pages: DataFrame, truncated: DataFrame, epoch_id: int, root: str) -> None:
-    """Store the rows and all rejects of a batch's pages, before the batch takes effect."""
-    rows, rejects, kept = rows_of_pages(pages.where(F.col("complete")))
+def store_page_rows(pages: DataFrame, fetches: DataFrame, epoch_id: int, root: str) -> None:
+    """Store the rows of a batch's complete pages and all rejects of its fetches, before the batch takes effect."""
+    rows, rejects, kept = rows_of_pages(pages)
     _write_batch(rows, epoch_id, os.path.join(root, "rows"))
     none, no_cells = F.lit(None), F.array().cast("array<string>").alias("cells")
-    rejects = rejects.join(pages.select("page_id", "url"), "page_id").select("url", "page_id", "row_idx", "reason", "cells")
-    _write_batch(rejects.unionByName(truncated.select(
+    rejects = rejects.join(fetches.select("page_id", "url"), "page_id").select("url", "page_id", "row_idx", "reason", "cells")
+    _write_batch(rejects.unionByName(fetches.where(~F.col("complete")).select(
         "url", "page_id", none.cast("int").alias("row_idx"), F.lit("truncated").alias("reason"), no_cells)),
         epoch_id, os.path.join(root, "rejects"))
     for elements in kept:

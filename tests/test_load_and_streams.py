@@ -218,3 +218,16 @@ def test_links_with_their_pages_are_chosen_once(spark):
     assert ingest.kept["linked"].storageLevel.useMemory
     ingest.release()
     assert not ingest.kept["linked"].storageLevel.useMemory
+
+
+def test_stream_chooses_the_fetches_of_a_batch_once(spark, tmp_path, monkeypatch):
+    kept = []
+
+    def store(pages, fetches, epoch_id, root):
+        kept.append(fetches.storageLevel.useMemory)
+        write(pages, fetches, epoch_id, root)
+
+    write = S.store_page_rows
+    monkeypatch.setattr(S, "store_page_rows", store)
+    S.apply_page_batch(spark, spark.createDataFrame(crawl_rows(), CRAWL_SCHEMA), 0, str(tmp_path))
+    assert kept == [True]
