@@ -4,21 +4,20 @@ A sweep fits many k-means models at once (every k of an elbow curve, every
 restart of a fit) over the same rows, so each step reads the data once for
 all of them:
 
-* seeding is k-means|| (scalable k-means++): a first row drawn uniformly, then
-  a few rounds that each keep every row independently with probability
-  ``l * d2 / cost`` (``l`` = 2k), then one pass that weighs every candidate by
-  the rows nearest to it. The driver runs weighted k-means++ and Lloyd steps
-  over those few candidates (a bounded set: rounds x 2k per model) to get the
-  starting centres. Random numbers come from a hash of the row key, the seed
-  and the round, so draws do not depend on how the rows are partitioned.
-* Lloyd steps: every task assigns its rows to the nearest centre of every
-  active model and emits per (model, cluster) the count, the coordinate sums
-  and the squared distances; a Spark aggregate adds these partial sums and
-  the driver divides them into new centres. A model stops when no centre moves.
-
-Only centres (models x k x dimensions numbers) travel between the driver
-and the tasks; rows never leave their partition. Tasks use numpy on Arrow
-batches. Assignment to given centres, in contrast, is plain column arithmetic:
+* starting centres: all rows are put into the cells of a grid, each cell with
+  its mean and its number of rows. The grid is as fine as a bounded number of
+  cells allows; with few distinct rows each is a cell of its own. Every model
+  runs weighted k-means++ and Lloyd steps over the cells, in a task of its own.
+* passes over all rows: every task assigns its rows to the nearest centre of
+  every model, adds up count, coordinates and squared distances per cluster,
+  and picks the rows nearest to a border between two clusters. One task per
+  model puts these together and goes on with Lloyd steps in which only the
+  picked rows may change their cluster, until none does. Every such step lowers
+  the cost over all rows, so one pass does the work of many. A model is done
+  when a pass over all rows finds every centre at the mean of its rows.
+
+Only the cells and the centres (models x k x dimensions numbers) travel
+between the driver and the tasks. Tasks use numpy on Arrow batches. Assignment to given centres, in contrast, is plain column arithmetic:
 one squared distance per centre and ``least`` over (distance, cluster)
 structs, which breaks ties towards the lower cluster id.
 """
@@ -101,41 +100,19 @@ def assign(df: DataFrame, centres: Centres, key: str = "name") -> DataFrame:
 
 # -- executor side ------------------------------------------------------------------
 
+_FAR = 1e300   # added to a distance that doesn't count
 SLICE = 2048   # rows compared with all centres at a time
-_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """splitmix64 finaliser over uint64 arrays."""
-    with np.errstate(over="ignore"):
-        x = (x + np.uint64(0x9E3779B97F4A7C15)) & _MASK
-        x = ((x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _MASK
-        x = ((x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _MASK
-        return x ^ (x >> np.uint64(31))
-
-
-def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
-    """Uniform (0, 1) numbers from row ids, a seed and a step; same row, same number."""
-    with np.errstate(over="ignore"):
-        salt = np.uint64((seed * 1_000_003 + step * 7919 + 1) & 0xFFFFFFFFFFFFFFFF)
-        bits = _mix(ids.astype(np.uint64) ^ _mix(np.array([salt], dtype=np.uint64))[0])
-    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+CELLS = 10_000   # about how many cells stand for all rows when starting centres are sought
+BORDER_ROWS = 3_000_000   # rows that may change their cluster between two passes, of all models together
+MODEL_BORDER_ROWS = 100_000   # the same, of one model
 
 
 def _rows(batches, columns):
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
-                             for c in columns])
-        ids = batch.column("__rid").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        yield x, ids
-
-
-def _d2(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances of every row to every centre, (n, k), via one matrix product."""
-    d2 = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(axis=1)[None, :]
-    return np.maximum(d2, 0.0)
+        yield np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
+                               for c in columns])
 
 
 def _weights(centres: np.ndarray) -> np.ndarray:
@@ -158,74 +135,42 @@ def _owners(d2: np.ndarray) -> np.ndarray:
     return own
 
 
-def _first_task(batches, columns, models):
-    """Per model: the row with the largest u in this task (a uniform draw)."""
-    best = {}
-    for x, ids in _rows(batches, columns):
-        for m, seed in models.items():
-            u = _uniform(ids, seed, 0)
-            i = int(np.argmax(u))
-            if m not in best or u[i] > best[m][0]:
-                best[m] = (float(u[i]), x[i].tolist())
-    yield _sample_batch([(m, 0, k, p) for m, (k, p) in best.items()])
-
-
-def _round_task(batches, columns, models, step):
-    """Per model: cost to the current candidates and rows kept with prob l * d2 / cost."""
-    out = []
-    costs = {m: 0.0 for m in models}
-    weights = {m: _weights(cands) for m, (_, cands, _) in models.items()}
-    for x, ids in _rows(batches, columns):
-        slices = list(_slices(x))
-        squares = (x * x).sum(axis=1)
-        for m, (seed, cands, rate) in models.items():
-            d2 = np.maximum(np.concatenate([(weights[m] @ points).min(axis=0) for _, points in slices]) + squares, 0.0)
-            costs[m] += float(d2.sum())
-            if rate is None:
-                continue
-            u = _uniform(ids, seed, step)
-            for i in np.nonzero(u < np.minimum(1.0, rate * d2))[0]:
-                out.append((m, 1, 0.0, x[i].tolist()))
-    out += [(m, 2, c, []) for m, c in costs.items()]
-    yield _sample_batch(out)
-
-
-def _weight_task(batches, columns, models):
-    """Per model and candidate: the number of rows nearest to it in this task."""
-    acc = {m: np.zeros(len(c)) for m, c in models.items()}
-    weights = {m: _weights(cands) for m, cands in models.items()}
-    for x, _ in _rows(batches, columns):
-        for _, points in _slices(x):
-            for m in models:
-                acc[m] += _owners(weights[m] @ points).sum(axis=1)
-    yield _sample_batch([(m, 3, 0.0, w.tolist()) for m, w in acc.items()])
-
-
-def _sample_batch(rows) -> pa.RecordBatch:
-    cols = list(zip(*rows)) if rows else [[], [], [], []]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(cols[0], pa.int32()), pa.array(cols[1], pa.int32()),
-         pa.array(cols[2], pa.float64()), pa.array(cols[3], pa.list_(pa.float64()))],
-        schema=_SAMPLE_SCHEMA)
-
-
-def _lloyd_task(batches, columns, models):
+def _lloyd_task(batches, columns, models, keep=0):
     """Per (model, cluster): rows, squared distances and coordinate sums in this task.
 
     One matrix product gives the distances of a slice of rows to a model's
-    centres, and another adds up the rows of each centre.
+    centres, and another adds up the rows of each centre. Then, per model, the
+    ``keep`` rows nearest to a border follow, as numbers in ``near``: how much
+    farther the second nearest centre is, the cluster and the coordinates.
     """
     order = list(models)
     d = len(columns)
     edges = np.cumsum([0] + [len(models[m]) for m in order])
     weights = _weights(np.vstack([models[m] for m in order]))
     totals = np.zeros((len(weights), d + 2))
-    for x, _ in _rows(batches, columns):
+    near = [np.empty((0, d + 2)) for _ in order]
+    limits = [np.inf] * len(order)
+    for x in _rows(batches, columns):
+        found = [[rows] for rows in near]
         for part, points in _slices(x):
             values = np.column_stack([points.T, (part * part).sum(axis=1)])
-            for first, last in zip(edges, edges[1:]):
-                totals[first:last] += _owners(weights[first:last] @ points) @ values
-    out = {"model": [], "cluster": [], "n": [], "cost": [], "sums": []}
+            for i, (first, last) in enumerate(zip(edges, edges[1:])):
+                d2 = weights[first:last] @ points
+                own = _owners(d2)
+                totals[first:last] += own @ values
+                if keep:
+                    margin = -d2.min(axis=0)
+                    margin += np.add(d2, own * _FAR, out=d2).min(axis=0)
+                    picked = np.flatnonzero(margin < limits[i])
+                    if len(picked) > keep:
+                        picked = picked[np.argpartition(margin[picked], keep)[:keep]]
+                    found[i].append(np.column_stack([margin[picked], np.arange(last - first) @ own[:, picked], part[picked]]))
+        for i, rows in enumerate(found):
+            near[i] = np.vstack(rows)
+            if len(near[i]) > keep:
+                near[i] = near[i][np.argpartition(near[i][:, 0], keep)[:keep]]
+                limits[i] = near[i][:, 0].max(initial=0.0)
+    out = {name: [] for name in _LLOYD_SCHEMA.names}
     for m, first, last in zip(order, edges, edges[1:]):
         for c, row in enumerate(totals[first:last]):
             if row[d] > 0:
@@ -234,13 +179,78 @@ def _lloyd_task(batches, columns, models):
                 out["n"].append(int(row[d]))
                 out["cost"].append(max(0.0, float(row[d + 1] + weights[first + c] @ row[:d + 1])))
                 out["sums"].append(row[:d].tolist())
+                out["near"].append(None)
     yield pa.RecordBatch.from_pydict(out, schema=_LLOYD_SCHEMA)
+    for m, rows in zip(order, near):
+        if len(rows):
+            yield pa.RecordBatch.from_pylist([{"model": m, "near": rows.tobytes()}], schema=_LLOYD_SCHEMA)
+
+
+def _nearest_centres(centres: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The number of the centre nearest to each point; the points are columns with a 1 below."""
+    weights, numbers = _weights(centres), np.arange(len(centres), dtype=np.float64)
+    return np.concatenate([numbers @ _owners(weights @ columns[:, i:i + SLICE])
+                           for i in range(0, columns.shape[1], SLICE)] or [[]]).astype(np.int64)
+
+
+def _means(sums: np.ndarray, n: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The mean of each cluster; an empty one keeps its centre."""
+    return np.where(n[:, None] > 0, sums / np.maximum(n, 1e-300)[:, None], centres)
+
+
+def _settle(centres: np.ndarray, n: np.ndarray, sums: np.ndarray, points: np.ndarray, mass: np.ndarray,
+            own: np.ndarray, steps: int = 1000) -> np.ndarray:
+    """Lloyd steps in which only the given points change their cluster, until none does.
+
+    ``n`` and ``sums`` are the mass and the coordinate sums of each cluster,
+    the given points in their clusters ``own`` included.
+    """
+    columns = np.ascontiguousarray(np.column_stack([points, np.ones(len(points))]).T)
+    values = np.column_stack([mass, points * mass[:, None]])
+    totals = np.column_stack([n, sums])
+    centres = _means(sums, n, centres)
+    for _ in range(steps):
+        nearest_now = _nearest_centres(centres, columns)
+        moved = np.flatnonzero(nearest_now != own)
+        if not len(moved):
+            break
+        for j, value in enumerate(values[moved].T):
+            totals[:, j] += np.bincount(nearest_now[moved], value, len(totals)) - np.bincount(own[moved], value, len(totals))
+        own = nearest_now
+        # What is left of an emptied cluster is rounding.
+        n = np.where(totals[:, 0] > 0.5, totals[:, 0], 0.0)
+        centres = _means(totals[:, 1:], n, centres)
+    return centres
+
+
+def _fit_cells(cells: np.ndarray, mass: np.ndarray, k: int, seed: int, restarts: int = 4) -> np.ndarray:
+    """Centres of the best of a few weighted k-means++ restarts with Lloyd steps over the cells."""
+    rng = np.random.default_rng(seed)
+    best, best_cost = None, np.inf
+    columns = np.ascontiguousarray(np.column_stack([cells, np.ones(len(cells))]).T)
+    for _ in range(restarts):
+        centres = [cells[rng.choice(len(cells), p=mass / mass.sum())]]
+        d2 = np.full(len(cells), np.inf)
+        while len(centres) < k:
+            d2 = np.minimum(d2, ((cells - centres[-1]) ** 2).sum(axis=1))
+            centres.append(cells[rng.choice(len(cells), p=d2 * mass / (d2 * mass).sum())])
+        c = np.array(centres)
+        own = _nearest_centres(c, columns)
+        n = np.bincount(own, mass, k)
+        sums = np.column_stack([np.bincount(own, x * mass, k) for x in cells.T])
+        c = _settle(c, n, sums, cells, mass, own)
+        cost = float((((cells - c[_nearest_centres(c, columns)]) ** 2).sum(axis=1) * mass).sum())
+        if best is None or cost < best_cost:
+            best, best_cost = c, cost
+    return best
 
 
-_SAMPLE_SCHEMA = pa.schema([("model", pa.int32()), ("kind", pa.int32()),
-                            ("value", pa.float64()), ("point", pa.list_(pa.float64()))])
 _LLOYD_SCHEMA = pa.schema([("model", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()),
-                           ("cost", pa.float64()), ("sums", pa.list_(pa.float64()))])
+                           ("cost", pa.float64()), ("sums", pa.list_(pa.float64())), ("near", pa.binary())])
+_CENTRES_SCHEMA = pa.schema([("model", pa.int32()), ("moved", pa.float64()), ("cost", pa.float64()),
+                             ("sizes", pa.list_(pa.float64())), ("centres", pa.list_(pa.float64()))])
+_LLOYD_TYPE = "model int, cluster int, n bigint, cost double, sums array<double>, near binary"
+_CENTRES_TYPE = "model int, moved double, cost double, sizes array<double>, centres array<double>"
 
 
 # -- driver side --------------------------------------------------------------------
@@ -253,128 +263,70 @@ class KMeansFit:
     sizes: tuple[int, ...]
 
 
-def prepare(df: DataFrame, columns: Sequence[str], key: str | None = "name") -> DataFrame:
-    """Rows with every column present, as doubles, with a stable 64-bit row id."""
-    rid = F.xxhash64(key) if key is not None and key in df.columns else F.monotonically_increasing_id()
+def prepare(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with every column present, as doubles."""
     cond = None
     for c in columns:
         ok = F.col(c).isNotNull()
         cond = ok if cond is None else cond & ok
-    return df.where(cond).select(rid.alias("__rid"), *[F.col(c).cast("double").alias(c)
-                                                      for c in columns])
-
+    return df.where(cond).select(*[F.col(c).cast("double").alias(c) for c in columns])
 
-def _collect_samples(points: DataFrame, task) -> list:
-    schema = T.StructType([T.StructField("model", T.IntegerType()),
-                           T.StructField("kind", T.IntegerType()),
-                           T.StructField("value", T.DoubleType()),
-                           T.StructField("point", T.ArrayType(T.DoubleType()))])
-    return points.mapInArrow(task, schema).collect()
 
+def _cells(points: DataFrame, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of rows of every cell of a grid over all rows.
 
-def _local_kmeans(cands: np.ndarray, weights: np.ndarray, k: int, seed: int,
-                  iters: int = 100, restarts: int = 4) -> np.ndarray:
-    """Weighted k-means++ and Lloyd steps over a small candidate set, on the driver.
-
-    The best of a few restarts (by weighted cost) is kept; the candidate set
-    is bounded by rounds x 2k rows, so this costs nothing next to a pass.
+    The grid is the finest with about ``CELLS`` cells at most; few distinct
+    rows are cells themselves.
     """
-    rng = np.random.default_rng(seed)
-    w = np.maximum(weights, 0.0)
-    if w.sum() <= 0:
-        w = np.ones(len(cands))
-    best, best_cost = None, np.inf
-    for _ in range(restarts):
-        centres = [cands[rng.choice(len(cands), p=w / w.sum())]]
-        for _ in range(1, k):
-            d2 = _d2(cands, np.array(centres)).min(axis=1) * w
-            if d2.sum() <= 0:
-                break
-            centres.append(cands[rng.choice(len(cands), p=d2 / d2.sum())])
-        c = np.array(centres)
-        for _ in range(iters):
-            lab = _d2(cands, c).argmin(axis=1)
-            mass = np.bincount(lab, weights=w, minlength=len(c))
-            onehot = np.zeros((len(lab), len(c)))
-            onehot[np.arange(len(lab)), lab] = w
-            sums = onehot.T @ cands
-            new = c.copy()
-            filled = mass > 0
-            new[filled] = sums[filled] / mass[filled][:, None]
-            if np.allclose(new, c, rtol=0, atol=1e-12):
-                break
-            c = new
-        cost = float((_d2(cands, c).min(axis=1) * w).sum())
-        if cost < best_cost:
-            best, best_cost = c, cost
-    return best
-
-
-def _seed(points: DataFrame, columns: list[str], specs: dict[int, tuple[int, int]],
-          rounds: int = 5) -> dict:
-    """k-means|| starting centres for every model spec {model: (k, seed)}."""
-    first = {}
-    for r in _collect_samples(points, lambda b: _first_task(b, columns,
-                                                            {m: s for m, (_, s) in specs.items()})):
-        first[r["model"]] = np.array([r["point"]], dtype=np.float64)
-    cands = dict(first)
-    rates: dict[int, float | None] = {m: None for m in cands}
-    for step in range(1, rounds + 2):
-        state = {m: (specs[m][1], cands[m], rates[m]) for m in cands}
-
-        def run(batches, state=state, step=step):
-            yield from _round_task(batches, columns, state, step)
-
-        rows = _collect_samples(points, run)
-        costs = {m: 0.0 for m in cands}
-        new = {m: [] for m in cands}
-        for r in rows:
-            if r["kind"] == 2:
-                costs[r["model"]] += r["value"]
-            elif r["kind"] == 1:
-                new[r["model"]].append(r["point"])
-        for m in cands:
-            if new[m]:
-                cands[m] = np.vstack([cands[m], np.array(new[m], dtype=np.float64)])
-            oversample = 3.0 * specs[m][0]
-            rates[m] = oversample / costs[m] if costs[m] > 0 else None
-        if step == rounds + 1:
-            break
-
-    def weigh(batches, cands=dict(cands)):
-        yield from _weight_task(batches, columns, cands)
-
-    weights = {m: np.zeros(len(c)) for m, c in cands.items()}
-    for r in _collect_samples(points, weigh):
-        weights[r["model"]] += np.array(r["point"])
-    out = {}
-    for m, (k, seed) in specs.items():
-        if m not in cands:
-            continue
-        c = cands[m]
-        uniq, idx = np.unique(c, axis=0, return_index=True)
-        w = weights[m][idx] if len(uniq) < len(c) else weights[m]
-        if len(uniq) < len(c):
-            # Merge weights of identical candidates.
-            w = np.zeros(len(uniq))
-            inverse = np.unique(c, axis=0, return_inverse=True)[1].reshape(-1)
-            np.add.at(w, inverse, weights[m])
-        out[m] = _local_kmeans(uniq, w, min(k, len(uniq)), seed)
-    return out
-
-
-def _lloyd(points: DataFrame, columns: list[str], centres: dict[int, np.ndarray],
+    cell = [F.col(c) for c in columns]
+    if points.select(F.approx_count_distinct(F.struct(*cell))).first()[0] > CELLS:
+        ends = points.select(*[F.min(c) for c in columns], *[F.max(c) for c in columns]).first()
+        lows = ends[:len(columns)]
+        span = max(high - low for low, high in zip(lows, ends[len(columns):]))
+
+        def grid(level):
+            return [F.floor((F.col(c) - F.lit(low)) / F.lit(span / 2 ** (level / 4))) for c, low in zip(columns, lows)]
+
+        level, too_fine = 0, 128
+        while too_fine - level > 1:
+            middle = (level + too_fine) // 2
+            if points.select(F.approx_count_distinct(F.struct(*grid(middle)))).first()[0] > CELLS:
+                too_fine = middle
+            else:
+                level = middle
+        cell = grid(level)
+    rows = points.groupBy(*[c.alias(f"cell{i}") for i, c in enumerate(cell)]).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in columns]).select(*columns, "n").collect()
+    found = np.array(sorted(map(tuple, rows)), dtype=np.float64).reshape(-1, len(columns) + 1)
+    return found[:, :-1], found[:, -1]
+
+
+def _seed(points: DataFrame, columns: list[str], specs: dict[int, tuple[int, int]], slices: int) -> dict:
+    """Starting centres for every model spec {model: (k, seed)}, each fitted on the cells of all rows."""
+    cells, mass = _cells(points, columns)
+    if not len(cells):
+        return {}
+
+    def run(batches):
+        for batch in batches:
+            for m in batch.column("id").to_pylist():
+                k, seed = specs[m]
+                centres = _fit_cells(cells, mass, min(k, len(cells)), seed)
+                yield pa.RecordBatch.from_pylist([{"model": m, "centres": centres.ravel().tolist()}], schema=_CENTRES_SCHEMA)
+
+    # Dealt out in turn, as models with many clusters take longer.
+    models = points.sparkSession.createDataFrame([(m,) for m in specs], "id int").repartition(slices)
+    return {r["model"]: np.array(r["centres"]).reshape(-1, len(columns))
+            for r in models.mapInArrow(run, _CENTRES_TYPE).collect()}
+
+
+def _lloyd(points: DataFrame, columns: list[str], centres: dict[int, np.ndarray], slices: int,
            max_iter: int = 1000, tol: float = 1e-12):
-    """Lloyd steps for all models until no centre moves; returns centres, costs and sizes.
+    """Passes over all rows for all models until no centre moves; returns centres, costs and sizes.
 
     Every model runs until it is a fixed point; one that isn't after
-    ``max_iter`` steps is an error. Partial sums are added by a Spark aggregate.
+    ``max_iter`` passes is an error.
     """
-    schema = T.StructType([T.StructField("model", T.IntegerType()),
-                           T.StructField("cluster", T.IntegerType()),
-                           T.StructField("n", T.LongType()),
-                           T.StructField("cost", T.DoubleType()),
-                           T.StructField("sums", T.ArrayType(T.DoubleType()))])
     d = len(columns)
     active = set(centres)
     costs: dict[int, float] = {}
@@ -383,49 +335,44 @@ def _lloyd(points: DataFrame, columns: list[str], centres: dict[int, np.ndarray]
         if not active:
             break
         current = {m: centres[m] for m in active}
-
-        def run(batches, current=current):
-            yield from _lloyd_task(batches, columns, current)
-
-        partials = points.mapInArrow(run, schema)
-        per_model: dict[int, list] = {}
-        summed = (partials
-                  .select("model", "cluster", "n", "cost",
-                          *[F.col("sums")[j].alias(f"s{j}") for j in range(d)])
-                  .groupBy("model", "cluster")
-                  .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-                       *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
-                  .collect())
-        for r in summed:
-            per_model.setdefault(r["model"], []).append(
-                (r["cluster"], r["n"], r["cost"], [r[f"s{j}"] for j in range(d)]))
-        still = set()
-        for m in active:
-            old = centres[m]
-            total = np.zeros_like(old)
-            n = np.zeros(len(old))
-            cost = 0.0
-            for c, cn, ccost, csums in per_model.get(m, []):
-                n[c] += cn
-                cost += ccost
-                total[c] += np.asarray(csums, dtype=np.float64)
-            new = old.copy()
-            filled = n > 0
-            new[filled] = total[filled] / n[filled][:, None]
-            costs[m] = cost
-            sizes[m] = n
-            if np.max(np.abs(new - old)) > tol:
-                still.add(m)
-            centres[m] = new
-        active = still
+        keep = 1 + min(BORDER_ROWS // len(active), MODEL_BORDER_ROWS) // slices
+
+        def run(batches, current=current, keep=keep):
+            yield from _lloyd_task(batches, columns, current, keep)
+
+        def join(table):
+            model = table.column("model")[0].as_py()
+            old = current[model]
+            n, sums, cost, near = np.zeros(len(old)), np.zeros_like(old), 0.0, [np.empty((0, d + 2))]
+            for r in table.to_pylist():
+                if r["near"] is None:
+                    n[r["cluster"]] += r["n"]
+                    sums[r["cluster"]] += r["sums"]
+                    cost += r["cost"]
+                else:
+                    near.append(np.frombuffer(r["near"]).reshape(-1, d + 2))
+            new = _means(sums, n, old)
+            moved = float(np.abs(new - old).max())
+            if moved > tol:
+                rows = np.vstack(near)
+                new = _settle(old, n, sums, rows[:, 2:], np.ones(len(rows)), rows[:, 1].astype(np.int64))
+            return pa.Table.from_pylist([{"model": model, "moved": moved, "cost": cost, "sizes": n.tolist(),
+                                          "centres": new.ravel().tolist()}], schema=_CENTRES_SCHEMA)
+
+        parts = points.mapInArrow(run, _LLOYD_TYPE).repartition(slices, "model")
+        for r in parts.groupBy("model").applyInArrow(join, _CENTRES_TYPE).collect():
+            m = r["model"]
+            centres[m] = np.array(r["centres"]).reshape(-1, d)
+            costs[m], sizes[m] = r["cost"], np.array(r["sizes"])
+            if r["moved"] <= tol:
+                active.discard(m)
     if active:
-        raise RuntimeError(f"{len(active)} k-means fits still move after {max_iter} steps")
+        raise RuntimeError(f"{len(active)} k-means fits still move after {max_iter} passes")
     return centres, costs, sizes
 
 
 def sweep(df: DataFrame, specs: dict[int, tuple[int, int]],
-          columns: Sequence[str] = SCORE_COLUMNS, key: str | None = "name",
-          max_iter: int = 1000) -> dict[int, KMeansFit]:
+          columns: Sequence[str] = SCORE_COLUMNS, max_iter: int = 1000) -> dict[int, KMeansFit]:
     """Fit every model {id: (k, seed)} on the rows of ``df``; returns a fit per model.
 
     ``df`` should be saved (checkpointed or cached) by the caller: every step
@@ -434,15 +381,15 @@ def sweep(df: DataFrame, specs: dict[int, tuple[int, int]],
     costs come from the last assignment pass, against the final centres.
     """
     columns = list(columns)
-    points = prepare(df, columns, key)
+    points = prepare(df, columns)
     spark = df.sparkSession
     slices = max(points.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     # Every pass reads the points once for all models; spread them over the
     # cores and keep them, so passes neither recompute nor serialise on one task.
     points = saved(points.repartition(slices))
     specs = dict(specs)
-    seeded = _seed(points, columns, specs)
-    centres, costs, sizes = _lloyd(points, columns, dict(seeded), max_iter)
+    seeded = _seed(points, columns, specs, slices)
+    centres, costs, sizes = _lloyd(points, columns, dict(seeded), slices, max_iter)
     fits = {}
     for m, c in centres.items():
         keep = [i for i in range(len(c)) if sizes[m][i] > 0]
@@ -456,9 +403,9 @@ def sweep(df: DataFrame, specs: dict[int, tuple[int, int]],
 
 
 def fit_kmeans(df: DataFrame, k: int, columns: Sequence[str] = SCORE_COLUMNS,
-               seeds: Sequence[int] = tuple(range(10)), key: str | None = "name") -> KMeansFit:
+               seeds: Sequence[int] = tuple(range(10))) -> KMeansFit:
     """The lowest-cost of one k-means++ restart per seed, without empty clusters when possible."""
-    fits = sweep(df, {i: (k, s) for i, s in enumerate(seeds)}, columns, key)
+    fits = sweep(df, {i: (k, s) for i, s in enumerate(seeds)}, columns)
     full = [f for f in fits.values() if len(f.sizes) == k]
     pool = full or list(fits.values())
     return min(pool, key=lambda f: f.cost)
@@ -474,8 +421,7 @@ def total_sum_of_squares(df: DataFrame, columns: Sequence[str] = SCORE_COLUMNS)
 
 
 def elbow(spark: SparkSession, df: DataFrame, ks: Sequence[int] = tuple(range(1, 30)),
-          columns: Sequence[str] = SCORE_COLUMNS, seeds: Sequence[int] = tuple(range(10)),
-          key: str | None = "name") -> DataFrame:
+          columns: Sequence[str] = SCORE_COLUMNS, seeds: Sequence[int] = tuple(range(10))) -> DataFrame:
     """Within-cluster sum of squares per k, best over the seeds; k = 1 is exact."""
     columns = list(columns)
     distinct_points = df.select(*columns).distinct().count()
@@ -484,7 +430,7 @@ def elbow(spark: SparkSession, df: DataFrame, ks: Sequence[int] = tuple(range(1,
         if 1 < k < distinct_points:
             for s in seeds:
                 specs[len(specs)] = (k, s)
-    fits = sweep(df, specs, columns, key) if specs else {}
+    fits = sweep(df, specs, columns) if specs else {}
     best: dict[int, float] = {}
     for m, (k, _) in specs.items():
         if m in fits:

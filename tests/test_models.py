@@ -197,6 +197,16 @@ def test_lloyd_step_counts_a_row_between_two_centres_once():
         (3, 0, 2, 1.0, [1.0]), (3, 1, 2, 9.0, [7.0]), (8, 0, 4, 14.0, [8.0])]
 
 
+def test_a_fit_needs_few_passes_over_all_rows(spark, monkeypatch):
+    """Rows without clear groups, for which plain Lloyd steps would read the table dozens of times."""
+    monkeypatch.setattr(K, "CELLS", 200, raising=False)
+    monkeypatch.setattr(K, "BORDER_ROWS", 1000, raising=False)
+    points = np.random.default_rng(11).uniform(size=(4000, 2))
+    df = spark.createDataFrame([(str(i), *map(float, p)) for i, p in enumerate(points)], "name string, x double, y double")
+    for fit in K.sweep(df, {0: (7, 0), 1: (9, 1)}, ["x", "y"], max_iter=12).values():
+        brute_check(points, fit)
+
+
 def test_expected_salary_does_not_shuffle_rows_to_join_seasons(spark):
     from courtside.columns import FEATURES
     from courtside.plans.pay import expected_salary
