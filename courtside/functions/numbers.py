@@ -13,6 +13,10 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _cast_if(c: Column | str, pattern: str, kind: str) -> Column:
+    return F.when(_col(c).rlike(pattern), _col(c).try_cast(kind))
+
+
 def to_int_part(c: Column | str) -> Column:
     """Integer part of a plain decimal after stripping white space, else NULL.
 
@@ -23,13 +27,14 @@ def to_int_part(c: Column | str) -> Column:
     sign = F.regexp_extract(s, r"^([+-]?)", 1)
     digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
     whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(s.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
+    # Most texts are bare digits; only the others are taken apart.
+    return F.coalesce(_cast_if(c, r"^[0-9]+$", "int"), F.when(s.rlike(PLAIN_DECIMAL), whole.try_cast("int")))
 
 
 def to_float(c: Column | str) -> Column:
     """A 32-bit float from a plain number after stripping white space, else NULL."""
     s = strip_ws(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("float"))
+    return F.coalesce(_cast_if(c, r"^[0-9]+([.][0-9]+)?$", "float"), F.when(s.rlike(PLAIN_NUMBER), s.try_cast("float")))
 
 
 def parse_money(c: Column | str) -> Column:

@@ -46,9 +46,8 @@ def _fill(template: str, values: dict[str, Column]) -> Column:
 
 
 def _index_elements(crawl: DataFrame, which: Column, tags: list[str]) -> DataFrame:
-    index = P.latest_pages(crawl, which)
-    elements = scan_elements(index, tags).select("page_id", F.inline("elements"))
-    return elements.join(index.select("page_id", F.col("url").alias("index_url")), "page_id")
+    elements = scan_elements(P.latest_pages(crawl, which), tags).select("page_id", F.inline("elements"))
+    return elements.join(P.latest_usable(crawl, which).select("page_id", F.col("url").alias("index_url")), "page_id")
 
 
 def _number(df: DataFrame) -> DataFrame:

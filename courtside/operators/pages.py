@@ -98,6 +98,9 @@ def bodies_of(crawl: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def latest_pages(crawl: DataFrame, which: Column | None = None) -> DataFrame:
-    """The chosen fetches with their bodies: page_id, url, site, fetched_at, html, complete."""
+    """The chosen fetches with their bodies: page_id, url, site, fetched_at, html, complete.
+
+    Bodies of other pages than those of ``which`` are left out before the join.
+    """
     meta = latest_usable(crawl, which)
-    return meta.join(bodies_of(crawl, meta), "page_id", "inner")
+    return meta.join(bodies_of(crawl if which is None else crawl.where(which), meta), "page_id", "inner")

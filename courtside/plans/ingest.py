@@ -37,6 +37,7 @@ from courtside.operators import pages as P
 from courtside.operators.html import scan_elements
 
 STATS_OUT = [f.name for f in STATS_SCHEMA.fields if f.name != "loaded_at"]
+STATS_CELLS = [c for c in STATS_OUT if c != "flag"]
 SALARY_OUT = ["Rank", "Player", "salary", "current_salary_inflation", "flag"]
 INJURY_OUT = [c for c in INJURIES_COLUMNS if c != "loaded_at"]
 
@@ -77,19 +78,21 @@ def _link_pages(crawl: DataFrame, links: DataFrame, key: list[str]) -> tuple[Dat
 
     Returns (links with page_id, fetched_at and complete; the complete chosen
     page bodies). The choice is an aggregate over narrow columns and the
-    bodies come from a semi-join on the chosen ids, so no body is shuffled to
-    choose it, and only chosen bodies are tested for completeness.
+    bodies come from a semi-join on the chosen ids, and only chosen bodies are
+    tested for completeness. The choice is kept before each semi-join: its size
+    is then known, and while it is small the bodies stay where they are.
     """
     distinct = links.select(*key).distinct() if key != ["url"] else (
         links.groupBy("url").agg(
             F.min_by("flag", F.struct("index_url", "link_idx")).alias("flag"))
     )
     chosen = P.latest_usable(crawl).select("url", "page_id", "fetched_at")
-    linked = distinct.join(chosen, "url", "left")
-    bodies = P.bodies_of(crawl, linked.where(F.col("page_id").isNotNull()))
+    found = _kept(distinct.join(chosen, "url", "left"))
+    tested = P.bodies_of(crawl, found.where(F.col("page_id").isNotNull())).select("page_id", "complete")
     # Kept, as many readers follow and each would test all bodies again.
-    linked = _kept(linked.join(bodies.select("page_id", "complete"), "page_id", "left"))
-    return linked, bodies.where("complete").select("page_id", "html")
+    linked = _kept(found.join(tested, "page_id", "left"))
+    found.unpersist()
+    return linked, P.bodies_of(crawl, linked.where("complete")).select("page_id", "html")
 
 
 def _kept(df: DataFrame) -> DataFrame:
@@ -139,13 +142,16 @@ def stored_stats_name(header: Column) -> Column:
     return expr.otherwise(F.lower(header))
 
 
-def type_stats_columns(named: Column) -> list[Column]:
-    """Typed stats columns from a map of stored name -> cell text."""
+def stats_places(header: str) -> Column:
+    """The place of every stored stats column among a page's stored names; -1 without one."""
+    return F.array(*[F.array_position(header, name).cast("int") - 1 for name in STATS_CELLS])
+
+
+def type_stats_columns(places: str, cells: str) -> list[Column]:
+    """Typed stats columns from a row's cell texts and their ``stats_places``."""
     cols = []
-    for name in STATS_OUT:
-        if name == "flag":
-            continue
-        text = F.try_element_at(named, F.lit(name))
+    for i, name in enumerate(STATS_CELLS):
+        text = F.get(cells, F.get(places, F.lit(i)))
         if name in STATS_TEXT_COLUMNS:
             cols.append(text.alias(name))
         elif name in STATS_INT_COLUMNS:
@@ -156,23 +162,24 @@ def type_stats_columns(named: Column) -> list[Column]:
 
 
 def stats_pages(elements: DataFrame) -> DataFrame:
-    """page_id, header and rows (in page order; NULL without any) of parsed stats season pages."""
-    return elements.select("page_id", F.col("headers").alias("header"), PT.stats_page_rows().alias("rows"))
+    """page_id, header (stored names) and rows (in page order; NULL without any) of parsed stats season pages."""
+    return elements.select("page_id", F.transform("headers", stored_stats_name).alias("header"), PT.stats_page_rows().alias("rows"))
 
 
 def stats_page_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected rows of ``stats_pages``.
 
-    Returns (accepted: page_id, row_idx, cells, header; rejects: page_id,
-    row_idx, reason, cells). A page with an odd row count or a repeated header
+    Returns (accepted: page_id, row_idx, cells, and header and ``stats_places``
+    of the page; rejects: page_id, row_idx, reason, cells). A page with an odd row count or a repeated header
     name is rejected whole; a row is rejected for a span without a link or a
     cell count that differs from the header's.
     """
-    repeated = F.size(F.array_distinct(F.transform("header", stored_stats_name))) != F.size("header")
+    repeated = F.size(F.array_distinct("header")) != F.size("header")
     odd = F.col("rows").isNotNull() & (F.size("rows") % 2 == 1)
     pages = pages.withColumn("reason", F.when(odd, F.lit("odd_rows")).when(repeated, F.lit("duplicate_header")))
     good = pages.where(F.col("reason").isNull() & F.col("rows").isNotNull())
-    rows, _, raw_rows = PT.stitch_page_arrays(good, "header")
+    # Columns are looked up once per page, not in each of its rows.
+    rows, _, raw_rows = PT.stitch_page_arrays(good.withColumn("places", stats_places("header")), "header", "places")
     width_ok = F.size("cells") == F.size("header")
     accepted = rows.where(width_ok)
     rejects = (
@@ -195,9 +202,8 @@ def ingest_stats(crawl: DataFrame, template: str = L.STATS_SEASON_URL) -> Ingest
     accepted, page_rejects = stats_page_rows(parsed)
     pages = linked.where(F.col("page_id").isNotNull() & F.col("complete")).select(
         "page_id", "url", "flag")
-    named = F.map_from_arrays(F.transform("header", stored_stats_name), F.col("cells"))
     rows = accepted.join(pages, "page_id").select(
-        "url", "row_idx", *type_stats_columns(named), "flag")
+        "url", "row_idx", *type_stats_columns("places", "cells"), "flag")
     rejects = (
         _page_rejects(links, linked)
         .unionByName(_rejects(L.rejected(candidates).select("url", "flag"), "bad_link"))
@@ -338,7 +344,7 @@ def rows_of_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFram
     text_array = "array<string>"
     parts = [
         ((site == "stats") & ~P.stats_index(), PT.ROW_TAGS, stats_page_rows,
-         F.transform("header", stored_stats_name), F.col("cells")),
+         F.col("header"), F.col("cells")),
         ((site == "salaries") & ~P.salary_index(), ["tr", "td", "th"], salary_page_rows,
          F.lit(None).cast(text_array), F.col("cells")),
         ((site == "injuries") & ~P.injury_index(), ["tr", "td", "th", "span"], injury_page_rows,

@@ -241,3 +241,24 @@ def test_rows_of_pages_are_put_together_without_a_shuffle(spark):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1   # the spread of the pages over the tasks
     assert I.salary_width_checked(scanned).count() == 2
+
+
+def test_bodies_of_few_chosen_pages_are_not_shuffled(spark):
+    url = "https://stats.x.test/stats/player/_/season/2022/seasontype/2"
+    pages = crawl(spark, [("stats", url, 200, stats_page(["Ada Stone"], [["PG", 3, 40.5]]))])
+    links = spark.createDataFrame([("i", 0, url, "Season")], "index_url string, link_idx int, url string, flag string")
+    linked, bodies = I._link_pages(pages, links, ["url"])
+    plan = bodies._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in next(line for line in plan.splitlines() if "LeftSemi" in line)
+    assert [r.page_id for r in bodies.collect()] == [0]
+    linked.unpersist()
+
+
+def test_neighbouring_cells_of_plain_pages_keep_their_texts():
+    from courtside.operators.html import _Tables
+
+    html = "<table><tr><td>a<table><tr><td>b</td>\n <td>c &amp; d</td></tr></table></td><td></td> <td>e</td></tr></table>"
+    page = _Tables()
+    page.read(html)
+    page.finish()
+    assert [[cell[2] for cell in cells] for _, _, cells in page.rows] == [["ab\n c & d", "", "e"], ["b", "c & d"]]
